@@ -1,0 +1,38 @@
+"""Trial runs of the model jobs: all rows, folds and settings, but few trees.
+
+Boosting takes one pass over the table per tree level, so these show quickly whether a job works on a data
+set and what it roughly achieves, before hours go into the full number of trees.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardsift.plans.modelling import classifiers
+from cardsift.streaming import scoring
+
+SINGLE_FIT_TREES = 20
+SEARCH_TREES = 10
+
+
+def try_boosted_trees(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run `train_boosted_trees` with few trees."""
+    return classifiers.train_boosted_trees(spark, input_dir, trees=SINGLE_FIT_TREES)
+
+
+def try_ensemble(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run `ensemble_score` with few trees."""
+    return classifiers.ensemble_score(spark, input_dir, trees=SINGLE_FIT_TREES)
+
+
+def try_stream_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run `stream_score` with few trees."""
+    return scoring.stream_score(spark, input_dir, trees=SINGLE_FIT_TREES)
+
+
+def try_grid_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run `grid_search` with few trees."""
+    return classifiers.grid_search(spark, input_dir, trees=SEARCH_TREES)
+
+
+def try_tuning_and_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run `train_tune_and_score` with few trees."""
+    return classifiers.train_tune_and_score(spark, input_dir, trees=SEARCH_TREES)
