@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cardsift.functions.payments import is_fraud, is_normal
 from cardsift.schema import OTHER
 
-_FEWEST_ROWS_PER_TASK = 25_000
+# Below this, a task costs more to launch than to run. It applies only while there are idle cores.
+ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -41,14 +42,16 @@ def balancing_weight(normals: int, frauds: int) -> Column:
 
 
 @contextmanager
-def training_set(rows: DataFrame, ids: Sequence[str], n_rows: int) -> Iterator[DataFrame]:
+def training_set(
+    rows: DataFrame, ids: Sequence[str], n_rows: int, rows_per_task: int = ROWS_PER_TASK
+) -> Iterator[DataFrame]:
     """`rows` without `ids`, cached in a layout that does not depend on how they were stored.
 
     MLlib seeds its sampling by partition and position, so this is what makes a seed mean one model, also
     when a lost partition is computed again.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), cores), math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
+    n_tasks = max(min(math.ceil(n_rows / rows_per_task), cores), math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
     laid_out = rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids).drop(*ids).persist()
     try:
         laid_out.count()
@@ -57,7 +60,10 @@ def training_set(rows: DataFrame, ids: Sequence[str], n_rows: int) -> Iterator[D
         laid_out.unpersist()
 
 
-def balanced_training_set(rows: DataFrame, ids: Sequence[str]) -> AbstractContextManager[DataFrame]:
+def balanced_training_set(
+    rows: DataFrame, ids: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> AbstractContextManager[DataFrame]:
     """A `training_set` of labelled rows, with a `weight` that balances the two classes."""
     normals, frauds = require_both_classes(rows)
-    return training_set(rows.withColumn("weight", balancing_weight(normals, frauds)), ids, normals + frauds)
+    weighted = rows.withColumn("weight", balancing_weight(normals, frauds))
+    return training_set(weighted, ids, normals + frauds, rows_per_task)

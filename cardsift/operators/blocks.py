@@ -67,13 +67,11 @@ def _at_or_after(cut: Column, order: Sequence[SortKey]) -> Column:
     return cut.isNotNull() & reached
 
 
-def with_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], min_rows: int = 1
-) -> tuple[DataFrame, bool]:
-    """Add `BLOCK` and `IS_CUT`, and tell whether any key was long enough to be cut.
+def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], min_rows: int = 1) -> DataFrame:
+    """Add the row's `BLOCK`, and in `IS_CUT` whether its key has more than one.
 
     `order` must be unique within a key. A key's blocks are numbered consecutively in that order, and all
-    but the last hold at least `min_rows` rows. Keys shorter than a block stay whole, with `IS_CUT` false.
+    but the last hold at least `min_rows` rows. Keys shorter than a block stay whole, in block 0.
     """
     order = sort_keys(order)
     stride = max(SAMPLED_PER_BLOCK, min_rows)
@@ -97,4 +95,4 @@ def with_blocks(
         candidates = F.from_json(F.lit(f"[{texts}]"), ArrayType(positions.schema), _LOSSLESS_JSON)
         rows = rows.withColumn("_cut", F.when(F.col(IS_CUT), F.get(candidates, F.col(BLOCK))))
         rows = rows.withColumn(BLOCK, next_block)
-    return rows.drop("_cut", _KEY_HASH), bool(cuts)
+    return rows.drop("_cut", _KEY_HASH)

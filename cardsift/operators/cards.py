@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_fraud
-from cardsift.operators.history import Running, add_history
+from cardsift.operators.blocks import SortKey
+from cardsift.operators.history import Feature, Running, add_history
 from cardsift.operators.lookup import join_lookup
 from cardsift.schema import POSITION, TIME_ORDER
 from cardsift.sources.scratch import materialize
@@ -72,13 +73,16 @@ def days_since(earlier_day: str) -> Column:
     return F.coalesce(F.col("locdt") - F.col(earlier_day), F.lit(NO_EARLIER_USE))
 
 
-def with_gaps(rows: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """Add `diff_locdt`: days since the card's previous row, or -1. `order` must start with `locdt`."""
+def with_gaps(rows: DataFrame, order: Sequence[str | SortKey] = TIME_ORDER, also: Sequence[Feature] = ()) -> DataFrame:
+    """Add `diff_locdt`: days since the card's previous row, or -1. `order` must start with `locdt`.
+
+    The features in `also` are added by the same shuffle.
+    """
     previous_day = Running({"diff_locdt": (F.max, F.col("locdt"))}, include_current=False)
-    return add_history(rows, ["cano"], order, previous_day).withColumn("diff_locdt", days_since("diff_locdt"))
+    return add_history(rows, ["cano"], order, previous_day, *also).withColumn("diff_locdt", days_since("diff_locdt"))
 
 
-def revise_gaps(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def revise_gaps(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str | SortKey]) -> DataFrame:
     """The rows to merge into a table with gaps when `changes` are added to it or replace rows with their key.
 
     These are the changes themselves, and the stored rows whose gap they alter. Only a touched card's rows

@@ -44,9 +44,11 @@ def new_id_codes(dictionary: DataFrame, rows: DataFrame, columns: Sequence[str],
     return assign_codes(unknown).select("column_name", code.alias("code"), "id_value")
 
 
-def encode_ids(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+def encode_ids(
+    rows: DataFrame, dictionary: DataFrame, columns: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
     """Replace IDs by their codes; null for an ID that the dictionary lacks."""
-    return map_columns(rows, dictionary, "id_value", "code", in_place(columns), null_safe=True)
+    return map_columns(rows, dictionary, "id_value", "code", in_place(columns), null_safe=True, keys_from=keys_from)
 
 
 def decode_ids(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str], code_suffix: str = "") -> DataFrame:
@@ -60,14 +62,13 @@ def code_cards(cards: DataFrame, dictionary: DataFrame) -> DataFrame:
     return map_columns(cards, dictionary, "id_value", "code", columns, null_safe=True).drop("holder")
 
 
-def encode_with_merged_holders(rows: DataFrame, dictionary: DataFrame, card_codes: DataFrame) -> DataFrame:
-    """Code all four IDs, with each row's `chid` replaced by its card's holder.
+def encode_with_merged_holders(rows: DataFrame, dictionary: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Code all four IDs of rows that were joined to `code_cards`, with `chid` replaced by the card's holder.
 
-    One join to the stored result of `code_cards` does the work of three: card code, holder and holder code.
+    That one join does the work of three: card code, holder and holder code.
     """
-    coded = encode_ids(rows.drop("chid"), dictionary, ["acqic", "mchno"])
-    with_card = join_lookup(coded, card_codes, ["cano"], keys_from=rows).drop("cano")
-    return with_card.withColumnsRenamed({"card_code": "cano", "holder_code": "chid"})
+    with_card = rows.drop("cano", "chid").withColumnsRenamed({"card_code": "cano", "holder_code": "chid"})
+    return encode_ids(with_card, dictionary, ["acqic", "mchno"], keys_from)
 
 
 def fit_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

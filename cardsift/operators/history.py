@@ -114,6 +114,26 @@ class TrailingMean(Feature):
         return rows.withColumn(self.name, F.when(is_full, F.avg(self.name).over(frame)))
 
 
+class KeyColumns(Feature):
+    """The other columns of a `table` with one row per key: a left join that rides on the history's shuffle."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    def inputs(self):
+        return {}
+
+    def lead_ins(self, cut_rows, layout):
+        # The number of blocks has a fixed upper limit.
+        blocks = F.broadcast(cut_rows.select(*layout.keys, BLOCK).distinct())
+        copies = self.table.join(blocks, list(layout.keys), "left").fillna({BLOCK: 0})
+        return [layout.lead_in(copies, *self.table.drop(*layout.keys).columns)]
+
+    def compute(self, rows, layout):
+        names = self.table.drop(*layout.keys).columns
+        return rows.withColumns({name: F.first(name, ignorenulls=True).over(layout.frame(end=-1)) for name in names})
+
+
 class _OverOccurrences(Feature):
     """A running aggregate of a score that depends on how often the row's value has occurred so far."""
 
@@ -190,12 +210,11 @@ def add_history(
     With `keep_sorted` the blocks are dealt to partitions by range, which leaves the result in order.
     """
     layout = _Layout(keys, sort_keys(order))
-    rows, any_cut = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features))
+    rows = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features))
     working = {name: value for feature in features for name, value in feature.inputs().items()}
     rows = rows.withColumns({**working, _STAGE: F.lit(_OWN)})
-    if any_cut:
-        cut_rows = rows.where(F.col(IS_CUT))
-        rows = stack(rows, *(lead_in for feature in features for lead_in in feature.lead_ins(cut_rows, layout)))
+    cut_rows = rows.where(F.col(IS_CUT))
+    rows = stack(rows, *(lead_in for feature in features for lead_in in feature.lead_ins(cut_rows, layout)))
     rows = rows.repartitionByRange(*keys, BLOCK) if keep_sorted else rows.repartition(*keys, BLOCK)
     for feature in features:
         rows = feature.compute(rows, layout)

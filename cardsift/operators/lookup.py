@@ -98,11 +98,12 @@ def map_columns(
     value: str,
     columns: Mapping[str, tuple[str, str]],
     null_safe: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Translate several columns through one stored `table` of `column_name`, `key` and `value`.
 
     `columns` maps each `column_name` to the column of `rows` to look up and the column to put the value in,
-    which may be the same. A key that the table lacks gives null.
+    which may be the same. A key that the table lacks gives null. The rest is as in `join_lookup`.
     """
     fits = dict(table.groupBy("column_name").agg(_fits_broadcast(table.select(key, value))).collect())
     mapped = rows
@@ -112,7 +113,7 @@ def map_columns(
         if fits.get(name, True):
             mapped = _join(mapped, F.broadcast(lookup), [source], "left", null_safe)
         else:
-            mapped = _salted_join(mapped, lookup, [source], "left", null_safe, rows)
+            mapped = _salted_join(mapped, lookup, [source], "left", null_safe, rows if keys_from is None else keys_from)
     results = {target: f"_mapped_{target}" for _, target in columns.values()}
     return mapped.withColumns({target: F.col(found) for target, found in results.items()}).drop(*results.values())
 

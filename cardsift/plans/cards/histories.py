@@ -1,5 +1,6 @@
 """Features from what came before a transaction. Histories run by day, time of day and then input order."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,18 +119,15 @@ def apply_per_card(spark: SparkSession, input_dir: str) -> DataFrame:
     Spark condenses each history to one row per day first, so the function's input stays small on any card.
     """
 
-    def account(days: pd.DataFrame) -> pd.DataFrame:
+    def account(days: pd.DataFrame) -> dict[str, np.ndarray]:
         day = days["locdt"].to_numpy()
-        in_order = day.argsort()
-        return pd.DataFrame(
-            {
-                "cano": days["cano"].to_numpy(),
-                "locdt": day[in_order],
-                "day_offset": day[in_order] - day.min(),
-                "n_rows": days["n_rows"].to_numpy()[in_order],
-                "merchants_so_far": days["new_merchants"].to_numpy()[in_order].cumsum(),
-            }
-        )
+        return {
+            "cano": days["cano"].to_numpy(),
+            "locdt": day,
+            "day_offset": day - day[0],
+            "n_rows": days["n_rows"].to_numpy(),
+            "merchants_so_far": days["new_merchants"].to_numpy().cumsum(),
+        }
 
     schema = "cano string, locdt int, day_offset int, n_rows bigint, merchants_so_far bigint"
-    return apply_per_group(read_exports(spark, input_dir), ["cano"], account, schema, condense=_card_days)
+    return apply_per_group(read_exports(spark, input_dir), ["cano"], account, schema, _card_days, order=["locdt"])

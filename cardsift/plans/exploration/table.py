@@ -30,7 +30,7 @@ def _exploration_rows(transactions: DataFrame, folder: JobFolder) -> DataFrame:
     cards_held = materialize(cards.groupBy("holder").agg(F.count("*").alias("cards")))
     card_codes = materialize(code_cards(join_lookup(cards.drop(POSITION), cards_held, ["holder"]), id_dictionary))
     times = {**clock.time_parts(), "mins_loctm": clock.minutes_of_day()}
-    coded = encode_with_merged_holders(filled, id_dictionary, card_codes)
+    coded = encode_with_merged_holders(join_lookup(filled.drop("chid"), card_codes, ["cano"]), id_dictionary, filled)
     return coded.withColumns(times).select(*ROW_KEY, *FIELDS, *times, "cards")
 
 

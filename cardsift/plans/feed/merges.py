@@ -4,8 +4,6 @@ Each job builds its table from the exports on the first run. Run again on the sa
 only what the feed has gained since, and writes nothing if that is nothing.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +11,17 @@ from cardsift.ml.forest_imputer import ForestSettings
 from cardsift.operators.blocks import descending
 from cardsift.operators.cards import first_holders, revise_gaps, with_gaps
 from cardsift.operators.deliveries import VERSION, as_undelivered, superseding
-from cardsift.operators.encoding import code_cards, fit_id_codes, new_id_codes
-from cardsift.operators.lookup import absent_from
+from cardsift.operators.encoding import (
+    code_cards,
+    encode_with_merged_holders,
+    fit_id_codes,
+    new_id_codes,
+    pool_locations,
+)
+from cardsift.operators.lookup import absent_from, join_lookup
 from cardsift.operators.relational import newest_per_key
 from cardsift.plans.cleaning.clean import open_learning_job, stored_cleaner
-from cardsift.plans.features.table import FeatureEncoder, stored_features
+from cardsift.plans.features.table import stored_features, with_row_features
 from cardsift.schema import EXPORTS, FIELDS, ID_FIELDS, POSITION, ROW_KEY
 from cardsift.sources.dictionary import read_field_dictionary
 from cardsift.sources.keyed_table import KeyedTable
@@ -82,13 +86,14 @@ def extend_id_dictionary(spark: SparkSession, input_dir: str, output_dir: str |
     return _extended_dictionary(from_exports, feed, folder.subfolder("from_feed"))
 
 
-def _extended_encoder(encoder: FeatureEncoder, feed: DataFrame, additions: JobFolder) -> FeatureEncoder:
-    """The encoder with codes for the feed's new IDs, and each new card given to its first delivered holder."""
-    id_dictionary = _extended_dictionary(encoder.id_dictionary, feed, additions.subfolder("id_dictionary"))
-    cards = KeyedTable(additions.subfolder("card_codes"), ["cano"], encoder.card_codes)
+def _extended_card_codes(
+    from_exports: DataFrame, feed: DataFrame, id_dictionary: DataFrame, additions: JobFolder
+) -> DataFrame:
+    """Known cards keep their holder, and each new one gets the holder of its first delivery."""
+    cards = KeyedTable(additions, ["cano"], from_exports)
     holders = first_holders(feed.withColumnRenamed("delivery_id", POSITION), skip_null=False).select("cano", "holder")
     cards.merge(code_cards(absent_from(cards.read(), materialize(holders), ["cano"]), id_dictionary))
-    return replace(encoder, id_dictionary=id_dictionary, card_codes=cards.read())
+    return cards.read()
 
 
 def apply_fitted_features(
@@ -107,7 +112,9 @@ def apply_fitted_features(
     from_exports = stored_features(transactions, lambda: cleaner, folder)
 
     additions = folder.subfolder("from_feed")
-    encoder = _extended_encoder(FeatureEncoder.load(folder), feed, additions)
+    id_dictionary = _extended_dictionary(folder.read("id_dictionary"), feed, additions.subfolder("id_dictionary"))
+    card_codes = _extended_card_codes(folder.read("card_codes"), feed, id_dictionary, additions.subfolder("card_codes"))
+
     features = KeyedTable(additions.subfolder("features"), ROW_KEY, as_undelivered(from_exports))
     stored = features.read()
     delivered = superseding(stored, feed, *ROW_KEY).select(
@@ -116,7 +123,10 @@ def apply_fitted_features(
         *FIELDS,
         *VERSION,
     )
-    changes = materialize(encoder.encode(cleaner.clean(materialize(delivered))))
+    delivered = materialize(delivered)
+    with_card = join_lookup(cleaner.clean(delivered), card_codes, ["cano"], keys_from=delivered)
+    coded = encode_with_merged_holders(with_card, id_dictionary, keys_from=delivered)
+    changes = materialize(pool_locations(with_row_features(coded), folder.read("kept_locations")))
     # Ties in time go by input order, 'train', 'public', 'feed', which is those names in descending order.
     features.merge(revise_gaps(stored, changes, ROW_KEY, ["locdt", "loctm", descending("split"), "row_ord"]))
     return features.read().drop("received_at")

@@ -1,13 +1,14 @@
-"""Holding a Spark result against DuckDB's answer over the same tables."""
+"""Holding Spark results against answers worked out with DuckDB or pandas from the same tables."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardsift.schema import TABLES
+from cardsift.schema import EXPORTS, ROW_KEY, SPLITS, TABLES
 
 
 def run_sql(sql: str, input_dir: str) -> pa.Table:
@@ -49,3 +50,26 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, input_dir))
+
+
+def read_input(input_dir: str, table: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{input_dir}/{table}.parquet")
+
+
+def read_both_exports(input_dir: str) -> pd.DataFrame:
+    """Both exports, indexed and sorted by `split` and `row_ord`."""
+    exports = [read_input(input_dir, table).assign(split=split) for table, split in zip(EXPORTS, SPLITS)]
+    return by_row_key(pd.concat(exports))
+
+
+def by_row_key(rows: pd.DataFrame | DataFrame) -> pd.DataFrame:
+    rows = rows if isinstance(rows, pd.DataFrame) else to_pandas(rows)
+    return rows.set_index(list(ROW_KEY), verify_integrity=True).sort_index()
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
