@@ -7,8 +7,9 @@ single second, holds most of the rows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -58,13 +59,30 @@ def block_sample(rows: DataFrame, per_block: int = SAMPLED_PER_BLOCK) -> DataFra
     return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 
+def _as_structs(order: Sequence[SortKey]) -> dict[SortKey, Column]:
+    """The same order in as few keys as possible: one struct for each run of keys with one direction."""
+    structs = {}
+    for number, (is_descending, run) in enumerate(groupby(order, lambda key: key.descending)):
+        # Inside a struct null is the lowest value, so a flag ahead of each value moves it to the end.
+        parts = [part for key in run for part in (F.col(key.name).isNull() != is_descending, F.col(key.name))]
+        fields = (part.alias(f"f{place}") for place, part in enumerate(parts))
+        structs[SortKey(f"_run{number}", is_descending)] = F.struct(*fields)
+    return structs
+
+
 def _at_or_after(cut: Column, order: Sequence[SortKey]) -> Column:
-    reached = F.lit(True)
-    for key in reversed(order):
-        own, other = F.col(key.name), cut[key.name]
-        later = own < other if key.descending else own > other
-        reached = F.when(own.eqNullSafe(other), reached).otherwise(F.coalesce(later, own.isNull()))
-    return cut.isNotNull() & reached
+    key, *rest = order
+    low, high = (F.col(key.name), cut[key.name]) if key.descending else (cut[key.name], F.col(key.name))
+    return (low < high) | ((low == high) & _at_or_after(cut, rest)) if rest else low <= high
+
+
+def _choose_cuts(positions: DataFrame, order: Sequence[SortKey], stride: int) -> list[Row]:
+    """Every `stride`-th sampled position of each key, as JSON `text`, sorted by key and position."""
+    place = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*(key.column() for key in order))) - 1
+    sample = block_sample(positions, stride).withColumn("place", place)
+    chosen = sample.where((F.col("place") > 0) & (F.col("place") % stride == 0))
+    text = F.to_json(F.struct(*(key.name for key in order)), _LOSSLESS_JSON)
+    return sorted(chosen.select(_KEY_HASH, "place", text.alias("text")).collect())
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], min_rows: int = 1) -> DataFrame:
@@ -72,27 +90,21 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Sort
 
     `order` must be unique within a key. A key's blocks are numbered consecutively in that order, and all
     but the last hold at least `min_rows` rows. Keys shorter than a block stay whole, in block 0.
+    Group or partition by `BLOCK`, but do not filter on it: Spark would unfold the whole search into the filter.
     """
-    order = sort_keys(order)
-    stride = max(SAMPLED_PER_BLOCK, min_rows)
+    structs = _as_structs([SortKey(_KEY_HASH), *sort_keys(order)])
+    runs, run_names = list(structs), [run.name for run in structs]
     rows = rows.withColumn(_KEY_HASH, F.xxhash64(*keys) if keys else F.lit(0))
-    positions = rows.select(_KEY_HASH, *(key.name for key in order))
-
-    place = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*(key.column() for key in order)))
-    sample = block_sample(positions, stride).select(
-        _KEY_HASH, (place - 1).alias("place"), F.struct(*positions.columns).alias("cut")
-    )
-    chosen = sample.where((F.col("place") > 0) & (F.col("place") % stride == 0))
-    cuts = sorted(chosen.select(_KEY_HASH, "place", F.to_json("cut", _LOSSLESS_JSON).alias("text")).collect())
+    rows = rows.withColumns(dict(zip(run_names, structs.values())))
 
-    cut_keys = sorted({cut[_KEY_HASH] for cut in cuts})
-    rows = rows.withColumns({IS_CUT: F.col(_KEY_HASH).isin(cut_keys), BLOCK: F.lit(0)})
+    cuts = _choose_cuts(rows.select(_KEY_HASH, *run_names), runs, max(SAMPLED_PER_BLOCK, min_rows))
+    cut_keys = ", ".join(map(str, sorted({cut[_KEY_HASH] for cut in cuts})))
+    rows = rows.withColumns({IS_CUT: F.expr(f"{_KEY_HASH} IN ({cut_keys})" if cuts else "false"), BLOCK: F.lit(0)})
 
     # A binary search over the cuts, one projection per level, which keeps it inside generated code.
-    next_block = F.col(BLOCK) * 2 + _at_or_after(F.col("_cut"), [SortKey(_KEY_HASH), *order]).cast("int")
+    cut_list = ArrayType(rows.select(*run_names).schema)
     for level in reversed(range(len(cuts).bit_length())):
         texts = ",".join(cut.text for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
-        candidates = F.from_json(F.lit(f"[{texts}]"), ArrayType(positions.schema), _LOSSLESS_JSON)
-        rows = rows.withColumn("_cut", F.when(F.col(IS_CUT), F.get(candidates, F.col(BLOCK))))
-        rows = rows.withColumn(BLOCK, next_block)
-    return rows.drop("_cut", _KEY_HASH)
+        cut = F.get(F.from_json(F.lit(f"[{texts}]"), cut_list, _LOSSLESS_JSON), F.col(BLOCK))
+        rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + F.when(F.col(IS_CUT) & _at_or_after(cut, runs), 1).otherwise(0))
+    return rows.drop(_KEY_HASH, *run_names)
