@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_fraud, is_normal
 from cardsift.schema import OTHER
+from cardsift.sources.scratch import enable_checkpoints
 
 # Below this, a task costs more to launch than to run. It applies only while there are idle cores.
 ROWS_PER_TASK = 25_000
@@ -50,6 +51,7 @@ def training_set(
     MLlib seeds its sampling by partition and position, so this is what makes a seed mean one model, also
     when a lost partition is computed again.
     """
+    enable_checkpoints(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(math.ceil(n_rows / rows_per_task), cores), math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
     laid_out = rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids).drop(*ids).persist()

@@ -106,5 +106,6 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Sort
     for level in reversed(range(len(cuts).bit_length())):
         texts = ",".join(cut.text for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
         cut = F.get(F.from_json(F.lit(f"[{texts}]"), cut_list, _LOSSLESS_JSON), F.col(BLOCK))
-        rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + F.when(F.col(IS_CUT) & _at_or_after(cut, runs), 1).otherwise(0))
+        is_past_cut = F.when(F.col(IS_CUT) & _at_or_after(cut, runs), 1).otherwise(0)
+        rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + is_past_cut)
     return rows.drop(_KEY_HASH, *run_names)

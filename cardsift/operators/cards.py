@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_fraud
 from cardsift.operators.blocks import SortKey
+from cardsift.operators.counts import count_rows
 from cardsift.operators.history import Feature, Running, add_history
 from cardsift.operators.lookup import join_lookup
 from cardsift.schema import POSITION, TIME_ORDER
@@ -63,10 +64,9 @@ def profile_cards(rows: DataFrame) -> DataFrame:
 
 def modes(rows: DataFrame, key: str, column: str) -> DataFrame:
     """Per key, every non-null value of `column` that is tied for most rows, with that count as `n_rows`."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(key, column).agg(F.count("*").alias("n_rows"))
-    # Spark drops each task's runners-up before the shuffle, so only a key's leading values meet.
-    rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc("n_rows")))
-    return counts.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    counts = materialize(count_rows(rows.where(F.col(column).isNotNull()), key, column))
+    most = materialize(counts.groupBy(key).agg(F.max("n_rows").alias("n_rows")))
+    return join_lookup(counts, most, [key, "n_rows"], "left_semi")
 
 
 def days_since(earlier_day: str) -> Column:

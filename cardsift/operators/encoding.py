@@ -9,8 +9,8 @@ from cardsift.functions.payments import is_domestic, is_fraud
 from cardsift.functions.ratios import share_excess
 from cardsift.operators.counts import constant_by, count_codes, share_within
 from cardsift.operators.history import number_rows
-from cardsift.operators.lookup import absent_from, in_place, join_lookup, map_columns
-from cardsift.operators.relational import to_long
+from cardsift.operators.lookup import absent_from, in_place, map_columns
+from cardsift.operators.relational import to_long, update_where
 from cardsift.schema import OTHER, POSITION
 from cardsift.session import small_table
 from cardsift.sources.scratch import materialize
@@ -157,11 +157,8 @@ def fit_kept_locations(rows: DataFrame, min_country_rows: int, fraud_proportion:
 
 def pool_locations(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Add `new_stocn` and `new_scity`, with -1 for the countries and domestic cities that are not kept."""
-    columns = {"stocn": ("stocn", "new_stocn"), "scity": ("scity", "new_scity")}
+    columns = {"stocn": ("stocn", "_country"), "scity": ("scity", "_city")}
     mapped = map_columns(rows, kept.withColumn("kept_code", F.col("code")), "code", "kept_code", columns)
-    return mapped.withColumns(
-        {
-            "new_stocn": F.coalesce("new_stocn", F.lit(OTHER)),
-            "new_scity": F.when(is_domestic(), F.coalesce("new_scity", F.lit(OTHER))).otherwise(F.col("scity")),
-        }
-    )
+    pooled = mapped.withColumns({"new_stocn": F.coalesce("_country", F.lit(OTHER)), "new_scity": F.col("scity")})
+    pooled = update_where(pooled, is_domestic(), {"new_scity": F.coalesce("_city", F.lit(OTHER))})
+    return pooled.drop("_country", "_city")

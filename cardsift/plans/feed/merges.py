@@ -46,7 +46,8 @@ def upsert_feed(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
     current = KeyedTable(folder.subfolder("from_feed"), ["txkey"], folder.table("from_exports", from_exports))
     outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
-    current.merge(superseding(current.read(), feed, "outcome").withColumns({"origin": F.lit(FEED), "outcome": outcome}))
+    newer = superseding(current.read().select("txkey", *VERSION, "outcome"), feed, "outcome")
+    current.merge(newer.withColumns({"origin": F.lit(FEED), "outcome": outcome}))
     return current.read().select(*FIELDS, "origin", "delivery_id", "outcome")
 
 
@@ -96,6 +97,14 @@ def _extended_card_codes(
     return cards.read()
 
 
+def _with_row_keys(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each delivery under the key of every stored row with its `txkey`, or under a new key if there is none."""
+    delivered, is_new = materialize(delivered), F.col("stored").isNull()
+    updates = join_lookup(stored.select(*ROW_KEY, "txkey"), delivered.where(~is_new), ["txkey"], "inner")
+    additions = delivered.where(is_new).withColumns({"split": F.lit(FEED), "row_ord": F.col("delivery_id")})
+    return materialize(updates.unionByName(additions).drop("stored"))
+
+
 def apply_fitted_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -117,16 +126,10 @@ def apply_fitted_features(
 
     features = KeyedTable(additions.subfolder("features"), ROW_KEY, as_undelivered(from_exports))
     stored = features.read()
-    delivered = superseding(stored, feed, *ROW_KEY).select(
-        F.coalesce("stored.split", F.lit(FEED)).alias("split"),
-        F.coalesce("stored.row_ord", "delivery_id").alias("row_ord"),
-        *FIELDS,
-        *VERSION,
-    )
-    delivered = materialize(delivered)
+    delivered = materialize(superseding(stored.select(*ROW_KEY, "txkey", *VERSION), feed))
     with_card = join_lookup(cleaner.clean(delivered), card_codes, ["cano"], keys_from=delivered)
     coded = encode_with_merged_holders(with_card, id_dictionary, keys_from=delivered)
-    changes = materialize(pool_locations(with_row_features(coded), folder.read("kept_locations")))
+    changes = _with_row_keys(pool_locations(with_row_features(coded), folder.read("kept_locations")), stored)
     # Ties in time go by input order, 'train', 'public', 'feed', which is those names in descending order.
     features.merge(revise_gaps(stored, changes, ROW_KEY, ["locdt", "loctm", descending("split"), "row_ord"]))
     return features.read().drop("received_at")

@@ -6,7 +6,8 @@ WITH features AS (
 ), cells AS (
     FROM features UNPIVOT INCLUDE NULLS (value FOR feature IN (weekday, mins_loctm, csmam, conam, flam1, iterm))
 ), pairs AS (
-    SELECT a.label, a.feature AS feature_a, b.feature AS feature_b, a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
+    SELECT a.label, a.feature AS feature_a, b.feature AS feature_b,
+        a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
     FROM cells AS a JOIN cells AS b USING (row_ord)
 )
 SELECT label, feature_a, feature_b, count(x) AS n_pairs,

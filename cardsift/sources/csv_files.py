@@ -4,15 +4,15 @@ Files are read as lines and split here rather than by Spark's CSV reader, which
 stood in its file or why it was refused, and which reads the code `5.0` as a missing integer.
 """
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
+from pyspark.sql.types import IntegerType
 
 from cardsift.operators.history import number_rows
-from cardsift.schema import FIELDS, INPUT_FIELDS, LABELLED_SPLIT, TRANSACTION, UNLABELLED_SPLIT
+from cardsift.operators.relational import any_null, update_where
+from cardsift.schema import AMOUNT_FIELDS, FIELDS, INPUT_FIELDS, LABELLED_SPLIT, TRANSACTION, UNLABELLED_SPLIT
 from cardsift.sources.dictionary import SHEET_FILE
 from cardsift.sources.scratch import materialize
 
@@ -24,8 +24,9 @@ UNKNOWN_LABEL = -1
 OUTCOMES = ("skipped", "wrong_width", "missing_needed", "bad_number", "good")
 REJECTIONS = ("wrong_width", "missing_needed", "bad_number")
 
-_WHOLE_NUMBER = r"\A-?[0-9]+(?:\.0+)?\z"
-_DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_INTEGER_FIELDS = tuple(field.name for field in TRANSACTION if field.dataType == IntegerType())
+_WHOLE_NUMBER = r"-?[0-9]+(?:\.0+)?"
+_DECIMAL_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,39 +49,37 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return number_rows(lines, ["line_id"], "line_no", keys=["file_name"]).drop("line_id")
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """The value of a field's text; null if it is no number of the field's type."""
-    if field.dataType == IntegerType():
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
-    if field.dataType == DoubleType():
-        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    return text
+def _are_all(pattern: str, columns: Sequence[str]) -> Column:
+    """Whether every non-null value matches. One match over the joined values is far cheaper than one each."""
+    return F.concat_ws(",", *columns).rlike(rf"\A(?:{pattern}(?:,|\z))*+\z")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `split`, its `outcome` and the typed fields, which mean something on good lines only."""
     is_labelled = F.col("file_name").startswith(LABELLED_FILE_PREFIX)
     line, cells = F.col("line_text"), F.col("_cells")
-    text = {name: F.nullif(F.get(cells, place), F.lit("")) for place, name in enumerate(FIELDS)}
-    numeric = [field.name for field in TRANSACTION if field.dataType != StringType()]
-
     outcome = (
         F.when((line == "") | line.startswith(f"{FIELDS[0]},"), "skipped")
         .when(F.size(cells) != F.when(is_labelled, len(FIELDS)).otherwise(len(INPUT_FIELDS)), "wrong_width")
-        .when(reduce(or_, (text[name].isNull() for name in NEEDED_FIELDS)), "missing_needed")
-        .when(reduce(or_, (text[name].isNotNull() & F.col(name).isNull() for name in numeric)), "bad_number")
-        .otherwise("good")
+        .when(any_null(NEEDED_FIELDS), "missing_needed")
+        .when(_are_all(_WHOLE_NUMBER, _INTEGER_FIELDS) & _are_all(_DECIMAL_NUMBER, AMOUNT_FIELDS), "good")
+        .otherwise("bad_number")
     )
-    return (
-        lines.withColumn("_cells", F.split(line, ",", len(FIELDS) + 1))
-        .withColumn("split", F.when(is_labelled, LABELLED_SPLIT).otherwise(UNLABELLED_SPLIT))
-        .withColumns({field.name: _typed(text[field.name], field) for field in TRANSACTION})
-        # A generator keeps a later filter on the outcome from being inlined, which would parse lines again.
-        .withColumn("outcome", F.explode(F.array(outcome)))
-        .withColumn("label", F.nullif(F.col("label"), F.lit(UNKNOWN_LABEL)))
+    as_text = (
+        lines.withColumn("split", F.when(is_labelled, LABELLED_SPLIT).otherwise(UNLABELLED_SPLIT))
+        .withColumn("_cells", F.split(line, ",", len(FIELDS) + 1))
+        .withColumns({name: F.nullif(F.get(cells, place), F.lit("")) for place, name in enumerate(FIELDS)})
+        .withColumn("outcome", outcome)
         .drop("_cells")
     )
 
+    # Whole numbers go through doubles, which hold every 32-bit integer exactly and take the form `5.0`.
+    numbers = as_text.withColumns({name: F.col(name).try_cast("double") for name in (*_INTEGER_FIELDS, *AMOUNT_FIELDS)})
+    overflows = (F.least(*_INTEGER_FIELDS) < -(2**31)) | (F.greatest(*_INTEGER_FIELDS) >= 2**31)
+    judged = update_where(numbers, (F.col("outcome") == "good") & overflows, {"outcome": F.lit("bad_number")})
+    typed = judged.withColumns({name: F.col(name).try_cast("int") for name in _INTEGER_FIELDS})
+    return typed.withColumn("label", F.nullif(F.col("label"), F.lit(UNKNOWN_LABEL)))
+
 
 def count_outcomes(parsed: DataFrame) -> DataFrame:
     """Per file, the number of lines in all and with each outcome."""

@@ -31,6 +31,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_folder_by_application[application]}/{name}-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give MLlib somewhere to cut the lineage of a long fit, if the context has no such folder yet."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 

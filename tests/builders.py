@@ -14,7 +14,7 @@ from cardsift.schema import AMOUNT_FIELDS, CODE_FIELDS, FIELDS, FLAG_FIELDS, INP
 from cardsift.sources.dictionary import CATEGORICAL
 
 # Values that differ only in case, space or Unicode form, look like fills, or sort differently in UTF-16.
-ODD_IDS = ["", " ", "a", "A", "a ", "nan", "-1", "é", "é", "～", "\U0001f600", 'q"\\', "店" * 4000]
+ODD_IDS = ["", " ", "a", "A", "a ", "nan", "-1", "é", "e\u0301", "\uff5e", "\U0001f600", 'q"\\', "店" * 4000]
 
 
 def hashed(text: object) -> str:
@@ -79,7 +79,7 @@ def _awkward_transaction(rng: random.Random, number: int) -> dict:
 
 def awkward_csv_lines() -> list[dict]:
     header = ",".join(FIELDS)
-    numbers = ["5.0", "5.5", "-0", "007", "5.", ".5", "+5", " 5", "1e3", "٣", "NaN", "5 ", ""]
+    numbers = ["5.0", "5.5", "-0", "007", "5.", ".5", "+5", " 5", "1e3", "٣", "NaN", "5\u2028", ""]
     numbers += ["2147483647", "2147483648", "-2147483648.00", "1.0000000000000000000001", "9" * 30]
     labelled = [header, "", header, "txkey", " ", ",,,", "," * 22, "x" * 40_000, csv_line(), csv_line()]
     labelled += [csv_line() + ",", csv_line(labelled=False), csv_line(cano=None, mcc="junk"), csv_line(mchno='"A b ')]
@@ -105,16 +105,18 @@ def awkward_tables(seed: int = 0, n_rows: int = 600) -> dict[str, list[dict]]:
 
     labelled, unlabelled = export(n_rows, 0), export(n_rows // 4, n_rows)
     midnight = datetime(2025, 5, 3, tzinfo=timezone.utc)
+    moments = [midnight + timedelta(hours=6 * step, seconds=-early) for step in range(9) for early in (0, 1)]
     feed = [
         _awkward_transaction(rng, rng.randrange(n_rows * 9 // 10, n_rows * 3 // 2))
-        | {"delivery_id": number, "received_at": midnight + timedelta(hours=6 * rng.randrange(9), seconds=-rng.randrange(2))}
+        | {"delivery_id": number, "received_at": rng.choice(moments)}
         | ({"label": None} if rng.random() < 0.5 else {})
         for number in rng.sample(range(n_rows), n_rows // 2)
     ]
     feed += rng.choices(feed, k=len(feed) // 10)
     rng.shuffle(feed)
     entries = [(name, CATEGORICAL) for name in (*CODE_FIELDS[:-1], "ecfg", "mcc", "label", "row_ord", "cano", "gone")]
-    entries += [("mcc", None), ("csmcu ", CATEGORICAL), ("ITERM", CATEGORICAL), ("loctm", CATEGORICAL + " "), (None, None)]
+    entries += [("mcc", None), ("csmcu ", CATEGORICAL), ("ITERM", CATEGORICAL), ("loctm", CATEGORICAL + " ")]
+    entries += [(None, None)]
     return {
         "txn_labelled": labelled,
         "txn_unlabelled": unlabelled,

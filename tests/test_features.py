@@ -18,7 +18,8 @@ SMALL_FOREST = ForestSettings(trees=3, max_depth=3)
 def home(tmp_path_factory):
     """A folder with inputs whose feed so far holds only the deliveries with low numbers."""
     folder, tables = tmp_path_factory.mktemp("features"), awkward_tables()
-    write_inputs(folder / "in", **tables | {"txn_feed": [row for row in tables["txn_feed"] if row["delivery_id"] < 300]})
+    tables["txn_feed"] = [row for row in tables["txn_feed"] if row["delivery_id"] < 300]
+    write_inputs(folder / "in", **tables)
     return folder
 
 

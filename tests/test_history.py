@@ -117,7 +117,8 @@ def test_running_mode_ties_go_to_the_lowest(spark):
 
 def test_a_card_that_comes_back_is_counted_once(spark):
     uses = [("ann", "x", 1.0), ("ann", "y", 4.0), ("ann", "z", 9.0), ("ann", "y", 2.5), ("bo", "x", 1.0)]
-    rows = small_table(spark, [(turn, *use) for turn, use in enumerate(uses)], "turn int, chid string, cano string, day double")
+    schema = "turn int, chid string, cano string, day double"
+    rows = small_table(spark, [(turn, *use) for turn, use in enumerate(uses)], schema)
     result = add_history(rows, ["chid"], ["day"], RunningDistinct("cards", "cano"), RowNumber("number"))
     assert column_in_order(result, "cards") == [1, 2, 3, 2, 1]
     assert column_in_order(result, "number") == [1, 3, 4, 2, 1]

@@ -42,9 +42,8 @@ def test_packed_times_are_split_even_when_impossible(table):
 def test_exact_halves_go_to_even(table):
     ratios = table("part bigint, total bigint", (1, 800), (3, 800), (1, 20000), (2, 3), (50, 4), (10**15, 8), (1, 0))
     part, total = F.col("part"), F.col("total")
-    assert values(ratios.where(part < 100), percent_text(part, total)) == [
-        *("0.12%", "0.38%", "0.00%", "66.67%", "1250.00%", None)
-    ]
+    texts = values(ratios, percent_text(part, total))
+    assert texts == ["0.12%", "0.38%", "0.00%", "66.67%", "1250.00%", "12500000000000000.00%", None]
     assert values(ratios, rounded_ratio(part, total, 4)) == [0.0012, 0.0038, 0.0, 0.6667, 12.5, 1.25e14, None]
 
 
@@ -123,7 +122,8 @@ def test_modes_keep_all_ties(table):
 
 def test_quantiles_interpolate(table):
     rows = table("key string, x int", *(("k", x) for x in (4, 1, None, 3, 2)), (None, 7))
-    assert set(quantiles(rows, ["key"], "x", {"q1": 0.25, "q3": 0.75}).collect()) == {("k", 4, 1.75, 3.25), (None, 1, 7, 7)}
+    quartiles = quantiles(rows, ["key"], "x", {"q1": 0.25, "q3": 0.75})
+    assert set(quartiles.collect()) == {("k", 4, 1.75, 3.25), (None, 1, 7, 7)}
 
 
 def test_the_last_bin_is_closed_and_a_constant_gets_one_bin(table):
