@@ -28,7 +28,7 @@ def _categories() -> dict[str, Column]:
 
 def _inputs() -> dict[str, Column]:
     """Raw numbers for the trees; levels, flags and log amounts for the linear model."""
-    flags = [F.col(name).cast("double") for name in FLAG_FIELDS]
+    flags = [F.col(name).eqNullSafe(1).cast("double") for name in FLAG_FIELDS]
     amounts = [F.coalesce(log_amount(name), F.lit(0.0)) for name in AMOUNT_FIELDS]
     return {
         "features": array_to_vector(feature_array(NUMERIC_FIELDS)),

@@ -77,7 +77,10 @@ def shuffled_part(
     if any(not 0 <= cut.rank <= cut.n_rows for cut in cuts):
         raise ValueError("Cannot draw a negative number of rows, or more than there are")
 
-    is_past = [stratum.eqNullSafe(cut.stratum) for cut in cuts if cut.rank == 0]
+    def applies(cut: _Search) -> Column:
+        return stratum.eqNullSafe(cut.stratum) if within else F.lit(True)
+
+    is_past = [applies(cut) for cut in cuts if cut.rank == 0]
     searches = [cut for cut in cuts if 0 < cut.rank < cut.n_rows]
     while True:
         for search in searches:
@@ -97,7 +100,7 @@ def shuffled_part(
         last_draw, *last_ids = own[search.rank - 1]
         last = F.struct(*(F.lit(v).cast(rows.schema[name].dataType).alias(name) for name, v in zip(ids, last_ids)))
         later = (draw > last_draw) | ((draw == last_draw) & (F.struct(*ids) > last))
-        is_past.append(stratum.eqNullSafe(search.stratum) & later)
+        is_past.append(applies(search) & later)
     return sum((condition.cast("int") for condition in is_past), F.lit(0))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.counts import count_rows
 from cardsift.operators.history import number_rows
-from cardsift.schema import EXPORTS, FIELDS, SPLITS, TABLES
+from cardsift.operators.relational import split_by_null
+from cardsift.schema import EXPORTS, FIELDS, TABLES
 from cardsift.sources import files
 from cardsift.sources.csv_files import REJECTIONS, count_outcomes, number_lines, parse_lines, read_lines
 from cardsift.sources.dictionary import has_field_dictionary, read_field_dictionary
@@ -59,15 +60,17 @@ def convert_csv_exports(spark: SparkSession, input_dir: str, output_dir: str | N
     """Turn a folder of CSV files into an input folder for all other jobs, and count the rows of each export.
 
     Writes what `ingest_csv_files` writes, then `txn_labelled.parquet` and `txn_unlabelled.parquet` with rows
-    numbered by file name and line, and `field_dictionary.parquet` if the input has a dictionary.
+    numbered by file name and line, and `field_dictionary.parquet` if the input has a dictionary. A row whose
+    label is unknown goes to the unlabelled export, whichever file it came from.
     """
     folder, transactions = _ingest(spark, input_dir, output_dir)
-    for name, split in zip(EXPORTS, SPLITS):
-        export = transactions.where(F.col("split") == split)
-        folder.table(
-            f"{name}.parquet",
-            lambda: number_rows(export, ["file_name", "line_no"], "row_ord").select(*TABLES[name].names),
-        )
+
+    def write_export(name: str, rows: DataFrame) -> None:
+        columns = TABLES[name].names
+        folder.table(f"{name}.parquet", lambda: number_rows(rows, ["file_name", "line_no"], "row_ord").select(columns))
+
+    for name, rows in zip(EXPORTS, split_by_null(transactions, "label")):
+        write_export(name, rows)
     if has_field_dictionary(spark, input_dir):
         folder.table("field_dictionary.parquet", lambda: read_field_dictionary(spark, input_dir))
     return count_rows(read_exports(spark, folder.path), "split")

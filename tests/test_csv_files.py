@@ -44,14 +44,14 @@ def test_a_file_read_in_many_pieces_becomes_an_export_in_line_order(spark, tmp_p
     source, output = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
     keys = [f"key{number}" for number in range(400)]
-    lines = [",".join(FIELDS), *(csv_line(txkey=key, etymd="5.0") for key in keys)]
+    lines = [",".join(FIELDS), *(csv_line(txkey=key, etymd="5.0") for key in keys), csv_line(label=-1)]
     (source / "training.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (source / "public.csv").write_text(csv_line(labelled=False))
     (source / "field_dictionary.csv").write_text(
         '訓練資料欄位名稱,資料格式,note\nmcc,類別型,"two\nlines"\nconam,數值型,\n', encoding="utf-8-sig"
     )
     with setting(spark, "spark.sql.files.maxPartitionBytes", "9000"):
-        assert dict(convert_csv_exports(spark, str(source), output).collect()) == {"train": 400, "public": 1}
+        assert dict(convert_csv_exports(spark, str(source), output).collect()) == {"train": 400, "public": 2}
 
     labelled = read_input(output, "txn_labelled").sort_values("row_ord")
     assert (list(labelled.txkey), set(labelled.etymd)) == (keys, {5})
