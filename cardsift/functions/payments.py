@@ -40,7 +40,8 @@ def is_foreign() -> Column:
 
 def is_hashed_id(column: str) -> Column:
     """Whether the value is exactly 64 lower-case hex digits; false for null."""
-    return F.coalesce(F.col(column).rlike(r"\A[0-9a-f]{64}\z"), F.lit(False))
+    # Decoding and encoding again gives back exactly such values, and is much faster than a pattern.
+    return F.octet_length(column).eqNullSafe(64) & F.lower(F.hex(F.unhex(column))).eqNullSafe(F.col(column))
 
 
 def category_text(column: str) -> Column:

@@ -47,6 +47,7 @@ def ratio_or_zero(part: Column, total: Column) -> Column:
     return F.coalesce(F.try_divide(part, total), F.lit(0.0))
 
 
-def total_of(counts: Column | str) -> Column:
-    """Sum of counts that is 0, not null, over no rows."""
-    return F.coalesce(F.sum(counts), F.lit(0))
+def total_of(counts: Column | str, where: Column | None = None) -> Column:
+    """Sum of counts, over the rows that meet `where` if it is given. It is 0, not null, over no rows."""
+    counts = F.col(counts) if isinstance(counts, str) else counts
+    return F.coalesce(F.sum(counts if where is None else F.when(where, counts)), F.lit(0))

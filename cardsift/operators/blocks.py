@@ -85,8 +85,10 @@ def _choose_cuts(positions: DataFrame, order: Sequence[SortKey], stride: int) ->
     return sorted(chosen.select(_KEY_HASH, "place", text.alias("text")).collect())
 
 
-def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], min_rows: int = 1) -> DataFrame:
-    """Add the row's `BLOCK`, and in `IS_CUT` whether its key has more than one.
+def with_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], min_rows: int = 1
+) -> tuple[DataFrame, int]:
+    """The rows with their `BLOCK` and, in `IS_CUT`, whether their key has several; and the count of block numbers.
 
     `order` must be unique within a key. A key's blocks are numbered consecutively in that order, and all
     but the last hold at least `min_rows` rows. Keys shorter than a block stay whole, in block 0.
@@ -108,4 +110,4 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Sort
         cut = F.get(F.from_json(F.lit(f"[{texts}]"), cut_list, _LOSSLESS_JSON), F.col(BLOCK))
         is_past_cut = F.when(F.col(IS_CUT) & _at_or_after(cut, runs), 1).otherwise(0)
         rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + is_past_cut)
-    return rows.drop(_KEY_HASH, *run_names)
+    return rows.drop(_KEY_HASH, *run_names), len(cuts) + 1

@@ -10,6 +10,7 @@ from cardsift.operators.blocks import SortKey
 from cardsift.operators.counts import count_rows
 from cardsift.operators.history import Feature, Running, add_history
 from cardsift.operators.lookup import join_lookup
+from cardsift.operators.relational import stack
 from cardsift.schema import POSITION, TIME_ORDER
 from cardsift.sources.scratch import materialize
 
@@ -88,21 +89,17 @@ def revise_gaps(stored: DataFrame, changes: DataFrame, key: Sequence[str], order
     These are the changes themselves, and the stored rows whose gap they alter. Only a touched card's rows
     from its earliest touched day on are sorted again; of its older rows just the last day matters.
     """
-    replaced = join_lookup(stored.select(*key, "cano", "locdt"), changes.select(*key), key, "left_semi")
+    changed_keys = changes.select(*key)
+    replaced = join_lookup(stored.select(*key, "cano", "locdt"), changed_keys, key, "left_semi")
     touched_days = changes.select("cano", "locdt").unionByName(replaced.select("cano", "locdt"))
     touched = materialize(touched_days.groupBy("cano").agg(F.min("locdt").alias("_from_day")))
 
     on_touched_cards = join_lookup(stored, touched, ["cano"], "inner")
     is_settled = F.col("locdt") < F.col("_from_day")
     last_settled_day = on_touched_cards.where(is_settled).groupBy("cano").agg(F.max("locdt").alias("locdt"))
-    unsettled = join_lookup(on_touched_cards.where(~is_settled), changes.select(*key), key, "left_anti")
+    unsettled = join_lookup(on_touched_cards.where(~is_settled), changed_keys, key, "left_anti", keys_from=stored)
 
-    history = (
-        changes.unionByName(unsettled.withColumnRenamed("diff_locdt", "_stored_gap"), allowMissingColumns=True)
-        .withColumn("_is_row", F.lit(True))
-        .unionByName(last_settled_day, allowMissingColumns=True)
-    )
-    revised = with_gaps(materialize(history), order)
-    return revised.where(F.col("_is_row") & ~F.col("diff_locdt").eqNullSafe(F.col("_stored_gap"))).select(
-        *stored.columns
-    )
+    candidates = stack(changes, unsettled.withColumnRenamed("diff_locdt", "_stored_gap"))
+    revised = with_gaps(materialize(stack(candidates.withColumn("_is_row", F.lit(True)), last_settled_day)), order)
+    differs = ~F.col("diff_locdt").eqNullSafe(F.col("_stored_gap"))
+    return revised.where(F.col("_is_row") & differs).select(*stored.columns)

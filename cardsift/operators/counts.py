@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import category_text
-from cardsift.functions.ratios import share_excess
+from cardsift.functions.ratios import share_excess, total_of
 from cardsift.operators.history import number_rows
-from cardsift.operators.relational import to_long
+from cardsift.operators.relational import aggregate_to_rows, to_long
 from cardsift.schema import OTHER
 from cardsift.sources.scratch import materialize
 
@@ -101,17 +101,12 @@ def count_distinct_by_scope(rows: DataFrame, columns: Sequence[str], scopes: Map
     values = to_long(rows.withColumns(flags), columns, keep=list(flags)).where(F.col("value").isNotNull())
     per_value = values.groupBy("column_name", "value").agg(*(F.count_if(flag).alias(flag) for flag in flags))
 
-    def cell(scope: str, column: str) -> Column:
+    def counts(scope: str, column: str) -> dict:
         n_rows = F.when(F.col("column_name") == column, F.col(f"_in_{scope}"))
-        return F.struct(
-            F.lit(scope).alias("scope"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(F.sum(n_rows), F.lit(0)).alias("n_known"),
-            F.count_if(n_rows > 0).alias("n_distinct"),
-        )
-
-    cells = F.array(*(cell(scope, column) for scope in scopes for column in columns))
-    return per_value.agg(cells.alias("cells")).select(F.inline("cells"))
+        n_distinct = F.count_if(n_rows > 0)
+        return {"scope": scope, "column_name": column, "n_known": total_of(n_rows), "n_distinct": n_distinct}
+
+    return aggregate_to_rows(per_value, (counts(scope, column) for scope in scopes for column in columns))
 
 
 def values_by_first_appearance(rows: DataFrame, column: str, position: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cardsift.functions.ratios import share_excess
 from cardsift.operators.counts import constant_by, count_codes, share_within
 from cardsift.operators.history import number_rows
 from cardsift.operators.lookup import absent_from, in_place, map_columns
-from cardsift.operators.relational import to_long, update_where
+from cardsift.operators.relational import aggregate_to_rows, to_long, update_where
 from cardsift.schema import OTHER, POSITION
 from cardsift.session import small_table
 from cardsift.sources.scratch import materialize
@@ -103,18 +103,17 @@ def encode_one_hot(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_name`, `mean` and population `deviation`, which is 1 for a constant column."""
-    scales = []
-    for name in columns:
+
+    def scale(name: str) -> dict:
         value = F.col(name).cast("double")
         is_constant = F.min(value) == F.max(value)
-        scales.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-                F.when(is_constant, 1.0).otherwise(F.stddev_pop(value)).alias("deviation"),
-            )
-        )
-    return rows.agg(F.array(*scales).alias("scales")).select(F.inline("scales"))
+        return {
+            "column_name": name,
+            "mean": F.when(is_constant, F.min(value)).otherwise(F.avg(value)),
+            "deviation": F.when(is_constant, 1.0).otherwise(F.stddev_pop(value)),
+        }
+
+    return aggregate_to_rows(rows, map(scale, columns))
 
 
 def apply_scales(rows: DataFrame, scales: DataFrame) -> DataFrame:

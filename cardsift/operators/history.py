@@ -197,37 +197,24 @@ class RunningMode(_OverOccurrences):
         return super().compute(rows, layout).withColumn(self.name, mode)
 
 
-def add_history(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | SortKey],
-    *features: Feature,
-    keep_sorted: bool = False,
-) -> DataFrame:
-    """Add `features` over the history of each key; without keys, over the whole table.
+def add_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], *features: Feature) -> DataFrame:
+    """Add `features` over the history of each key.
 
+    Without keys the whole table is one history, and the result is in `order`, partition after partition.
     `order` must be unique within a key. `rows` is read more than once, so store it first if it is costly.
-    With `keep_sorted` the blocks are dealt to partitions by range, which leaves the result in order.
     """
     layout = _Layout(keys, sort_keys(order))
-    rows = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features))
+    rows, n_blocks = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features))
     working = {name: value for feature in features for name, value in feature.inputs().items()}
     rows = rows.withColumns({**working, _STAGE: F.lit(_OWN)})
     cut_rows = rows.where(F.col(IS_CUT))
     rows = stack(rows, *(lead_in for feature in features for lead_in in feature.lead_ins(cut_rows, layout)))
-    rows = rows.repartitionByRange(*keys, BLOCK) if keep_sorted else rows.repartition(*keys, BLOCK)
+    rows = rows.repartition(*keys, BLOCK) if keys else rows.repartitionById(n_blocks, BLOCK)
     for feature in features:
         rows = feature.compute(rows, layout)
     return rows.where(F.col(_STAGE) == _OWN).drop(BLOCK, IS_CUT, _STAGE)
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str | SortKey], name: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each key, or of the whole table, from 1 without gaps."""
+def number_rows(rows: DataFrame, order: Sequence[str | SortKey], name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each key from 1 without gaps; without keys, sort and number the whole table."""
     return add_history(rows, keys, order, RowNumber(name))
-
-
-def sort_rows(rows: DataFrame, order: Sequence[str | SortKey], name: str = "sort_position") -> DataFrame:
-    """The rows in `order`, partition after partition, each with its position from 1."""
-    return add_history(rows, (), order, RowNumber(name), keep_sorted=True)

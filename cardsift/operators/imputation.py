@@ -52,6 +52,8 @@ def donate_nearest(rows: DataFrame, target: str, search: NeighbourSearch, row_id
     `donor_<row_id>` names that row and `distance` says how far it is. Where there is no donor, or the row
     lacks one of the search columns, all three stay null.
     """
+    if target in search.columns:
+        raise ValueError(f"Distance cannot be measured on {target}, the column that is missing")
     known, gaps = split_by_null(rows, target)
     nearest = nearest_neighbours(gaps, known.select(row_id, target, *search.columns), row_id, search)
     donations = nearest.select(

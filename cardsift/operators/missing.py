@@ -2,37 +2,31 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_fraud, is_normal
+from cardsift.functions.ratios import total_of
 from cardsift.operators.blocks import descending
-from cardsift.operators.counts import constant_by, share_within
+from cardsift.operators.counts import constant_by, share_within, total_within
 from cardsift.operators.history import number_rows
-from cardsift.operators.relational import first_per_key, to_long
+from cardsift.operators.relational import aggregate_to_rows, first_per_key, to_long
 from cardsift.sources.scratch import materialize
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: its `data_type`, `n_rows`, `n_missing` and `missing_rate`, in one pass."""
-    kinds = dict(rows.dtypes)
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kinds[name]).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_missing"),
-        )
+    kinds, n_rows = dict(rows.dtypes), F.count("*")
+    records = (
+        {"column_name": name, "data_type": kinds[name], "n_rows": n_rows, "n_missing": n_rows - F.count(name)}
         for name in columns
-    ]
-    counts = rows.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
-    return counts.withColumn("missing_rate", F.try_divide("n_missing", "n_rows"))
+    )
+    return aggregate_to_rows(rows, records, by).withColumn("missing_rate", F.try_divide("n_missing", "n_rows"))
 
 
 def nulls_against_chance(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Each class's missing values per column, beside the number it would have at the overall rate."""
-    whole_column = Window.partitionBy("column_name")
-    overall_rate = F.sum("n_missing").over(whole_column) / F.sum("n_rows").over(whole_column)
+    overall_rate = total_within("n_missing", "column_name") / total_within("n_rows", "column_name")
     return null_counts(rows, columns, [by]).select(
         "column_name",
         by,
@@ -44,6 +38,28 @@ def nulls_against_chance(rows: DataFrame, columns: Sequence[str], by: str) -> Da
     )
 
 
+def nulls_in_sample(labelled: DataFrame, columns: Sequence[str], is_sampled: Column) -> DataFrame:
+    """Per `scope` (all rows, or one class) and column, the gaps in the whole table beside those in a sample."""
+    counts = labelled.groupBy("label", is_sampled.alias("_sampled")).agg(
+        F.count("*").alias("n_rows"), *(F.count_if(F.col(name).isNull()).alias(name) for name in columns)
+    )
+    records = (
+        {
+            "scope": scope,
+            "column_name": name,
+            "n_rows": total_of("n_rows", in_scope),
+            "n_missing": total_of(name, in_scope),
+            "missing_rate": F.try_divide(total_of(name, in_scope), total_of("n_rows", in_scope)),
+            "sample_rows": total_of("n_rows", in_scope & F.col("_sampled")),
+            "sample_missing": total_of(name, in_scope & F.col("_sampled")),
+        }
+        for scope, in_scope in {"all": F.lit(True), "normal": is_normal(), "fraud": is_fraud()}.items()
+        for name in columns
+    )
+    rate, share = F.try_divide("sample_missing", "sample_rows"), share_within("sample_missing", "scope")
+    return aggregate_to_rows(counts, records).withColumns({"sample_rate": rate, "sample_share": share})
+
+
 def nulls_in_row(columns: Sequence[str]) -> Column:
     return sum(F.col(name).isNull().cast("int") for name in columns)
 
@@ -73,6 +89,13 @@ def worst_culprits(rows: DataFrame, culprits: Mapping[str, Column]) -> DataFrame
     return worst.withColumnRenamed("n_missing", "entity_missing")
 
 
+def rows_of_worst_culprit(rows: DataFrame, column: str, entity: str, where: Column | None = None) -> DataFrame:
+    """All rows of the entity that most often lacks `column` among the rows meeting the condition."""
+    worst = worst_culprits(rows, {column: lacking(column, entity, where)}).first()
+    # As a constant the entity reaches the Parquet reader, which can then skip whole row groups.
+    return rows.where(F.col(entity) == F.lit(worst.entity if worst else None))
+
+
 def null_ratio_by_entity(rows: DataFrame, column: str, entity: str) -> DataFrame:
     """For entities with several rows and at least one gap in `column`, the share of rows that lack it."""
     counts = rows.where(F.col(entity).isNotNull()).groupBy(entity)

@@ -1,8 +1,9 @@
 """General table steps that the jobs share, and the hooks for a caller's own functions."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,7 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 
 def to_long(
     rows: DataFrame,
-    values: Sequence[str] | Mapping[str, Column],
+    values: Sequence[str] | Mapping[Any, Column],
     keep: Sequence[str] = (),
     name: str = "column_name",
     value: str = "value",
@@ -48,6 +49,15 @@ def to_long(
     return rows.select(*keep, F.inline(F.array(*pairs)))
 
 
+def aggregate_to_rows(rows: DataFrame, records: Iterable[Mapping[str, Any]], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and record of named aggregates and constants, all computed in a single pass.
+
+    Without `by`, every record yields its row even if the table is empty.
+    """
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)
+    return rows.groupBy(*by).agg(F.array(*structs).alias("_records")).select(*by, F.inline("_records"))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
     """The first `n` rows of each key. Spark applies the limit before the shuffle too, so busy keys are cheap."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

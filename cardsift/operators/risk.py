@@ -9,6 +9,7 @@ from cardsift.functions.payments import is_fraud
 from cardsift.functions.ratios import total_of
 from cardsift.operators.counts import count_rows
 from cardsift.operators.lookup import join_lookup
+from cardsift.operators.relational import aggregate_to_rows
 from cardsift.sources.scratch import materialize
 
 
@@ -29,15 +30,11 @@ def fraud_rate_by(rows: DataFrame, *segments: Column | str) -> DataFrame:
 
 def pool_counts(counts: DataFrame, pools: Mapping[int | str, Column], name: str) -> DataFrame:
     """Add up the `labelled` and `frauds` of the segments in each pool. Pools may overlap or be empty."""
-    totals = [
-        F.struct(
-            F.lit(pool).alias(name),
-            total_of(F.when(belongs, F.col("labelled"))).alias("labelled"),
-            total_of(F.when(belongs, F.col("frauds"))).alias("frauds"),
-        )
+    records = (
+        {name: pool, "labelled": total_of("labelled", belongs), "frauds": total_of("frauds", belongs)}
         for pool, belongs in pools.items()
-    ]
-    return counts.agg(F.array(*totals).alias("pools")).select(F.inline("pools"))
+    )
+    return aggregate_to_rows(counts, records)
 
 
 def check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

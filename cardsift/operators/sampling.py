@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cardsift.functions.ratios import as_written
 
 _DRAW_BITS = 60
-_BITS_PER_PASS = 10
+_BITS_PER_PASS = 12
+_FIRST_SHIFT = _DRAW_BITS - _BITS_PER_PASS
 _MAX_LISTED_DRAWS = 2_000
 
 
@@ -31,8 +32,8 @@ def uniform(ids: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 @dataclass
-class _Search:
-    """The `rank`-th lowest of the `n_rows` draws in `stratum` whose leading bits are `prefix`."""
+class _Cut:
+    """A cut after the `rank`-th lowest of the `n_rows` draws in `stratum` whose leading bits are `prefix`."""
 
     stratum: Any
     rank: int
@@ -40,6 +41,7 @@ class _Search:
     prefix: int = 0
 
     def narrow(self, counts: dict[int, int]) -> None:
+        """Move on to the longer prefix that holds the cut, given the number of draws with each."""
         for prefix in sorted(prefix for prefix in counts if prefix >> _BITS_PER_PASS == self.prefix):
             if self.rank <= counts[prefix]:
                 self.prefix, self.n_rows = prefix, counts[prefix]
@@ -54,6 +56,23 @@ def _count_by_prefix(draws: DataFrame, shift: int) -> dict[Any, dict[int, int]]:
     return counts
 
 
+def _last_rows_before(cuts: Sequence[_Cut], draws: DataFrame, counts: dict[Any, dict[int, int]]) -> list[tuple]:
+    """The draw and ids of the row before each cut. Prefixes grow until few enough draws share them to list."""
+    for shift in range(_FIRST_SHIFT, -1, -_BITS_PER_PASS):
+        for cut in cuts:
+            cut.narrow(counts[cut.stratum])
+        prefixes = {cut.prefix for cut in cuts}
+        nearby = draws.where(F.shiftright("_draw", shift).isin(prefixes))
+        n_nearby = sum(by_prefix.get(prefix, 0) for by_prefix in counts.values() for prefix in prefixes)
+        if n_nearby <= _MAX_LISTED_DRAWS * len(cuts):
+            listed = defaultdict(list)
+            for stratum, draw, *ids in nearby.collect():
+                listed[stratum, draw >> shift].append((draw, *ids))
+            return [sorted(listed[cut.stratum, cut.prefix])[cut.rank - 1] for cut in cuts]
+        counts = _count_by_prefix(nearby, max(shift - _BITS_PER_PASS, 0))
+    raise ValueError(f"The columns {draws.columns[2:]} do not identify the rows")
+
+
 def shuffled_part(
     rows: DataFrame,
     ids: Sequence[str],
@@ -67,40 +86,25 @@ def shuffled_part(
     `boundaries(n)` says after how many of n rows each cut comes. `ids` must identify a row and not be null.
     With `within`, a column of few values such as the label, each value's rows are cut on their own.
     """
-    draw, stratum = _draw(ids, seed, purpose), F.col(within) if within else F.lit(0)
-    draws = rows.select(stratum.alias("_stratum"), draw.alias("_draw"), *ids)
-
-    shift = _DRAW_BITS - _BITS_PER_PASS
-    counts = _count_by_prefix(draws, shift)
-    sizes = {value: sum(by_prefix.values()) for value, by_prefix in counts.items()}
-    cuts = [_Search(value, rank, n_rows) for value, n_rows in sizes.items() for rank in boundaries(n_rows)]
+    draw = _draw(ids, seed, purpose)
+    draws = rows.select((F.col(within) if within else F.lit(0)).alias("_stratum"), draw.alias("_draw"), *ids)
+    counts = _count_by_prefix(draws, _FIRST_SHIFT)
+    sizes = {stratum: sum(by_prefix.values()) for stratum, by_prefix in counts.items()}
+    cuts = [_Cut(stratum, rank, n_rows) for stratum, n_rows in sizes.items() for rank in boundaries(n_rows)]
     if any(not 0 <= cut.rank <= cut.n_rows for cut in cuts):
         raise ValueError("Cannot draw a negative number of rows, or more than there are")
 
-    def applies(cut: _Search) -> Column:
-        return stratum.eqNullSafe(cut.stratum) if within else F.lit(True)
-
-    is_past = [applies(cut) for cut in cuts if cut.rank == 0]
-    searches = [cut for cut in cuts if 0 < cut.rank < cut.n_rows]
-    while True:
-        for search in searches:
-            search.narrow(counts[search.stratum])
-        nearby = draws.where(F.shiftright("_draw", shift).isin([search.prefix for search in searches]))
-        n_nearby = sum(by_prefix.get(search.prefix, 0) for search in searches for by_prefix in counts.values())
-        if n_nearby <= _MAX_LISTED_DRAWS * len(searches):
-            break
-        if shift == 0:
-            raise ValueError(f"The columns {list(ids)} do not identify the rows")
-        shift -= _BITS_PER_PASS
-        counts = _count_by_prefix(nearby, shift)
-
-    listed = nearby.collect()
-    for search in searches:
-        own = sorted(row[1:] for row in listed if row[0] == search.stratum and row[1] >> shift == search.prefix)
-        last_draw, *last_ids = own[search.rank - 1]
-        last = F.struct(*(F.lit(v).cast(rows.schema[name].dataType).alias(name) for name, v in zip(ids, last_ids)))
-        later = (draw > last_draw) | ((draw == last_draw) & (F.struct(*ids) > last))
-        is_past.append(applies(search) & later)
+    def is_in_stratum(cut: _Cut) -> Column:
+        return F.col(within).eqNullSafe(cut.stratum) if within else F.lit(True)
+
+    def is_after(other_draw: int, *other_ids: Any) -> Column:
+        other = (F.lit(value).cast(rows.schema[name].dataType).alias(name) for name, value in zip(ids, other_ids))
+        return (draw > other_draw) | ((draw == other_draw) & (F.struct(*ids) > F.struct(*other)))
+
+    is_past = [is_in_stratum(cut) for cut in cuts if cut.rank == 0]
+    inner = [cut for cut in cuts if 0 < cut.rank < cut.n_rows]
+    for cut, last in zip(inner, _last_rows_before(inner, draws, counts)):
+        is_past.append(is_in_stratum(cut) & is_after(*last))
     return sum((condition.cast("int") for condition in is_past), F.lit(0))
 
 

@@ -45,11 +45,14 @@ def estimate_quantiles(rows: DataFrame, columns: Sequence[str], probabilities: S
 
 def estimate_distinct_over_time(rows: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
     """Per column and day: the exact `n_known`, and estimates of `distinct_day` and `distinct_to_date`."""
-    # Hashing first makes the empty string count, which the sketch would otherwise pass over.
-    hashes = to_long(rows, {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}, [day])
-    partial = hashes.groupBy("column_name", day, _merge_group()).agg(
-        F.count("value").alias("n_known"), F.hll_sketch_agg("value", _HLL_BITS).alias("sketch")
-    )
+
+    def summary(name: str) -> Column:
+        # Hashing first makes the empty string count, which the sketch would otherwise pass over.
+        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS)
+        return F.struct(F.count(name).alias("n_known"), sketch.alias("sketch")).alias(name)
+
+    by_day = rows.groupBy(day, _merge_group()).agg(*map(summary, columns))
+    partial = to_long(by_day, columns, keep=[day]).select("column_name", day, "value.*")
     daily = partial.groupBy("column_name", day).agg(
         F.sum("n_known").alias("n_known"), F.hll_union_agg("sketch").alias("sketch")
     )

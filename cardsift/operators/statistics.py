@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsift.operators.counts import count_rows
 from cardsift.operators.history import Running, add_history
 from cardsift.operators.lookup import join_lookup
-from cardsift.operators.relational import to_long
+from cardsift.operators.relational import aggregate_to_rows, to_long
 from cardsift.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -41,18 +41,9 @@ def quantiles(rows: DataFrame, keys: Sequence[str], column: str, probabilities:
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
     numbers = {name: F.col(name).cast("double") for name in columns}
-    moments = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_known"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
-        for name, value in numbers.items()
-    ]
-    summary = rows.agg(F.array(*moments).alias("moments")).select(F.inline("moments"))
+    moments = {"n_known": F.count, "mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    records = ({"column_name": name} | {key: of(numbers[name]) for key, of in moments.items()} for name in columns)
+    summary = aggregate_to_rows(rows, records)
     quartiles = quantiles(to_long(rows, numbers), ["column_name"], "value", QUARTILES).drop("n_known")
     return summary.join(quartiles, "column_name", "left").select(
         "column_name", "n_known", "mean", "std", "min_value", *QUARTILES, "max_value"
@@ -78,9 +69,8 @@ def with_bins(rows: DataFrame, ranges: DataFrame, series: Sequence[str], column:
     value, guess, last = F.col(column), F.col("bin"), F.col("n_bins") - 1
     scaled = F.try_divide((value - F.col("low")) * F.col("n_bins"), F.col("high") - F.col("low"))
     # Division can put a value that lies on an edge one bin off, so the edges themselves have the last word.
-    settled = (
-        F.when(value < _edge(guess), guess - 1).when((guess < last) & (value >= _edge(guess + 1)), guess + 1)
-    ).otherwise(guess)
+    is_below, is_above = value < _edge(guess), (guess < last) & (value >= _edge(guess + 1))
+    settled = F.when(is_below, guess - 1).when(is_above, guess + 1).otherwise(guess)
     return (
         join_lookup(rows.where(value.isNotNull()), ranges, series, "inner", null_safe=True)
         .withColumn("bin", F.least(F.floor(scaled), last).cast("int"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import is_clock_time
 from cardsift.functions.payments import is_hashed_id
+from cardsift.operators.counts import count_rows
 from cardsift.operators.lookup import join_lookup
-from cardsift.schema import AMOUNT_FIELDS, ID_FIELDS, POSITION
+from cardsift.operators.relational import aggregate_to_rows
+from cardsift.schema import AMOUNT_FIELDS, ID_FIELDS, POSITION, SPLITS
 from cardsift.sources.scratch import materialize
 
 
@@ -23,10 +25,6 @@ def _failure_conditions() -> dict[str, Column]:
     }
 
 
-def check_names() -> list[str]:
-    return list(_failure_conditions())
-
-
 def failing_rows(transactions: DataFrame) -> DataFrame:
     """The rows that fail any check, with the names of those checks in `failed_checks`."""
     seen = transactions.groupBy("txkey").agg(F.count("*").alias("n_rows"), F.min(POSITION).alias("_first_seen"))
@@ -34,3 +32,20 @@ def failing_rows(transactions: DataFrame) -> DataFrame:
     names = F.concat_ws(",", *(F.when(fails, name) for name, fails in _failure_conditions().items()))
     checked = join_lookup(transactions, repeated_keys, ["txkey"]).where(names != "")
     return checked.withColumn("failed_checks", F.split(names, ",")).drop("_first_seen")
+
+
+def count_failures(failing: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per export and check: how many of its rows there are, how many fail, and the first that does."""
+    sizes = dict(count_rows(transactions, "split").collect())
+
+    def outcome(split: str, check: str) -> dict:
+        fails = (F.col("split") == split) & F.array_contains("failed_checks", check)
+        return {
+            "split": split,
+            "check_name": check,
+            "n_rows": F.lit(sizes.get(split, 0)).cast("long"),
+            "n_failed": F.count_if(fails),
+            "first_row_ord": F.min(F.when(fails, F.col("row_ord"))),
+        }
+
+    return aggregate_to_rows(failing, (outcome(split, check) for split in SPLITS for check in _failure_conditions()))

@@ -36,7 +36,7 @@ def card_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
             F.bool_or(F.col("split") == LABELLED_SPLIT).alias("is_seen"),
         )
     )
-    n_rows, n_rows_seen = total_of("to_score"), total_of(F.when(F.col("is_seen"), F.col("to_score")))
+    n_rows, n_rows_seen = total_of("to_score"), total_of("to_score", F.col("is_seen"))
     return cards.where(F.col("to_score") > 0).agg(
         n_rows.alias("n_rows"),
         n_rows_seen.alias("n_rows_seen"),

@@ -23,6 +23,7 @@ CHAPTERS = {
         categories.distinct_ids,
         categories.value_counts,
         categories.distribution_by_class,
+        categories.currencies_by_country,
         quantities.describe_numeric,
         quantities.amount_histograms,
         quantities.correlation_by_class,
@@ -37,6 +38,7 @@ CHAPTERS = {
         culprits.card_null_ratio,
         culprits.merchants_lacking_city,
         culprits.worst_acquirer_rows,
+        culprits.worst_card_rows,
         culprits.domestic_rows_lacking_currency,
     ),
     "time": (

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsift.operators.blocks import SortKey
-from cardsift.operators.counts import count_rows
-from cardsift.operators.history import sort_rows
+from cardsift.operators.history import number_rows
 from cardsift.operators.relational import top_rows
-from cardsift.operators.validation import check_names, failing_rows
-from cardsift.schema import EXPORTS, POSITION, ROW_KEY, SPLITS
+from cardsift.operators.validation import count_failures, failing_rows
+from cardsift.schema import EXPORTS, POSITION, ROW_KEY
 from cardsift.sources.outputs import JobFolder
 from cardsift.sources.tables import read_exports, table_paths
 
@@ -30,22 +28,7 @@ def validate_transactions(spark: SparkSession, input_dir: str, output_dir: str |
     transactions = read_exports(spark, input_dir)
     folder = JobFolder.open(spark, output_dir, "validate_transactions", table_paths(input_dir, EXPORTS))
     failing = folder.table("failing_rows", lambda: failing_rows(transactions).drop(POSITION))
-    sizes = dict(count_rows(transactions, "split").collect())
-
-    results = []
-    for split in SPLITS:
-        for check in check_names():
-            fails = (F.col("split") == split) & F.array_contains("failed_checks", check)
-            results.append(
-                F.struct(
-                    F.lit(split).alias("split"),
-                    F.lit(check).alias("check_name"),
-                    F.lit(sizes.get(split, 0)).cast("long").alias("n_rows"),
-                    F.count_if(fails).alias("n_failed"),
-                    F.min(F.when(fails, F.col("row_ord"))).alias("first_row_ord"),
-                )
-            )
-    return failing.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return count_failures(failing, transactions)
 
 
 def sort_transactions(
@@ -61,5 +44,6 @@ def sort_transactions(
     transactions = read_exports(spark, input_dir)
     inputs = table_paths(input_dir, EXPORTS)
     folder = JobFolder.open(spark, output_dir, "sort_transactions", inputs, order=[str(key) for key in order])
-    ordered = folder.table("sorted", lambda: sort_rows(transactions, [*order, POSITION]).drop(POSITION))
+    total_order = [*order, POSITION]
+    ordered = folder.table("sorted", lambda: number_rows(transactions, total_order, "sort_position").drop(POSITION))
     return ordered.select(*ROW_KEY, "sort_position", "txkey", *BY_TIME_THEN_HOLDER)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_domestic
 from cardsift.operators.cards import rows_of_entities_with
-from cardsift.operators.missing import lacking, null_ratio_by_entity, rank_culprits, worst_culprits
+from cardsift.operators.missing import lacking, null_ratio_by_entity, rank_culprits, rows_of_worst_culprit
 from cardsift.sources.tables import read_labelled
 
 
@@ -34,10 +34,12 @@ def merchants_lacking_city(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def worst_acquirer_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pull all transactions of the acquirer that most often omits the city of a domestic purchase."""
-    labelled = read_labelled(spark, input_dir)
-    worst = worst_culprits(labelled, {"city": lacking("scity", "acqic", is_domestic())}).first()
-    # As a constant the acquirer reaches the Parquet reader, which can then skip whole row groups.
-    return labelled.where(F.col("acqic") == F.lit(worst.entity if worst else None))
+    return rows_of_worst_culprit(read_labelled(spark, input_dir), "scity", "acqic", is_domestic())
+
+
+def worst_card_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pull all transactions of the card that most often lacks a country."""
+    return rows_of_worst_culprit(read_labelled(spark, input_dir), "stocn", "cano")
 
 
 def domestic_rows_lacking_currency(spark: SparkSession, input_dir: str) -> DataFrame:

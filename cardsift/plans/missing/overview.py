@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.payments import class_name, is_fraud, is_normal
-from cardsift.functions.ratios import total_of
+from cardsift.functions.payments import class_name
 from cardsift.operators.counts import count_rows, share_within
 from cardsift.operators.missing import (
     codes_when_missing,
@@ -12,6 +11,7 @@ from cardsift.operators.missing import (
     null_counts,
     nulls_against_chance,
     nulls_in_row,
+    nulls_in_sample,
     worst_culprits,
 )
 from cardsift.plans.modelling.samples import in_exploration_sample
@@ -65,31 +65,4 @@ def distribution_when_missing(spark: SparkSession, input_dir: str) -> DataFrame:
 def sample_null_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check that the exploration sample has the same gaps as the full table, overall and per class."""
     labelled = read_labelled(spark, input_dir)
-    tagged = labelled.withColumn("sampled", in_exploration_sample(labelled))
-    counts = tagged.groupBy("label", "sampled").agg(
-        F.count("*").alias("n_rows"), *((F.count("*") - F.count(name)).alias(name) for name in CODE_FIELDS)
-    )
-    cells = [
-        F.struct(
-            F.lit(scope).alias("scope"),
-            F.lit(name).alias("column_name"),
-            total_of(F.when(in_scope, F.col("n_rows"))).alias("n_rows"),
-            total_of(F.when(in_scope, F.col(name))).alias("n_missing"),
-            total_of(F.when(in_scope & F.col("sampled"), F.col("n_rows"))).alias("sample_rows"),
-            total_of(F.when(in_scope & F.col("sampled"), F.col(name))).alias("sample_missing"),
-        )
-        for scope, in_scope in {"all": F.lit(True), "normal": is_normal(), "fraud": is_fraud()}.items()
-        for name in CODE_FIELDS
-    ]
-    totals = counts.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
-    return totals.select(
-        "scope",
-        "column_name",
-        "n_rows",
-        "n_missing",
-        F.try_divide("n_missing", "n_rows").alias("missing_rate"),
-        "sample_rows",
-        "sample_missing",
-        F.try_divide("sample_missing", "sample_rows").alias("sample_rate"),
-        share_within("sample_missing", "scope").alias("sample_share"),
-    )
+    return nulls_in_sample(labelled, CODE_FIELDS, in_exploration_sample(labelled))

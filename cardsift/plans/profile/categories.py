@@ -59,6 +59,14 @@ def frequent_mcc_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
     return frequent_values(labelled, "mcc", constant_by("label", limits), within=["label"])
 
 
+def currencies_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the labelled rows of each country and currency, nulls included, to see how far one implies the other."""
+    counts = count_rows(read_labelled(spark, input_dir), "stocn", "csmcu")
+    return counts.withColumns(
+        {"share_of_country": share_within("n_rows", "stocn"), "share_of_currency": share_within("n_rows", "csmcu")}
+    )
+
+
 def distinct_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the distinct transactions, holders, cards, merchants and acquirers of each export and of both."""
     scopes = {**{split: F.col("split") == split for split in SPLITS}, "all": F.lit(True)}

@@ -83,7 +83,8 @@ def test_key_columns_reach_every_block(spark):
 def test_a_card_that_is_used_in_a_single_second_is_still_cut_evenly(spark):
     card = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     rows = spark.range(90_000).select(card.alias("card"), F.lit(7).alias("second"), "id")
-    sizes = with_blocks(rows, ["card"], ["second", "id"]).groupBy("card", BLOCK).count().collect()
+    blocked, _ = with_blocks(rows, ["card"], ["second", "id"])
+    sizes = blocked.groupBy("card", BLOCK).count().collect()
     assert max(size for _, _, size in sizes) < 90_000 / 12
     assert {block for card, block, _ in sizes if card != -1} == {0}
 
