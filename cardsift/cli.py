@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from typing import Any
 
 from cardsift.catalog import Job, all_jobs
 from cardsift.session import build_session
@@ -11,16 +13,32 @@ from cardsift.sources import files
 _SHOWN_ROWS = 40
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    """One option for each of the job's parameters whose default is a number, a word or a list of words."""
-    for name, parameter in inspect.signature(job).parameters.items():
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if isinstance(default, int | float | str):
+def _defaults(job: Job) -> dict[str, Any]:
+    return {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+
+
+def _add_options(parser: argparse.ArgumentParser, defaults: Mapping[str, Any]) -> None:
+    """One option per number, word or list of words; a group of settings gets one per field, like --forest-trees."""
+    for name, default in defaults.items():
+        flag = f"--{name.replace('_', '-')}"
+        if is_dataclass(default):
+            _add_options(parser, {f"{name}_{field}": value for field, value in asdict(default).items()})
+        elif isinstance(default, int | float | str):
             parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
         elif isinstance(default, tuple) and all(isinstance(item, str) for item in default):
             parser.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
 
 
+def _arguments_for(job: Job, options: Mapping[str, Any]) -> dict[str, Any]:
+    arguments = {}
+    for name, default in _defaults(job).items():
+        if is_dataclass(default):
+            arguments[name] = replace(default, **{field: options[f"{name}_{field}"] for field in asdict(default)})
+        elif name in options:
+            arguments[name] = options[name]
+    return arguments
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardsift", description="Profile, repair and score card transactions.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -29,7 +47,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("input_dir", help="folder with the input tables")
         command.add_argument("--output-dir", help="folder to write to; without it the result is only shown")
-        _add_job_options(command, job)
+        _add_options(command, _defaults(job))
     return parser
 
 
@@ -40,10 +58,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(argv))
-    job, spark = jobs[options.pop("job")], build_session()
-    result_path = None if "output_dir" in inspect.signature(job).parameters else options.pop("output_dir")
-    result = job(spark, **options)
-    if result_path:
-        files.publish(spark, f"{result_path}/{job.__name__}", result.write.parquet)
-        result = spark.read.parquet(f"{result_path}/{job.__name__}")
+    job, spark = jobs[options["job"]], build_session()
+    arguments = _arguments_for(job, options)
+    result = job(spark, **arguments)
+    if options["output_dir"] and "output_dir" not in arguments:
+        path = f"{options['output_dir']}/{job.__name__}"
+        files.publish(spark, path, result.write.parquet)
+        result = spark.read.parquet(path)
     result.show(_SHOWN_ROWS)

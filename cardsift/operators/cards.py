@@ -16,6 +16,7 @@ from cardsift.sources.scratch import materialize
 
 # The gap of a card's first transaction.
 NO_EARLIER_USE = -1
+GAP_COLUMNS = ("cano", "locdt", "diff_locdt")
 
 
 def rows_of_entities_with(rows: DataFrame, entity: str, condition: Column) -> DataFrame:
@@ -83,23 +84,34 @@ def with_gaps(rows: DataFrame, order: Sequence[str | SortKey] = TIME_ORDER, also
     return add_history(rows, ["cano"], order, previous_day, *also).withColumn("diff_locdt", days_since("diff_locdt"))
 
 
-def revise_gaps(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str | SortKey]) -> DataFrame:
-    """The rows to merge into a table with gaps when `changes` are added to it or replace rows with their key.
+def revise_gaps(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str | SortKey],
+    replaced: DataFrame | None = None,
+) -> DataFrame:
+    """The rows to merge into a table with gaps: the `changes` with theirs, and stored rows whose gap they alter.
 
-    These are the changes themselves, and the stored rows whose gap they alter. Only a touched card's rows
-    from its earliest touched day on are sorted again; of its older rows just the last day matters.
+    If some changes take the place of stored rows with their key, `replaced` gives those rows' `GAP_COLUMNS`.
+    Only a day's first row has a gap other than 0. So of a touched card it is enough to look at the first rows
+    from its earliest touched day on, the days that lose their first row, and the last day before all that.
     """
-    changed_keys = changes.select(*key)
-    replaced = join_lookup(stored.select(*key, "cano", "locdt"), changed_keys, key, "left_semi")
-    touched_days = changes.select("cano", "locdt").unionByName(replaced.select("cano", "locdt"))
-    touched = materialize(touched_days.groupBy("cano").agg(F.min("locdt").alias("_from_day")))
+    starts_day = F.col("diff_locdt") != 0
+    days = changes.select("cano", "locdt", F.lit(0).alias("diff_locdt"))
+    touched = (days if replaced is None else stack(days, replaced.select(*GAP_COLUMNS))).groupBy("cano")
+    touched = touched.agg(
+        F.min("locdt").alias("_from_day"), F.collect_set(F.when(starts_day, F.col("locdt"))).alias("_lost_first")
+    )
 
-    on_touched_cards = join_lookup(stored, touched, ["cano"], "inner")
+    on_touched_cards = join_lookup(stored, materialize(touched), ["cano"], "inner")
     is_settled = F.col("locdt") < F.col("_from_day")
     last_settled_day = on_touched_cards.where(is_settled).groupBy("cano").agg(F.max("locdt").alias("locdt"))
-    unsettled = join_lookup(on_touched_cards.where(~is_settled), changed_keys, key, "left_anti", keys_from=stored)
+    unsettled = on_touched_cards.where(~is_settled & (starts_day | F.array_contains("_lost_first", F.col("locdt"))))
+    if replaced is not None:
+        unsettled = join_lookup(unsettled, changes.select(*key), key, "left_anti", keys_from=stored)
 
-    candidates = stack(changes, unsettled.withColumnRenamed("diff_locdt", "_stored_gap"))
+    candidates = stack(changes, unsettled.select(*stored.columns).withColumnRenamed("diff_locdt", "_stored_gap"))
     revised = with_gaps(materialize(stack(candidates.withColumn("_is_row", F.lit(True)), last_settled_day)), order)
     differs = ~F.col("diff_locdt").eqNullSafe(F.col("_stored_gap"))
     return revised.where(F.col("_is_row") & differs).select(*stored.columns)

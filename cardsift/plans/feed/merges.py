@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cardsift.ml.forest_imputer import ForestSettings
 from cardsift.operators.blocks import descending
-from cardsift.operators.cards import first_holders, revise_gaps, with_gaps
-from cardsift.operators.deliveries import VERSION, as_undelivered, superseding
+from cardsift.operators.cards import GAP_COLUMNS, first_holders, revise_gaps, with_gaps
+from cardsift.operators.deliveries import VERSION, as_undelivered, superseded_by, superseding
 from cardsift.operators.encoding import (
     code_cards,
     encode_with_merged_holders,
@@ -19,7 +19,7 @@ from cardsift.operators.encoding import (
     pool_locations,
 )
 from cardsift.operators.lookup import absent_from, join_lookup
-from cardsift.operators.relational import newest_per_key
+from cardsift.operators.relational import newest_per_key, stack
 from cardsift.plans.cleaning.clean import open_learning_job, stored_cleaner
 from cardsift.plans.features.table import stored_features, with_row_features
 from cardsift.schema import EXPORTS, FIELDS, ID_FIELDS, POSITION, ROW_KEY
@@ -66,9 +66,9 @@ def refresh_card_gaps(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     gaps = KeyedTable(folder.subfolder("from_feed"), ["txkey"], folder.table("from_exports", from_exports))
     stored = gaps.read()
-    delivered = superseding(stored, feed.select("cano", *order, *VERSION), "old_gap")
-    changes = materialize(delivered.select("cano", *order, *VERSION, "stored.old_gap"))
-    gaps.merge(revise_gaps(stored, changes, ["txkey"], order))
+    newer = materialize(superseding(stored, feed.select("cano", *order, *VERSION), "old_gap", *GAP_COLUMNS))
+    changes = newer.select("cano", *order, *VERSION, "stored.old_gap")
+    gaps.merge(revise_gaps(stored, changes, ["txkey"], order, superseded_by(newer)))
     compared = gaps.read().select("txkey", "cano", "locdt", "old_gap", F.col("diff_locdt").alias("new_gap"))
     return compared.where(~F.col("new_gap").eqNullSafe(F.col("old_gap")))
 
@@ -98,11 +98,12 @@ def _extended_card_codes(
 
 
 def _with_row_keys(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivery under the key of every stored row with its `txkey`, or under a new key if there is none."""
+    """Each delivery under the key of every `stored` row with its `txkey`, or under a new key if there is none."""
     delivered, is_new = materialize(delivered), F.col("stored").isNull()
-    updates = join_lookup(stored.select(*ROW_KEY, "txkey"), delivered.where(~is_new), ["txkey"], "inner")
+    targets = stored.select(*ROW_KEY, "txkey", F.struct(*GAP_COLUMNS).alias("stored"))
+    updates = join_lookup(targets, delivered.where(~is_new).drop("stored"), ["txkey"], "inner")
     additions = delivered.where(is_new).withColumns({"split": F.lit(FEED), "row_ord": F.col("delivery_id")})
-    return materialize(updates.unionByName(additions).drop("stored"))
+    return materialize(stack(updates, additions.drop("stored")))
 
 
 def apply_fitted_features(
@@ -131,5 +132,6 @@ def apply_fitted_features(
     coded = encode_with_merged_holders(with_card, id_dictionary, keys_from=delivered)
     changes = _with_row_keys(pool_locations(with_row_features(coded), folder.read("kept_locations")), stored)
     # Ties in time go by input order, 'train', 'public', 'feed', which is those names in descending order.
-    features.merge(revise_gaps(stored, changes, ROW_KEY, ["locdt", "loctm", descending("split"), "row_ord"]))
+    order = ["locdt", "loctm", descending("split"), "row_ord"]
+    features.merge(revise_gaps(stored, changes.drop("stored"), ROW_KEY, order, superseded_by(changes)))
     return features.read().drop("received_at")

@@ -63,6 +63,8 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
 
     Whatever exists at `path` is therefore complete, and nothing is ever overwritten.
     """
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
     folder, name = path.rsplit("/", 1)
     draft = f"{folder}/_drafts/{name}-{uuid.uuid4().hex}"
     write(draft)

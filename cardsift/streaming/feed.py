@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import channel
-from cardsift.operators.deliveries import VERSION, superseding
+from cardsift.operators.deliveries import VERSION, superseded_by, superseding
 from cardsift.operators.lookup import join_lookup
 from cardsift.operators.relational import stack
 from cardsift.operators.risk import fraud_rate
@@ -97,8 +97,7 @@ def stream_daily_channel_risk(
 
     def update(batch: DataFrame, number: int) -> None:
         newer = materialize(superseding(counted.read(before=number), batch, *group, "label"))
-        replaced = newer.where(F.col("stored").isNotNull()).select("stored.*")
-        entries = stack(rates.read(before=number), contributions(newer, 1), contributions(replaced, -1))
+        entries = stack(rates.read(before=number), contributions(newer, 1), contributions(superseded_by(newer), -1))
         totals = entries.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts))
         counted.commit(newer, number)
         rates.commit(totals.withColumn("fraud_rate", fraud_rate()), number)

@@ -1,8 +1,13 @@
+import json
+from dataclasses import asdict
+
 import pandas as pd
 import pytest
 
 from cardsift import cli
 from cardsift.catalog import all_jobs
+from cardsift.ml.forest_imputer import ForestSettings
+from tests.builders import transaction, write_inputs
 
 
 @pytest.fixture(autouse=True)
@@ -27,3 +32,9 @@ def test_a_job_writes_its_own_outputs(small_dir, tmp_path):
     preview, table = pd.read_parquet(tmp_path / "preview"), pd.read_parquet(tmp_path / "exploration")
     assert set(preview.split) == {"public"}
     assert list(preview.row_ord) == sorted(table.row_ord[table.split == "public"])[:10]
+
+
+def test_a_group_of_settings_has_one_option_per_field(tmp_path):
+    input_dir = write_inputs(tmp_path / "in", txn_labelled=[transaction(row_ord=1)])
+    cli.main(["clean_transactions", input_dir, "--output-dir", str(tmp_path / "out"), "--forest-max-depth", "12"])
+    assert json.loads((tmp_path / "out/run.json").read_text())["forest"] == asdict(ForestSettings(max_depth=12))

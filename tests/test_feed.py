@@ -1,8 +1,10 @@
+from datetime import datetime, timezone
+
 import pytest
 
 from cardsift.catalog import equivalent_sql
 from cardsift.plans.feed.merges import extend_id_dictionary, refresh_card_gaps, upsert_feed
-from tests.builders import add_file, awkward_tables, write_inputs
+from tests.builders import add_file, awkward_tables, transaction, write_inputs
 from tests.comparison import assert_matches_sql
 from tests.scenarios import stopped_while_writing, written_files
 
@@ -28,3 +30,19 @@ def test_merging_in_parts_with_a_stop_equals_a_full_rebuild(spark, tmp_path, job
     complete = written_files(output)
     assert_matches_sql(job(spark, input_dir, str(output)), equivalent_sql(job), input_dir)
     assert written_files(output) == complete
+
+
+def test_moving_a_days_first_transaction_corrects_both_places(spark, tmp_path):
+    history = {"a": (1, 0), "b": (4, 10), "c": (4, 20), "d": (4, 30), "e": (6, 0), "f": (9, 0)}
+    labelled = [
+        transaction(row_ord=place, txkey=key, locdt=day, loctm=time)
+        for place, (key, (day, time)) in enumerate(history.items())
+    ]
+    received_at = datetime(2025, 5, 3, tzinfo=timezone.utc)
+    feed = [
+        transaction(delivery_id=1, received_at=received_at, txkey="b", locdt=2),
+        transaction(delivery_id=2, received_at=received_at, txkey="e", locdt=6, cano="another"),
+    ]
+    revised = refresh_card_gaps(spark, write_inputs(tmp_path, txn_labelled=labelled, txn_feed=feed))
+    gaps = {row.txkey: (row.old_gap, row.new_gap) for row in revised.collect()}
+    assert gaps == {"b": (3, 1), "c": (0, 2), "e": (2, -1), "f": (3, 5)}
