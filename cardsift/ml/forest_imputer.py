@@ -17,7 +17,7 @@ from cardsift.operators.counts import covering_codes
 from cardsift.operators.encoding import apply_scales, encode_frequencies, fit_scales
 from cardsift.operators.imputation import fill_constant
 from cardsift.operators.lookup import map_columns
-from cardsift.operators.relational import drop_string_columns, split_by_null
+from cardsift.operators.relational import drop_string_columns
 from cardsift.operators.sampling import sample_share
 from cardsift.schema import POSITION
 from cardsift.sources.outputs import JobFolder
@@ -134,15 +134,12 @@ def fit_imputer(
 
 
 def fill_with_imputers(rows: DataFrame, imputers: Sequence[ForestImputer], encoding: PredictorEncoding) -> DataFrame:
-    """Fill the nulls of each imputer's target. Rows without any pass by the forests untouched."""
-    if not imputers:
-        return rows
-    complete, gaps = split_by_null(rows, *(imputer.target for imputer in imputers))
-    gaps = encoding.with_shares(gaps)
+    """Fill the nulls of each imputer's target. Every forest sees the row as it was before any of the fills."""
+    guessed = encoding.with_shares(rows)
     fills: dict[str, Column] = {}
     for imputer in imputers:
         guess = f"_{imputer.target}_guess"
-        predicted = imputer.forest.transform(gaps.withColumn("features", encoding.vector(imputer.predictors)))
-        gaps = predicted.select(*gaps.columns, F.col("prediction").cast("int").alias(guess))
+        predicted = imputer.forest.transform(guessed.withColumn("features", encoding.vector(imputer.predictors)))
+        guessed = predicted.select(*guessed.columns, F.col("prediction").cast("int").alias(guess))
         fills[imputer.target] = F.coalesce(imputer.target, F.get(F.lit(list(imputer.codes)), guess))
-    return complete.unionByName(gaps.withColumns(fills).select(*rows.columns))
+    return guessed.withColumns(fills).select(*rows.columns)

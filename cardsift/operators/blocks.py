@@ -96,7 +96,8 @@ def with_blocks(
     """
     structs = _as_structs([SortKey(_KEY_HASH), *sort_keys(order)])
     runs, run_names = list(structs), [run.name for run in structs]
-    rows = rows.withColumn(_KEY_HASH, F.xxhash64(*keys) if keys else F.lit(0))
+    # The hash passes over nulls, so without the flags the keys (null, x) and (x, null) would look the same.
+    rows = rows.withColumn(_KEY_HASH, F.xxhash64(*keys, *map(F.isnull, keys)) if keys else F.lit(0))
     rows = rows.withColumns(dict(zip(run_names, structs.values())))
 
     cuts = _choose_cuts(rows.select(_KEY_HASH, *run_names), runs, max(SAMPLED_PER_BLOCK, min_rows))

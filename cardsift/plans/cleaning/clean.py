@@ -18,10 +18,12 @@ from cardsift.ml.forest_imputer import (
 from cardsift.operators.encoding import fit_frequencies
 from cardsift.operators.imputation import fill_constant, fill_sentinels, fit_sentinels
 from cardsift.operators.missing import null_counts
+from cardsift.operators.relational import split_by_null
 from cardsift.schema import EXPORTS, POSITION, ROW_KEY
 from cardsift.session import map_concurrently
 from cardsift.sources.dictionary import categorical_columns, field_dictionary_path, read_field_dictionary
 from cardsift.sources.outputs import JobFolder
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_exports, table_paths
 
 # Fields whose absence is a category of its own, and fields that certain acquirers habitually leave out.
@@ -45,14 +47,26 @@ def fill_by_rule(transactions: DataFrame, sentinels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cleaner:
+    """Everything that was fitted. A field without an imputer, such as one that had no gaps, is filled with -1."""
+
     sentinels: DataFrame
-    encoding: PredictorEncoding
-    imputers: Sequence[ForestImputer]
+    imputers: Sequence[ForestImputer] = ()
+    encoding: PredictorEncoding | None = None
+
+    def fill_learned(self, transactions: DataFrame) -> DataFrame:
+        """Fill entry mode, city and country.
+
+        Only the few rows with such a gap meet the forests. They are stored, so the result is cheap to read again.
+        """
+        if self.imputers:
+            complete, gaps = split_by_null(transactions, *(imputer.target for imputer in self.imputers))
+            predicted = fill_with_imputers(fill_by_rule(gaps, self.sentinels), self.imputers, self.encoding)
+            transactions = complete.unionByName(materialize(predicted))
+        return fill_constant(transactions, list(TARGET_COVERAGE))
 
     def clean(self, transactions: DataFrame) -> DataFrame:
-        """Fill all seven codes. A field that was complete when fitting has no forest, and gets -1."""
-        filled = fill_with_imputers(fill_by_rule(transactions, self.sentinels), self.imputers, self.encoding)
-        return fill_constant(filled, list(TARGET_COVERAGE))
+        """Fill all seven codes."""
+        return fill_by_rule(self.fill_learned(transactions), self.sentinels)
 
 
 def stored_cleaner(
@@ -79,7 +93,7 @@ def stored_cleaner(
 
     # No forest reads a field that an earlier one fills, so they can all be trained at the same time.
     targets = folder.record("incomplete_targets", incomplete_targets)
-    return Cleaner(sentinels, encoding, map_concurrently(folder.spark, stored_imputer, targets))
+    return Cleaner(sentinels, map_concurrently(folder.spark, stored_imputer, targets), encoding)
 
 
 def open_learning_job(

@@ -23,6 +23,7 @@ from cardsift.operators.relational import newest_per_key, stack
 from cardsift.plans.cleaning.clean import open_learning_job, stored_cleaner
 from cardsift.plans.features.table import stored_features, with_row_features
 from cardsift.schema import EXPORTS, FIELDS, ID_FIELDS, POSITION, ROW_KEY
+from cardsift.session import run_concurrently
 from cardsift.sources.dictionary import read_field_dictionary
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.outputs import JobFolder
@@ -87,14 +88,15 @@ def extend_id_dictionary(spark: SparkSession, input_dir: str, output_dir: str |
     return _extended_dictionary(from_exports, feed, folder.subfolder("from_feed"))
 
 
-def _extended_card_codes(
-    from_exports: DataFrame, feed: DataFrame, id_dictionary: DataFrame, additions: JobFolder
-) -> DataFrame:
-    """Known cards keep their holder, and each new one gets the holder of its first delivery."""
-    cards = KeyedTable(additions, ["cano"], from_exports)
+def _extended_id_codes(fitted: JobFolder, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ID dictionary and card codes, where known cards keep their holder and new ones get their first."""
+    additions = fitted.subfolder("from_feed")
+    id_dictionary = _extended_dictionary(fitted.read("id_dictionary"), feed, additions.subfolder("id_dictionary"))
+    cards = KeyedTable(additions.subfolder("card_codes"), ["cano"], fitted.read("card_codes"))
     holders = first_holders(feed.withColumnRenamed("delivery_id", POSITION), skip_null=False).select("cano", "holder")
-    cards.merge(code_cards(absent_from(cards.read(), materialize(holders), ["cano"]), id_dictionary))
-    return cards.read()
+    new_cards = materialize(absent_from(cards.read(), materialize(holders), ["cano"]))
+    cards.merge(code_cards(new_cards, id_dictionary))
+    return id_dictionary, cards.read()
 
 
 def _with_row_keys(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -120,15 +122,14 @@ def apply_fitted_features(
     folder = open_learning_job(spark, input_dir, output_dir, "build_feature_table", forest)
     cleaner = stored_cleaner(transactions, dictionary, folder, forest)
     from_exports = stored_features(transactions, lambda: cleaner, folder)
-
-    additions = folder.subfolder("from_feed")
-    id_dictionary = _extended_dictionary(folder.read("id_dictionary"), feed, additions.subfolder("id_dictionary"))
-    card_codes = _extended_card_codes(folder.read("card_codes"), feed, id_dictionary, additions.subfolder("card_codes"))
-
-    features = KeyedTable(additions.subfolder("features"), ROW_KEY, as_undelivered(from_exports))
+    features = KeyedTable(folder.subfolder("from_feed/features"), ROW_KEY, as_undelivered(from_exports))
     stored = features.read()
+
     delivered = materialize(superseding(stored.select(*ROW_KEY, "txkey", *VERSION), feed))
-    with_card = join_lookup(cleaner.clean(delivered), card_codes, ["cano"], keys_from=delivered)
+    cleaned, (id_dictionary, card_codes) = run_concurrently(
+        spark, lambda: cleaner.clean(delivered), lambda: _extended_id_codes(folder, feed)
+    )
+    with_card = join_lookup(cleaned, card_codes, ["cano"], keys_from=delivered)
     coded = encode_with_merged_holders(with_card, id_dictionary, keys_from=delivered)
     changes = _with_row_keys(pool_locations(with_row_features(coded), folder.read("kept_locations")), stored)
     # Ties in time go by input order, 'train', 'public', 'feed', which is those names in descending order.
