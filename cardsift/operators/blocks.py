@@ -19,7 +19,10 @@ BLOCK = "_block"
 IS_CUT = "_is_cut"
 
 SAMPLED_PER_BLOCK = 16
-_BLOCKS_PER_PARTITION = 4
+# Blocks of keys are hashed to partitions, so it takes many to even out; those of a whole table are not.
+_HASHED_BLOCKS_PER_PARTITION = 16
+_PLACED_BLOCKS_PER_PARTITION = 2
+_SMALL_BLOCK_ROWS = 10_000
 _MIN_BLOCKS = 32
 _MAX_BLOCKS = 32_768
 _MAX_SAMPLE_ROWS = 4_000_000
@@ -52,11 +55,17 @@ def sort_keys(order: Sequence[str | SortKey]) -> list[SortKey]:
     return [key if isinstance(key, SortKey) else SortKey(key) for key in order]
 
 
-def block_sample(rows: DataFrame, per_block: int = SAMPLED_PER_BLOCK) -> DataFrame:
-    """A sample of bounded size in which `per_block` rows stand for one block of the table."""
-    n_blocks = min(max(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MIN_BLOCKS), _MAX_BLOCKS)
-    wanted = min(n_blocks * per_block, _MAX_SAMPLE_ROWS)
-    return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
+def block_sample(
+    rows: DataFrame, per_block: int = SAMPLED_PER_BLOCK, per_partition: int = _HASHED_BLOCKS_PER_PARTITION
+) -> DataFrame:
+    """A sample of bounded size in which `per_block` rows stand for one block of the table.
+
+    There are `per_partition` blocks for each shuffle partition, or fewer if they would be tiny.
+    """
+    n_rows = rows.count()
+    useful_blocks = min(per_partition * shuffle_partitions(rows.sparkSession), n_rows // _SMALL_BLOCK_ROWS)
+    wanted = min(min(max(useful_blocks, _MIN_BLOCKS), _MAX_BLOCKS) * per_block, _MAX_SAMPLE_ROWS)
+    return rows.sample(fraction=min(1.0, wanted / max(n_rows, 1)), seed=0)
 
 
 def _as_structs(order: Sequence[SortKey]) -> dict[SortKey, Column]:
@@ -76,11 +85,10 @@ def _at_or_after(cut: Column, order: Sequence[SortKey]) -> Column:
     return (low < high) | ((low == high) & _at_or_after(cut, rest)) if rest else low <= high
 
 
-def _choose_cuts(positions: DataFrame, order: Sequence[SortKey], stride: int) -> list[Row]:
+def _choose_cuts(sample: DataFrame, order: Sequence[SortKey], stride: int) -> list[Row]:
     """Every `stride`-th sampled position of each key, as JSON `text`, sorted by key and position."""
     place = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*(key.column() for key in order))) - 1
-    sample = block_sample(positions, stride).withColumn("place", place)
-    chosen = sample.where((F.col("place") > 0) & (F.col("place") % stride == 0))
+    chosen = sample.withColumn("place", place).where((F.col("place") > 0) & (F.col("place") % stride == 0))
     text = F.to_json(F.struct(*(key.name for key in order)), _LOSSLESS_JSON)
     return sorted(chosen.select(_KEY_HASH, "place", text.alias("text")).collect())
 
@@ -100,7 +108,9 @@ def with_blocks(
     rows = rows.withColumn(_KEY_HASH, F.xxhash64(*keys, *map(F.isnull, keys)) if keys else F.lit(0))
     rows = rows.withColumns(dict(zip(run_names, structs.values())))
 
-    cuts = _choose_cuts(rows.select(_KEY_HASH, *run_names), runs, max(SAMPLED_PER_BLOCK, min_rows))
+    stride = max(SAMPLED_PER_BLOCK, min_rows)
+    per_partition = _HASHED_BLOCKS_PER_PARTITION if keys else _PLACED_BLOCKS_PER_PARTITION
+    cuts = _choose_cuts(block_sample(rows.select(_KEY_HASH, *run_names), stride, per_partition), runs, stride)
     cut_keys = ", ".join(map(str, sorted({cut[_KEY_HASH] for cut in cuts})))
     rows = rows.withColumns({IS_CUT: F.expr(f"{_KEY_HASH} IN ({cut_keys})" if cuts else "false"), BLOCK: F.lit(0)})
 

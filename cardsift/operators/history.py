@@ -68,6 +68,8 @@ class Running(Feature):
     """
 
     def __init__(self, columns: Mapping[str, tuple[Combine, Column]], include_current: bool = True):
+        if any(how not in (F.sum, F.min, F.max) for how, _ in columns.values()):
+            raise ValueError("Only F.sum, F.min and F.max can be carried from one block to the next")
         self.values = {name: value for name, (_, value) in columns.items()}
         self.combines = {name: how for name, (how, _) in columns.items()}
         self.end = 0 if include_current else -1
@@ -204,8 +206,10 @@ def add_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Sort
     `order` must be unique within a key. `rows` is read more than once, so store it first if it is costly.
     """
     layout = _Layout(keys, sort_keys(order))
-    rows, n_blocks = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features))
     working = {name: value for feature in features for name, value in feature.inputs().items()}
+    if taken := sorted(set(working) & set(rows.columns)):
+        raise ValueError(f"The table already has the columns {taken}")
+    rows, n_blocks = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features))
     rows = rows.withColumns({**working, _STAGE: F.lit(_OWN)})
     cut_rows = rows.where(F.col(IS_CUT))
     rows = stack(rows, *(lead_in for feature in features for lead_in in feature.lead_ins(cut_rows, layout)))

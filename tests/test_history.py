@@ -125,6 +125,13 @@ def test_a_card_that_comes_back_is_counted_once(spark):
     assert column_in_order(result, "number") == [1, 3, 4, 2, 1]
 
 
+def test_features_that_would_come_out_wrong_are_refused(spark):
+    with pytest.raises(ValueError, match="can be carried"):
+        Running({"mean": (F.avg, F.col("value"))})
+    with pytest.raises(ValueError, match="already has"):
+        add_history(spark.range(3), [], ["id"], RowNumber("id"))
+
+
 def test_gaps(spark):
     rows = numbered(spark, [2, 2, 5], "int").select("turn", F.col("value").alias("locdt"), F.lit("x").alias("cano"))
     assert column_in_order(with_gaps(rows, ["locdt", "turn"]), "diff_locdt") == [-1, 0, 3]
