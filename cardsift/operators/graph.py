@@ -43,6 +43,9 @@ def _leaders(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
 
     drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     schema = drawn.select(F.col("a").alias("node"), F.col("a").alias("leader"), F.col("a_draw").alias("draw")).schema
+    if n_tasks == 1:
+        # A task that sees every edge names each node once, so there is nothing to shuffle or to reconcile.
+        return drawn.coalesce(1).mapInPandas(lead_within_task, schema).drop("draw")
     local = drawn.repartition(n_tasks, "a", "b").mapInPandas(lead_within_task, schema)
     return local.groupBy("node").agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
 

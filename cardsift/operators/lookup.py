@@ -18,11 +18,12 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
+def bytes_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value of the given type takes in memory."""
     if isinstance(kind, StructType):
-        payload = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        payload = sum(bytes_of(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
-        payload = F.aggregate(value, F.lit(8), lambda size, item: size + _bytes_of(item, kind.elementType))
+        payload = F.aggregate(value, F.lit(8), lambda size, item: size + bytes_of(item, kind.elementType))
     elif isinstance(kind, StringType | BinaryType):
         payload = F.octet_length(value)
     else:
@@ -30,10 +31,16 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return 8 + F.coalesce(payload, F.lit(0))
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """Every column in a form that Spark can hash: those that hold maps become JSON."""
+    columns = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
+    return [F.to_json(column) if "map<" in kind else column for column, kind in columns]
+
+
 def _fits_broadcast(table: DataFrame) -> Column:
     """An aggregate that tells whether the rows it runs over are small enough to broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in table.schema), _ROW_OVERHEAD_BYTES)
+    row_bytes = sum((bytes_of(F.col(field.name), field.dataType) for field in table.schema), _ROW_OVERHEAD_BYTES)
     return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
 
 
@@ -56,7 +63,7 @@ def _salted_join(
     ways, zero = F.col("_ways"), F.lit(0).cast("long")
 
     # The salt is a hash of the row, so a task that is run again sends every row the same way.
-    salt = F.when(ways.isNull(), zero).otherwise(F.pmod(F.xxhash64(*rows.columns), ways))
+    salt = F.when(ways.isNull(), zero).otherwise(F.pmod(F.xxhash64(*hashable_columns(rows)), ways))
     every_salt = F.explode(F.sequence(zero, F.coalesce(ways - 1, zero)))
     rows = _join(rows, spread, on, "left", True).withColumn("_salt", salt).drop("_ways")
     lookup = _join(lookup, spread, on, "left", True).withColumn("_salt", every_salt).drop("_ways")
