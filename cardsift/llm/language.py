@@ -50,11 +50,11 @@ def _dictionary(texts: Sequence[str], size: int) -> bytes:
 def fit_dictionaries(docs: DataFrame, dictionary_bytes: int = 2**18, max_texts: int = 1_000) -> dict[str, bytes]:
     """One dictionary of at most `dictionary_bytes` for each `lang` of `docs`, cut from their `text`.
 
-    It is drawn from a sample of at most about `max_texts` texts per language, which depends on the texts alone.
+    It is drawn from a sample of at most about `max_texts` texts per language, whatever the order of the rows.
     Rows without a language or without words teach nothing, and a repeated text counts once.
     """
-    examples = docs.select(F.col("lang").alias("label"), readable("text").alias("text"))
-    sample = thin_out(examples, count_labels(examples), max_texts, "text")
+    examples = docs.select(F.col("lang").alias("label"), "doc_id", readable("text").alias("text"))
+    sample = thin_out(examples, count_labels(examples), max_texts)
     texts = collect_texts(sample, _SAMPLED_CHARS_PER_BYTE * dictionary_bytes)
     return {lang: content for lang in sorted(texts) if (content := _dictionary(texts[lang], dictionary_bytes))}
 

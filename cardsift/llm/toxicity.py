@@ -1,8 +1,11 @@
 """Toxicity by multiple-instance learning.
 
 A logistic model scores each sentence by its words and their stems, and a document is toxic if any sentence is: its
-score is the noisy-or 1 - prod(1 - p) of theirs. Only documents have labels. Maximising the likelihood of those
-teaches the sentence model, which then points out the offending sentences (Raykar et al., 2008).
+score is the noisy-or 1 - (1 - leak) * prod(1 - p) of theirs. Only documents have labels. Maximising the likelihood of
+those teaches the sentence model, which then points out the offending sentences (Raykar et al., 2008).
+
+The leak is the chance that a document is toxic for a reason that the model cannot see. It counts once per document,
+and a sentence without evidence scores 0, so that no text becomes toxic by its length alone.
 """
 
 import math
@@ -13,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +31,27 @@ _STEM_LENGTHS = range(3, 9)
 _CACHED_WORDS = 300_000
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 3.0
-_BIAS_RANGE = (-14.0, 0.0)
+# The evidence at which a sentence is as likely toxic as not.
+_EVEN_ODDS = 6.0
+_LOG_LEAK_RANGE = (-10.0, 2.0)
 _SCORES = "score double, toxic_sentences array<struct<start: int, end: int, score: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds that a sentence is toxic: `bias` plus the `weights` of the features of its distinct words."""
+    """The `leak`, and the `weights` that the features of a sentence's distinct words add to its evidence."""
 
-    bias: float
+    leak: float
     weights: Mapping[str, float]
 
 
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """-log(1 - p) for sentences with the given evidence; in a noisy-or these add up."""
+    return np.logaddexp(0, evidence - _EVEN_ODDS) - np.logaddexp(0, -_EVEN_ODDS)
+
+
 def _words(text: str) -> set[str]:
-    return set(_WORD.findall(text.lower()))
+    return set(_WORD.findall(text.casefold()))
 
 
 def _features(word: str) -> set[str]:
@@ -76,25 +87,27 @@ class _Bags:
         owners, sizes, occurrences = array("q"), array("q"), array("q")
         for owner, text in enumerate(texts):
             for sentence in _SENTENCE.findall(text):
-                found = sorted(number for word in _words(sentence) for number in numbers[word])
-                owners.append(owner)
-                sizes.append(len(found))
-                occurrences.extend(found)
+                if found := sorted(number for word in _words(sentence) for number in numbers[word]):
+                    owners.append(owner)
+                    sizes.append(len(found))
+                    occurrences.extend(found)
         self.owner = np.array(owners)
         self.sentence = np.repeat(np.arange(len(owners)), np.array(sizes))
         self.feature = np.array(occurrences)
 
     def gradient(self, parameters: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-        """Of the negative noisy-or log likelihood of the labels, by the weights and, last, the bias."""
-        weights, bias = parameters[:-1], parameters[-1]
-        logits = bias + np.bincount(self.sentence, weights[self.feature], len(self.owner))
-        hazards = np.logaddexp(0, logits)
-        odds = np.expm1(np.bincount(self.owner, hazards, len(is_toxic)).clip(1e-12, 50))
-        by_logit = (importance * np.where(is_toxic, -1 / odds, 1))[self.owner] * -np.expm1(-hazards)
-        return np.append(np.bincount(self.feature, by_logit[self.sentence], len(weights)), by_logit.sum())
+        """Of the negative noisy-or log likelihood of the labels, by the weights and, last, the leak's log hazard."""
+        weights, leak = parameters[:-1], math.exp(parameters[-1])
+        evidence = np.bincount(self.sentence, weights[self.feature], len(self.owner))
+        totals = leak + np.bincount(self.owner, _hazards(evidence), len(is_toxic))
+        by_hazard = importance * np.where(is_toxic, -1 / np.expm1(totals.clip(max=50)), 1)
+        by_evidence = by_hazard[self.owner] / (1 + np.exp(_EVEN_ODDS - evidence))
+        return np.append(np.bincount(self.feature, by_evidence[self.sentence], len(weights)), leak * by_hazard.sum())
 
 
-def _fit(toxic: Sequence[str], clean: Sequence[str], clean_importance: float, penalty: float, steps: int):
+def _fit(
+    toxic: Sequence[str], clean: Sequence[str], clean_importance: float, penalty: float, steps: int
+) -> ToxicityModel:
     """Projected gradient descent with momentum and a step size for each feature."""
     lifts = _suspects(toxic, clean)
     bags = _Bags([*toxic, *clean], list(lifts))
@@ -102,7 +115,7 @@ def _fit(toxic: Sequence[str], clean: Sequence[str], clean_importance: float, pe
     importance = np.where(is_toxic, 1.0, clean_importance)
 
     # At zero the noisy-or spreads the blame too thinly for any weight to rise, so they start high and are pruned.
-    parameters = np.append(np.log(list(lifts.values())), np.mean(_BIAS_RANGE))
+    parameters = np.append(np.log(list(lifts.values())), np.mean(_LOG_LEAK_RANGE))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(steps):
         gradient = bags.gradient(parameters, is_toxic, importance)
@@ -110,9 +123,10 @@ def _fit(toxic: Sequence[str], clean: Sequence[str], clean_importance: float, pe
         mean += 0.2 * (gradient - mean)
         square += max(0.1, 1 / (step + 1)) * (gradient**2 - square)
         parameters -= 0.5 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
-        parameters = np.append(parameters[:-1].clip(min=0), parameters[-1].clip(*_BIAS_RANGE))
-    *weights, bias = parameters.tolist()
-    return ToxicityModel(bias, {feature: weight for feature, weight in zip(lifts, weights) if weight})
+        parameters = np.append(parameters[:-1].clip(min=0), parameters[-1].clip(*_LOG_LEAK_RANGE))
+    *weights, log_hazard = parameters.tolist()
+    kept = {feature: weight for feature, weight in zip(lifts, weights) if weight}
+    return ToxicityModel(-math.expm1(-math.exp(log_hazard)), kept)
 
 
 def fit_toxicity(
@@ -134,12 +148,12 @@ def fit_toxicity(
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("label"))
     counts = count_labels(by_id)
-    drawn = docs.select("doc_id", "text").join(F.broadcast(thin_out(by_id, counts, max_texts, "doc_id")), "doc_id")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(thin_out(by_id, counts, max_texts)), "doc_id")
     texts = collect_texts(drawn.groupBy("doc_id", "label").agg(readable(F.min("text")).alias("text")), max_chars)
 
     toxic, clean = texts.get(True, []), texts.get(False, [])
     if not toxic:
-        return ToxicityModel(min(_BIAS_RANGE), {})
+        return ToxicityModel(0.0, {})
     # The classes were sampled at different rates; this restores their proportion.
     clean_importance = counts.get(False, 0) / max(len(clean), 1) / (counts[True] / len(toxic))
     return _fit(toxic, clean, clean_importance, penalty, steps)
@@ -147,21 +161,32 @@ def fit_toxicity(
 
 class _Scorer:
     def __init__(self, model: ToxicityModel, threshold: float):
-        self.bias, self.threshold = model.bias, threshold
-        weights = model.weights
-        self.weight_of = Memo(lambda word: math.fsum(map(weights.get, weights.keys() & _features(word))), _CACHED_WORDS)
+        self.model, self.threshold = model, threshold
+        self.weight_of = Memo(self._weigh, _CACHED_WORDS)
+        self.stems = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for feature in model.weights:
+            self.stems.add_word(feature.rstrip())
+        self.stems.make_automaton()
+
+    def _weigh(self, word: str) -> float:
+        return math.fsum(self.model.weights.get(feature, 0.0) for feature in _features(word))
+
+    def _may_have_evidence(self, text: str) -> bool:
+        """Few features have a weight, so looking for their letters spares most texts being cut into words."""
+        return bool(self.model.weights) and any(self.stems.iter(text.casefold()))
 
     def __call__(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
-        sentences, weight_of = [], self.weight_of.__getitem__
-        for sentence in _SENTENCE.finditer(text):
-            logit = self.bias + math.fsum(map(weight_of, _words(sentence[0])))
-            sentences.append((*sentence.span(), 1 / (1 + math.exp(-logit))))
-        scores = [score for _, _, score in sentences]
-        combined = 1.0 - math.prod(1 - score for score in scores)
-        if combined < self.threshold or not sentences:
+        if not self._may_have_evidence(text):
+            return self.model.leak if _WORD.search(text) else 0.0, []
+        sentences = [sentence for sentence in _SENTENCE.finditer(text) if self._may_have_evidence(sentence[0])]
+        evidence = [math.fsum(map(self.weight_of.__getitem__, _words(sentence[0]))) for sentence in sentences]
+        hazards = _hazards(np.array(evidence))
+        combined = 1 - (1 - self.model.leak) * math.exp(-math.fsum(hazards))
+        if combined < self.threshold or not hazards.any():
             return combined, []
+        scores = (-np.expm1(-hazards)).tolist()
         least = min(self.threshold, max(scores))
-        return combined, [sentence for sentence, score in zip(sentences, scores) if score >= least]
+        return combined, [(*sentence.span(), score) for sentence, score in zip(sentences, scores) if score >= least]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -27,11 +27,11 @@ def count_labels(rows: DataFrame) -> dict[Hashable, int]:
     return found
 
 
-def thin_out(rows: DataFrame, counts: dict[Hashable, int], max_rows: int, key: str) -> DataFrame:
-    """The rows of at most about `max_rows` values of `key` for each `label`; rarer labels keep all of theirs."""
+def thin_out(rows: DataFrame, counts: dict[Hashable, int], max_rows: int) -> DataFrame:
+    """At most about `max_rows` different rows of each `label`, drawn by their content; rarer labels keep all."""
     schema = f"label {rows.schema['label'].dataType.simpleString()}, share double"
     shares = small_table(rows.sparkSession, [(label, max_rows / count) for label, count in counts.items()], schema)
-    return rows.join(F.broadcast(shares), "label").where(draw(key) < F.col("share")).drop("share")
+    return rows.join(F.broadcast(shares), "label").where(draw(*rows.columns) < F.col("share")).drop("share")
 
 
 def collect_texts(sample: DataFrame, max_chars: int) -> dict[Hashable, list[str]]:
