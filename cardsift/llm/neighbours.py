@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm.binary_codes import Coder, unit_vectors
@@ -165,18 +165,13 @@ def _scanning(k: int) -> Search:
     return search
 
 
-def _visit(rows: DataFrame, queries: DataFrame, search: Search, block_rows: int) -> DataFrame:
-    """Run `search` on the rows and queries of each `shard`. Where either are many, they are hashed into blocks."""
-
-    def blocks_needed(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}_blocks"))
+def _search_blocks(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
+    """Hash each `shard` into `row_blocks` and its queries into `query_blocks`, and search each with each."""
 
-    plan = materialize(blocks_needed(rows, "row").join(blocks_needed(queries, "query"), "shard"))
-
-    def in_blocks(side: DataFrame, own: str, other: str):
-        planned = join_lookup(side, plan, ["shard"], "inner")
-        dealt = planned.withColumn(f"{own}_block", F.pmod(F.xxhash64("vec_id", "embedding"), f"{own}_blocks"))
-        copied = dealt.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = side.withColumn(f"{own}_block", F.pmod(F.xxhash64("vec_id", "embedding"), f"{own}_blocks"))
+        others = F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)
+        copied = dealt.withColumn(f"{other}_block", F.explode(others))
         return copied.drop("row_blocks", "query_blocks").groupBy("shard", "row_block", "query_block")
 
     def run(key: tuple, block: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -190,6 +185,16 @@ def _visit(rows: DataFrame, queries: DataFrame, search: Search, block_rows: int)
     return blocks.applyInArrow(run, "query_id long, vec_id long, score double")
 
 
+def _visit(rows: DataFrame, queries: DataFrame, search: Search, block_rows: int) -> DataFrame:
+    """Run `search` on the rows and queries of each `shard`, in as many blocks as their numbers there call for."""
+
+    def blocks_needed(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    plan = materialize(blocks_needed(rows, "row_blocks").join(blocks_needed(queries, "query_blocks"), "shard"))
+    return _search_blocks(*(join_lookup(side, plan, ["shard"], "inner") for side in (rows, queries)), search)
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     best = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -292,9 +297,10 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidenc
 
 def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """What `nearest_neighbours` approximates, by comparing the queries with all rows, block by block."""
-    everything = F.lit(0)
-    visitors = _usable(queries, len(index.coder.centre)).distinct().withColumn("shard", everything)
-    return _ranked(_visit(index.rows.withColumn("shard", everything), visitors, _scanning(k), index.block_rows), k)
+    visitors = _usable(queries, len(index.coder.centre)).distinct()
+    row_blocks, query_blocks = (F.lit(side.count() // index.block_rows + 1) for side in (index.rows, visitors))
+    plan = {"shard": F.lit(0), "row_blocks": row_blocks, "query_blocks": query_blocks}
+    return _ranked(_search_blocks(index.rows.withColumns(plan), visitors.withColumns(plan), _scanning(k)), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

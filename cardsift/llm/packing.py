@@ -48,7 +48,7 @@ def cut_document(doc_id: Any, token_ids: bytes, capacity: int, max_slack: float)
     while start < doc_tokens:
         length = min(doc_tokens - start, capacity)
         per_sequence = capacity // length
-        if length * per_sequence < (1 - max_slack) * capacity:
+        if length < (1 - max_slack) * (capacity // per_sequence):
             length = capacity // (per_sequence + 1)
         yield Piece(doc_id, start, length, doc_tokens, token_ids[start * width : (start + length) * width])
         start += length

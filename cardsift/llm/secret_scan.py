@@ -8,7 +8,7 @@ nothing is shuffled, and a text with n spans takes n log n steps.
 
 import operator
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +58,8 @@ RULES = {
         partners=("access", "identifier"),
     ),
     "endpoint": Rule(
-        rf"""\b[a-z][a-z0-9+]{{1,15}}://[^\s/"'<>,;]+|(?i:host(?:name)?|server|endpoint){_IS_SET_TO}[\w.-]++(?!://)(?::\d+)?""",
+        r"""(?<![a-z0-9+])[a-z][a-z0-9+]{1,15}+://[^\s/"'<>,;]+"""
+        rf"|(?i:host(?:name)?|server|endpoint){_IS_SET_TO}[\w.-]++(?!://)(?::\d+)?",
         clues=(":", "="),
         partners=("assign", "access", "password"),
     ),
@@ -164,7 +165,7 @@ def _with_partner_clues(kind: str, rules: Mapping[str, Rule]) -> Rule:
     theirs = [rules[partner].clues for partner in rule.partners]
     if rule.clues or not all(theirs):
         return rule
-    return Rule(rule.pattern, rule.check, tuple(dict.fromkeys(sum(theirs, ()))), rule.partners)
+    return replace(rule, clues=tuple(sorted(set().union(*theirs))))
 
 
 def _breaks_if_needed(text: Column, found: Column, rules: Mapping[str, Rule]) -> Column:

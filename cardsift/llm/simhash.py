@@ -89,7 +89,7 @@ def grid_masks(n_points: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(fingerprints: DataFrame, max_distance: int, block_points: int) -> DataFrame:
+def tiles_of(fingerprints: DataFrame, max_distance: int, block_points: int) -> DataFrame:
     """Lists of `points` of bounded size, such that any two that share a cell are together in one of them.
 
     A cell is one list, unless a sample shows it to be crowded. Then its points are hashed into blocks, and each
@@ -156,7 +156,7 @@ def link_fingerprints(
     `block_points` fingerprints with each other.
     """
     ship_package(fingerprints.sparkSession)
-    tiles = _tiles(fingerprints, max_distance, block_points)
+    tiles = tiles_of(fingerprints, max_distance, block_points)
     edges = tiles.mapInArrow(lambda batches: _span_tiles(batches, max_distance), "a long, b long")
     return connected_components(edges).withColumnRenamed("node", "fingerprint")
 
