@@ -139,7 +139,8 @@ def decode(token_ids: Column | str, ranks_path: str | Path) -> Column:
     They are not cast to text, as a cut through the ids can fall inside a character.
     """
     rank_file = Path(ranks_path).read_bytes()
-    return per_value(lambda: _shared_codec(rank_file, SPLIT_PATTERN).decode, F.coalesce(token_ids, F.lit(b"")), "binary")
+    present = F.coalesce(token_ids, F.lit(b""))
+    return per_value(lambda: _shared_codec(rank_file, SPLIT_PATTERN).decode, present, "binary")
 
 
 def round_trip(text: Column | str, ranks_path: str | Path, split_pattern: str = SPLIT_PATTERN) -> Column:

@@ -56,10 +56,12 @@ def _vector(paragraph: Column) -> Column:
 
 def fingerprint(text: Column | str, paragraph_break: str = PARAGRAPH_BREAK) -> Column:
     """The fingerprint of all paragraphs of a text. Empty ones do not count, so a null or empty text gives zeros."""
+
+    def add(total: Column, paragraph: Column) -> Column:
+        return F.zip_with(total, _vector(paragraph), operator.add)
+
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), paragraph_break), "")
-    return F.aggregate(
-        paragraphs, _zeros(LANES), lambda total, paragraph: F.zip_with(total, _vector(paragraph), operator.add), _written
-    )
+    return F.aggregate(paragraphs, _zeros(LANES), add, _written)
 
 
 def insert(whole: Column | str, part: Column | str) -> Column:

@@ -43,7 +43,8 @@ def _cut(content: bytes, size: int) -> list[bytes]:
 
 def _dictionary(texts: Sequence[str], size: int) -> bytes:
     """Distinct passages from all over the texts, so that neither one text nor boilerplate fills the dictionary."""
-    passages = {passage for text in texts for line in text.splitlines() for passage in _cut(_words(line), _PASSAGE_BYTES)}
+    lines = (line for text in texts for line in text.splitlines())
+    passages = {passage for line in lines for passage in _cut(_words(line), _PASSAGE_BYTES)}
     return b" ".join(sorted(passages, key=lambda passage: (zlib.crc32(passage), passage)))[:size]
 
 

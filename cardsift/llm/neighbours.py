@@ -143,7 +143,8 @@ def _probing(coder: Coder, layout: Layout, k: int, confidence: float) -> Search:
                 cosines = _cosines(units[hits], unit)
                 is_better = (cosines >= floor) & (ids[hits] != query_id)
                 if is_better.any():
-                    found, scores = _best(np.append(found, ids[hits[is_better]]), np.append(scores, cosines[is_better]), k)
+                    found, scores = np.append(found, ids[hits[is_better]]), np.append(scores, cosines[is_better])
+                    found, scores = _best(found, scores, k)
                     if len(found) == k:
                         floor = scores[-1]
                         radius = coder.radius(unit, floor, confidence)

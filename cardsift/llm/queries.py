@@ -112,7 +112,8 @@ def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, input_dir: str, every: int = 50, k: int = 5) -> DataFrame:
     """Index all embeddings, and find the nearest of them for each whose id is divisible by `every`."""
     vectors = read_corpus_table(spark, input_dir, "embeddings")
-    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % every == 0), k)
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), queries, k)
 
 
 def learn_toxicity(spark: SparkSession, input_dir: str) -> toxicity.ToxicityModel:

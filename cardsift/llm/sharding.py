@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.functions.ratios import total_of
 from cardsift.llm.arrays import let, strides
 from cardsift.llm.records import as_records, one_copy_of
 from cardsift.operators.lookup import bytes_of, join_lookup
@@ -55,7 +56,8 @@ def fisher_yates(items: Column, seed: Column) -> Column:
 
     def gather(links: Column, origin: Column) -> Column:
         taken = F.sort_array(F.filter(links, lambda link: link["target"] == target_of(link["step"])))
-        return F.transform(taken, lambda link: F.get(items, F.coalesce(F.get(origin, link["previous"]), link["target"])))
+        sources = F.transform(taken, lambda link: F.coalesce(F.get(origin, link["previous"]), link["target"]))
+        return F.transform(sources, lambda source: F.get(items, source))
 
     # Beside its swap, each step gets one with itself, whose link tells what lies at the step's own position.
     steps = F.sequence(F.lit(0), F.size(items) - 1)
@@ -108,7 +110,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     records = as_records(rows.drop("shard", "slot"))
     size = bytes_of(F.col("record"), records.schema["record"].dataType)
     census = materialize(records.groupBy("key").agg(F.count("*").alias("copies"), F.sum(size).alias("bytes")))
-    n_keys, n_rows, n_bytes = (total or 0 for total in census.agg(F.count("*"), F.sum("copies"), F.sum("bytes")).first())
+    n_keys, n_rows, n_bytes = census.agg(F.count("*"), total_of("copies"), total_of("bytes")).first()
     n_buckets = max(_MIN_BUCKETS, math.ceil(n_bytes / bucket_bytes), math.ceil(n_rows / BUCKET_ROWS))
 
     single_keys = census.where(F.col("copies") == 1).select("key")

@@ -114,7 +114,8 @@ def tiles_of(fingerprints: DataFrame, max_distance: int, block_points: int) -> D
     other = (block + F.col("ahead")) % n_blocks
     tile = F.xxhash64("cell", F.least(block, other), F.greatest(block, other)).alias("tile")
     members = points.select(tile, F.struct("fingerprint", "point").alias("member")).repartition("tile")
-    return members.groupBy("tile").agg(F.collect_list("member").alias("points")).where(F.size("points") > 1).drop("tile")
+    tiles = members.groupBy("tile").agg(F.collect_list("member").alias("points"))
+    return tiles.where(F.size("points") > 1).drop("tile")
 
 
 def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -168,7 +169,7 @@ def _with_leaders(members: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("n")))
     linked = distinct.join(link_fingerprints(distinct, max_distance), "fingerprint", "left")
     shared = linked.where(F.col("component").isNotNull() | (F.col("n") > 1))
-    shared = materialize(shared.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")).drop("n"))
     leaders = join_lookup(shared, shared.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
     led = join_lookup(members, materialize(leaders.select("fingerprint", "leader")), ["fingerprint"])
     return led.withColumn("leader", F.coalesce("leader", "member"))

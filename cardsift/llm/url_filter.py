@@ -78,7 +78,8 @@ def _join_as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     interval = F.struct("valid_from", "valid_to", "entry", "action")
     openings = intervals.select("entry", F.col("valid_from").alias("at"), interval.alias("opened"))
     timeline = stack(openings.withColumn("is_probe", F.lit(False)), probes.withColumn("is_probe", F.lit(True)))
-    latest = add_history(timeline, ["entry"], ["at", "is_probe", "site"], Running({"interval": (F.max, F.col("opened"))}))
+    last_opened = Running({"interval": (F.max, F.col("opened"))})
+    latest = add_history(timeline, ["entry"], ["at", "is_probe", "site"], last_opened)
     has_ended = (F.col("interval.valid_to") <= F.col("at")).eqNullSafe(True)
     return latest.where(F.col("is_probe") & F.col("interval").isNotNull() & ~has_ended)
 

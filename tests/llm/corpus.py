@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "It's they're I'LL `quoted` ` 3.14159\n\n\tindented   \n",
     "\x00nul\x1f and\x85next line\xa0space",
     "é é İstanbul ΣΑΣ J̌ ſ K",
-    "日本語のテキスト 😀👩‍👩‍👧 ﻿مرحبا",
+    "日本語のテキスト 😀👩‍👩‍👧 \ufeffمرحبا",
     "a <|endoftext|> b",
     "x" * 20_000,
     " ".join(f"word{number % 977} and more." for number in range(40_000)),

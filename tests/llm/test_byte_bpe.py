@@ -84,4 +84,5 @@ def test_the_corpus_is_encoded_in_one_visit_to_python(spark, small_dir, library_
 
     result, table = encode_documents(spark, small_dir), read_input(small_dir, "documents")
     assert executed_plan(result).count("ArrowEvalPython") == 1
-    assert in_any_order(result.collect()) == in_any_order((row.doc_id, *digests(row.text)) for row in table.itertuples())
+    expected = [(row.doc_id, *digests(row.text)) for row in table.itertuples()]
+    assert in_any_order(result.collect()) == in_any_order(expected)

@@ -33,7 +33,8 @@ def test_each_language_with_words_gets_a_dictionary_of_bounded_size(dictionaries
 def test_case_layout_and_length_do_not_hide_a_language(spark, dictionaries):
     rng = random.Random(1)
     for lang, letters in ALPHABETS.items():
-        texts = [prose(rng, 4, letters), prose(rng, 50, letters).upper().replace(" ", "!! | "), prose(rng, 20_000, letters)]
+        shouted = prose(rng, 50, letters).upper().replace(" ", "!! | ")
+        texts = [prose(rng, 4, letters), shouted, prose(rng, 20_000, letters)]
         assert {(row.lang_pred, row.rejected) for row in identified(spark, dictionaries, *texts)} == {(lang, False)}
 
 

@@ -21,7 +21,8 @@ def by_all_pairs(vectors, query_ids, k):
     for query_id in query_ids:
         scores = (units * units[query_id]).sum(axis=1)
         order = [other for other in np.argsort(-scores, kind="stable").tolist() if other != query_id]
-        rows += [(query_id, rank, other, pytest.approx(scores[other], abs=1e-12)) for rank, other in enumerate(order[:k], 1)]
+        for rank, other in enumerate(order[:k], 1):
+            rows.append((query_id, rank, other, pytest.approx(scores[other], abs=1e-12)))
     return rows
 
 
@@ -71,7 +72,8 @@ def test_a_sharded_index_is_exact_at_full_confidence_and_close_at_the_default(sp
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [1e300, 1e300]), (3, [1e-300, 1e-300]), (4, [-1, 0]), (4, [0, 1])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 0, 0]]
-    vectors = with_clashing_columns(as_table(spark, [*usable, *enumerate(unusable, 10), (None, [1, 0]), (5, [2e300, 2e300])]))
+    rows = [*usable, (5, [2e300, 2e300]), *enumerate(unusable, 10), (None, [1, 0])]
+    vectors = with_clashing_columns(as_table(spark, rows))
     found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 1 or vec_id >= 10"), 9).collect()
     ranks = {row.vec_id: row.rank for row in found}
     assert {row.query_id for row in found} == {1} and ranks[2] < ranks[5] and ranks[4] == len(found) == 4

@@ -64,9 +64,10 @@ def test_an_empty_table_is_written_as_one(no_docs, tmp_path):
 
 
 def test_the_written_files_hold_each_shard_in_order(spark, medium_dir, tmp_path):
-    result, table = shard_documents(spark, medium_dir, str(tmp_path / "out")).collect(), read_input(medium_dir, "documents")
+    result = shard_documents(spark, medium_dir, str(tmp_path / "out")).collect()
     assert_even_and_gapless(result, 8)
-    expected = [(row.doc_id, len(row.text.encode()) + 1, zlib.crc32(row.text.encode()), "rows") for row in table.itertuples()]
+    contents = read_input(medium_dir, "documents").set_index("doc_id").text.str.encode("utf-8")
+    expected = [(doc_id, len(content) + 1, zlib.crc32(content), "rows") for doc_id, content in contents.items()]
     assert in_any_order(row[:4] for row in result) == in_any_order(expected)
     for shard in range(8):
         parts = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))

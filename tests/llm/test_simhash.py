@@ -103,6 +103,7 @@ def test_the_corpus_has_the_groups_of_all_pairs(spark, medium_dir, tmp_path):
     table = read_input(medium_dir, "documents")
     table = pd.concat([table, table[::5].assign(doc_id=-1 - table.doc_id, text=table.text + " and a few more words")])
     table.to_parquet(tmp_path / "documents.parquet", index=False)
-    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups_by_hand(zip(table.doc_id, table.text))]
+    groups = groups_by_hand(zip(table.doc_id, table.text))
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
     assert len({first for _, _, first in expected}) < len({value for _, value, _ in expected})
     assert in_any_order(group_near_duplicates(spark, str(tmp_path)).collect()) == in_any_order(expected)

@@ -20,7 +20,8 @@ def day_of(column):
 
 
 def intervals_of(spark, changes):
-    return validity_intervals(with_clashing_columns(dated(spark, changes, "entry string, action string, dated_at timestamp")))
+    log = dated(spark, changes, "entry string, action string, dated_at timestamp")
+    return validity_intervals(with_clashing_columns(log))
 
 
 def judged(spark, captures, changes):
@@ -31,7 +32,8 @@ def judged(spark, captures, changes):
 def test_each_change_lasts_until_the_next(spark):
     changes = [("a.test", "block", 1), ("HTTP://A.test./", "block", 1), ("a.test", "remove", 4), ("a.test", "allow", 6)]
     changes += [("b.test", "remove", 2), ("b.test", "block", 2), ("b.test", "allow", 2), ("c.test", "remove", 1)]
-    changes += [(None, "block", 1), ("/path", "block", 1), ("a.test", None, 2), ("a.test", "?", 2), ("a.test", "block", None)]
+    changes += [(None, "block", 1), ("/path", "block", 1)]
+    changes += [("a.test", None, 2), ("a.test", "?", 2), ("a.test", "block", None)]
     found = intervals_of(spark, changes).select("entry", "action", day_of("valid_from"), day_of("valid_to"))
     expected = [("a.test", "block", 1, 4), ("a.test", "allow", 6, None), ("b.test", "block", 2, None)]
     assert in_any_order(found.collect()) == in_any_order(expected)
@@ -55,7 +57,8 @@ def test_the_most_specific_entry_in_force_decides_on_odd_captures(spark):
         ("", 5): None,
         (None, 5): None,
     }
-    result = judged(spark, [*cases, *cases], changes).select("url", day_of("fetched_at"), "entry", "blocked", "site", "at")
+    result = judged(spark, [*cases, *cases], changes)
+    result = result.select("url", day_of("fetched_at"), "entry", "blocked", "site", "at")
     expected = [(*capture, entry, entry in ("bad.test", "[::1]"), "mine", "mine") for capture, entry in cases.items()]
     assert in_any_order(result.collect()) == in_any_order(expected * 2)
 
@@ -64,7 +67,8 @@ def test_a_busy_host_with_many_changes_equals_replaying_the_log(spark):
     rng = random.Random(0)
 
     def address():
-        return rng.choice(["hot.test"] * 3 + ["a.hot.test", "b.test", "test"]) + rng.choice(["", "", "/x", "/x/y", "/z"])
+        host = rng.choice(["hot.test"] * 3 + ["a.hot.test", "b.test", "test"])
+        return host + rng.choice(["", "", "/x", "/x/y", "/z"])
 
     changes = [(address(), rng.choice(ACTIONS), rng.randrange(200)) for _ in range(600)]
     captures = [(address(), rng.randrange(200)) for _ in range(2_000)]
