@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _open(spark: SparkSession, path: str):
@@ -11,6 +12,11 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _open(spark, path)
     return system.exists(location)
@@ -29,15 +35,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob, including those that Spark's readers would take for hidden."""
+    system, location = _open(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
-    """Figures that change when a file or folder is rewritten."""
-    system, location = _open(spark, path)
-    content = system.getContentSummary(location)
-    return {
-        "bytes": content.getLength(),
-        "files": content.getFileCount(),
-        "modified": system.getFileStatus(location).getModificationTime(),
-    }
+    """Figures that change with the name, length or time of any file that a reader of the path or glob would read."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    identity = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    figures = {"files": F.count("*"), "bytes": F.sum("length"), "digest": F.bit_xor(identity)}
+    return listed.agg(*(figure.alias(name) for name, figure in figures.items())).first().asDict()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -84,3 +93,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this application made for itself."""
+    system, location = _open(spark, path)
+    system.delete(location, True)

@@ -9,7 +9,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.sources import files
-from cardsift.sources.scratch import scratch_path
+from cardsift.sources.scratch import scratch_path, scratch_scope
 
 
 class JobFolder:
@@ -17,6 +17,7 @@ class JobFolder:
 
     Each method takes a function that makes the output and calls it only if the output is not there yet.
     A job written as a sequence of such steps resumes after a stop by simply being run again.
+    The scratch tables of a step are released once its output is written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,14 +56,23 @@ class JobFolder:
         """The stored Parquet table `name`."""
         if self.has(name):
             return self.read(name)
-        rows = build()
-        files.publish(self.spark, self.path_of(name), rows.write.parquet)
+        with scratch_scope(self.spark):
+            rows = build()
+            files.publish(self.spark, self.path_of(name), rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
 
+    def partitioned_table(self, name: str, schema: str, column: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored Parquet table `name`, with a folder for each value of `column`, so that each is read alone."""
+        if not self.has(name):
+            with scratch_scope(self.spark):
+                files.publish(self.spark, self.path_of(name), build().write.partitionBy(column).parquet)
+        return self.spark.read.schema(schema).parquet(self.path_of(name))
+
     def model(self, name: str, fit: Callable[[], Model]) -> str:
         """The path of the saved MLlib model `name`."""
         if not self.has(name):
-            files.publish(self.spark, self.path_of(name), fit().save)
+            with scratch_scope(self.spark):
+                files.publish(self.spark, self.path_of(name), fit().save)
         return self.path_of(name)
 
     def read_record(self, name: str) -> Any:

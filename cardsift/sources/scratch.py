@@ -3,13 +3,18 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.sources import files
 
 _folder_by_application: dict[str, str] = {}
 _lock = threading.Lock()
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,12 +42,33 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the tables that `materialize` wrote inside. Nothing that reads them may be used later."""
+    tables = []
+    outer = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for path in tables:
+            files.remove(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
-    The result is a Parquet table, so each later use reads only the columns it needs.
+    The result is a Parquet table, so each later use reads only the columns it needs. It lasts until the innermost
+    `scratch_scope` ends, or else as long as the application.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
+    _tables_in_scope.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, counted while they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("n_rows"))), written.get["n_rows"]

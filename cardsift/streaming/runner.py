@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsift.sources.outputs import JobFolder
+from cardsift.sources.scratch import scratch_scope
 
 DEFAULT_FILES_PER_BATCH = 1_000
 
@@ -35,5 +36,11 @@ def for_each_batch(stream: DataFrame, folder: JobFolder, handle: Callable[[DataF
 
     After a stop the last batch may come again under the same number. Handlers therefore read stored tables
     as they were before that number and commit under it, which makes a second delivery change nothing.
+    A batch's scratch tables are released when it is done.
     """
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), folder)
+
+    def handle_and_release(batch: DataFrame, number: int) -> None:
+        with scratch_scope(folder.spark):
+            handle(batch, number)
+
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle_and_release), folder)
