@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardsift.session import shuffle_partitions
+from cardsift.session import shuffle_partitions, small_table
 
 BLOCK = "_block"
 IS_CUT = "_is_cut"
@@ -27,6 +27,7 @@ _MIN_BLOCKS = 32
 _MAX_BLOCKS = 32_768
 _MAX_SAMPLE_ROWS = 4_000_000
 _KEY_HASH = "_key_hash"
+_DESCENDING = ":desc"
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -52,17 +53,49 @@ def descending(name: str) -> SortKey:
 
 
 def sort_keys(order: Sequence[str | SortKey]) -> list[SortKey]:
-    return [key if isinstance(key, SortKey) else SortKey(key) for key in order]
+    """A plain name sorts upwards, and one like 'conam:desc' downwards."""
+    return [
+        key if isinstance(key, SortKey) else SortKey(key.removesuffix(_DESCENDING), key.endswith(_DESCENDING))
+        for key in order
+    ]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Where a table was cut: for each cut, in order, the hash of the key that it lies in."""
+
+    keys: Sequence[str]
+    cut_hashes: Sequence[int]
+
+    def __len__(self) -> int:
+        return len(self.cut_hashes) + 1
+
+    def spread(self, table: DataFrame) -> DataFrame:
+        """Each row of another table with the same keys, once for every `BLOCK` of its key."""
+        pairs = {(key_hash, before + step) for before, key_hash in enumerate(self.cut_hashes) for step in (0, 1)}
+        # The number of cuts has a fixed upper limit.
+        blocks = F.broadcast(small_table(table.sparkSession, sorted(pairs), f"{_KEY_HASH} long, {BLOCK} int"))
+        copies = table.withColumn(_KEY_HASH, _key_hash(self.keys)).join(blocks, _KEY_HASH, "left")
+        return copies.fillna({BLOCK: 0}).drop(_KEY_HASH)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    # The hash passes over nulls, so without the flags the keys (null, x) and (x, null) would look the same.
+    return F.xxhash64(*keys, *map(F.isnull, keys)) if keys else F.lit(0)
 
 
 def block_sample(
-    rows: DataFrame, per_block: int = SAMPLED_PER_BLOCK, per_partition: int = _HASHED_BLOCKS_PER_PARTITION
+    rows: DataFrame,
+    per_block: int = SAMPLED_PER_BLOCK,
+    per_partition: int = _HASHED_BLOCKS_PER_PARTITION,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """A sample of bounded size in which `per_block` rows stand for one block of the table.
 
     There are `per_partition` blocks for each shuffle partition, or fewer if they would be tiny.
+    The table is counted, unless `n_rows` says roughly how long it is.
     """
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     useful_blocks = min(per_partition * shuffle_partitions(rows.sparkSession), n_rows // _SMALL_BLOCK_ROWS)
     wanted = min(min(max(useful_blocks, _MIN_BLOCKS), _MAX_BLOCKS) * per_block, _MAX_SAMPLE_ROWS)
     return rows.sample(fraction=min(1.0, wanted / max(n_rows, 1)), seed=0)
@@ -94,9 +127,9 @@ def _choose_cuts(sample: DataFrame, order: Sequence[SortKey], stride: int) -> li
 
 
 def with_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], min_rows: int = 1
-) -> tuple[DataFrame, int]:
-    """The rows with their `BLOCK` and, in `IS_CUT`, whether their key has several; and the count of block numbers.
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], min_rows: int = 1, n_rows: int | None = None
+) -> tuple[DataFrame, Blocks]:
+    """The rows with their `BLOCK` and, in `IS_CUT`, whether their key has several; and where they were cut.
 
     `order` must be unique within a key. A key's blocks are numbered consecutively in that order, and all
     but the last hold at least `min_rows` rows. Keys shorter than a block stay whole, in block 0.
@@ -104,13 +137,12 @@ def with_blocks(
     """
     structs = _as_structs([SortKey(_KEY_HASH), *sort_keys(order)])
     runs, run_names = list(structs), [run.name for run in structs]
-    # The hash passes over nulls, so without the flags the keys (null, x) and (x, null) would look the same.
-    rows = rows.withColumn(_KEY_HASH, F.xxhash64(*keys, *map(F.isnull, keys)) if keys else F.lit(0))
+    rows = rows.withColumn(_KEY_HASH, _key_hash(keys))
     rows = rows.withColumns(dict(zip(run_names, structs.values())))
 
     stride = max(SAMPLED_PER_BLOCK, min_rows)
     per_partition = _HASHED_BLOCKS_PER_PARTITION if keys else _PLACED_BLOCKS_PER_PARTITION
-    cuts = _choose_cuts(block_sample(rows.select(_KEY_HASH, *run_names), stride, per_partition), runs, stride)
+    cuts = _choose_cuts(block_sample(rows.select(_KEY_HASH, *run_names), stride, per_partition, n_rows), runs, stride)
     cut_keys = ", ".join(map(str, sorted({cut[_KEY_HASH] for cut in cuts})))
     rows = rows.withColumns({IS_CUT: F.expr(f"{_KEY_HASH} IN ({cut_keys})" if cuts else "false"), BLOCK: F.lit(0)})
 
@@ -121,4 +153,4 @@ def with_blocks(
         cut = F.get(F.from_json(F.lit(f"[{texts}]"), cut_list, _LOSSLESS_JSON), F.col(BLOCK))
         is_past_cut = F.when(F.col(IS_CUT) & _at_or_after(cut, runs), 1).otherwise(0)
         rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + is_past_cut)
-    return rows.drop(_KEY_HASH, *run_names), len(cuts) + 1
+    return rows.drop(_KEY_HASH, *run_names), Blocks(keys, [cut[_KEY_HASH] for cut in cuts])

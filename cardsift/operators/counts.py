@@ -49,10 +49,15 @@ def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def count_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`column_name`, `code` and `n_rows` for every non-null code of the columns."""
-    codes = to_long(rows, columns, value="code").where(F.col("code").isNotNull())
-    return count_rows(codes, "column_name", "code")
+def weighted(rows: DataFrame, weight: str | None) -> DataFrame:
+    """Set `n_rows` to the number of transactions that each row stands for: its column `weight`, or else one."""
+    return rows.withColumn("n_rows", F.col(weight) if weight else F.lit(1))
+
+
+def count_codes(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """`column_name`, `code` and `n_rows` for every non-null code of the columns. The rows may be `weighted`."""
+    codes = to_long(weighted(rows, weight), columns, ["n_rows"], value="code").where(F.col("code").isNotNull())
+    return codes.groupBy("column_name", "code").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def code_distribution(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -79,8 +84,13 @@ def covering_codes(rows: DataFrame, proportions: Mapping[str, float]) -> DataFra
 
     Ties go to the lowest code. The code that crosses the line is left out, so a set can be empty.
     """
+    return covering_among(count_codes(rows, list(proportions)), proportions)
+
+
+def covering_among(code_counts: DataFrame, proportions: Mapping[str, float]) -> DataFrame:
+    """The `covering_codes`, from the result of `count_codes`."""
     ranked = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "code")
-    counts = count_codes(rows, list(proportions)).select(
+    counts = code_counts.select(
         "column_name",
         "code",
         F.row_number().over(ranked).cast("long").alias("place"),

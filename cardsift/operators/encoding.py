@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_domestic, is_fraud
-from cardsift.functions.ratios import share_excess
-from cardsift.operators.counts import constant_by, count_codes, share_within
+from cardsift.functions.ratios import share_excess, total_of
+from cardsift.operators.counts import constant_by, count_codes, share_within, weighted
 from cardsift.operators.history import number_rows
 from cardsift.operators.lookup import absent_from, in_place, map_columns
 from cardsift.operators.relational import aggregate_to_rows, to_long, update_where
 from cardsift.schema import OTHER, POSITION
 from cardsift.session import small_table
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, materialize_counted
 
 _ID_KEY = ("column_name", "id_value")
 
@@ -26,7 +26,8 @@ def first_appearances(rows: DataFrame, columns: Sequence[str], position: str = P
 
 def assign_codes(appearances: DataFrame) -> DataFrame:
     """Add `code`, which numbers each column's values from 0 in order of `first_seen`."""
-    numbered = number_rows(materialize(appearances), ["first_seen"], "code", keys=["column_name"])
+    stored, n_values = materialize_counted(appearances)
+    numbered = number_rows(stored, ["first_seen"], "code", ["column_name"], n_values)
     return numbered.withColumn("code", F.col("code") - 1)
 
 
@@ -36,6 +37,25 @@ def fit_id_codes(rows: DataFrame, columns: Sequence[str], position: str = POSITI
     return assign_codes(appearances).select("column_name", "code", "id_value")
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """All that ID codes and card holders depend on, in one pass: where each `column_name` first has an `id_value`.
+
+    A card is listed once for every `chid` that it occurs with.
+    """
+    ids = to_long(rows, ["cano", "mchno", "acqic"], keep=["chid", POSITION], value="id_value")
+    holder = F.when(F.col("column_name") == "cano", F.col("chid")).alias("chid")
+    return ids.groupBy(*_ID_KEY, holder).agg(F.min(POSITION).alias(POSITION))
+
+
+def number_sightings(sightings: DataFrame) -> DataFrame:
+    """From `first_sightings`, the dictionary that `fit_id_codes` gives for all four IDs."""
+    own = F.struct(*_ID_KEY)
+    holder = F.struct(F.lit("chid").alias("column_name"), F.col("chid").alias("id_value"))
+    entries = F.when(F.col("column_name") == "cano", F.array(own, holder)).otherwise(F.array(own))
+    values = sightings.select(POSITION, F.inline(entries)).groupBy(*_ID_KEY)
+    return assign_codes(values.agg(F.min(POSITION).alias("first_seen"))).select("column_name", "code", "id_value")
+
+
 def new_id_codes(dictionary: DataFrame, rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     """Dictionary entries for the values of `rows` that it lacks, continuing each column's numbering."""
     unknown = absent_from(dictionary, materialize(first_appearances(rows, columns, position)), _ID_KEY)
@@ -72,12 +92,10 @@ def encode_with_merged_holders(rows: DataFrame, dictionary: DataFrame, keys_from
 
 
 def fit_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`column_name`, `code` and the code's `share` of the column's known rows."""
+    """`column_name`, `code`, the code's `n_rows` and their `share` of the column's known rows."""
     if not columns:
-        return small_table(rows.sparkSession, [], "column_name string, code int, share double")
-    return count_codes(rows, columns).select(
-        "column_name", "code", share_within("n_rows", "column_name").alias("share")
-    )
+        return small_table(rows.sparkSession, [], "column_name string, code int, n_rows long, share double")
+    return count_codes(rows, columns).withColumn("share", share_within("n_rows", "column_name"))
 
 
 def encode_frequencies(rows: DataFrame, frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -128,13 +146,14 @@ def apply_scales(rows: DataFrame, scales: DataFrame) -> DataFrame:
     )
 
 
-def domestic_city_frauds(rows: DataFrame, proportion: float = 0.9) -> DataFrame:
+def domestic_city_frauds(rows: DataFrame, proportion: float = 0.9, weight: str | None = None) -> DataFrame:
     """Domestic cities ranked by frauds, with `is_kept` while their running total is below `proportion` of all.
 
     Frauds without a city count in the total. Only cities with labelled domestic rows are listed.
     """
-    labelled = rows.where(is_domestic() & F.col("label").isNotNull())
-    cities = labelled.groupBy("scity").agg(F.count("*").alias("labelled"), F.count_if(is_fraud()).alias("frauds"))
+    labelled = weighted(rows, weight).where(is_domestic() & F.col("label").isNotNull())
+    counts = F.sum("n_rows").alias("labelled"), total_of("n_rows", is_fraud()).alias("frauds")
+    cities = labelled.groupBy("scity").agg(*counts)
     ranked = Window.orderBy(F.col("scity").isNull(), F.desc("frauds"), "scity")
     everything = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running, total = F.sum("frauds").over(ranked), F.sum("frauds").over(everything)
@@ -147,10 +166,12 @@ def domestic_city_frauds(rows: DataFrame, proportion: float = 0.9) -> DataFrame:
     ).where(F.col("scity").isNotNull())
 
 
-def fit_kept_locations(rows: DataFrame, min_country_rows: int, fraud_proportion: float = 0.9) -> DataFrame:
+def fit_kept_locations(
+    rows: DataFrame, min_country_rows: int, fraud_proportion: float = 0.9, weight: str | None = None
+) -> DataFrame:
     """`column_name` and `code` of the countries with over `min_country_rows`, and of the kept domestic cities."""
-    countries = count_codes(rows, ["stocn"]).where(F.col("n_rows") > min_country_rows).drop("n_rows")
-    cities = domestic_city_frauds(rows, fraud_proportion).where("is_kept")
+    countries = count_codes(rows, ["stocn"], weight).where(F.col("n_rows") > min_country_rows).drop("n_rows")
+    cities = domestic_city_frauds(rows, fraud_proportion, weight).where("is_kept")
     return countries.unionByName(to_long(cities, ["scity"], value="code"))
 
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsift.operators.blocks import BLOCK, IS_CUT, SortKey, sort_keys, with_blocks
+from cardsift.operators.blocks import BLOCK, IS_CUT, Blocks, SortKey, sort_keys, with_blocks
 from cardsift.operators.relational import stack
+from cardsift.sources.scratch import materialize
 
 Combine = Callable[[Column | str], Column]
 
@@ -25,6 +26,7 @@ _SUMMARY, _COPY, _OWN = range(3)
 class _Layout:
     keys: Sequence[str]
     order: Sequence[SortKey]
+    blocks: Blocks
 
     def frame(self, start: int = Window.unboundedPreceding, end: int = 0, per: Sequence[str] = ()) -> WindowSpec:
         window = Window.partitionBy(*self.keys, BLOCK, *per)
@@ -47,6 +49,7 @@ class Feature:
     """Something that `add_history` computes at every row."""
 
     min_block_rows = 1
+    reads_cut_rows = True
 
     def inputs(self) -> dict[str, Column]:
         """The working columns that the feature needs on the table's own rows."""
@@ -119,6 +122,8 @@ class TrailingMean(Feature):
 class KeyColumns(Feature):
     """The other columns of a `table` with one row per key: a left join that rides on the history's shuffle."""
 
+    reads_cut_rows = False
+
     def __init__(self, table: DataFrame):
         self.table = table
 
@@ -126,16 +131,31 @@ class KeyColumns(Feature):
         return {}
 
     def lead_ins(self, cut_rows, layout):
-        # The number of blocks has a fixed upper limit.
-        blocks = F.broadcast(cut_rows.select(*layout.keys, BLOCK).distinct())
-        copies = self.table.join(blocks, list(layout.keys), "left").fillna({BLOCK: 0})
-        return [layout.lead_in(copies, *self.table.drop(*layout.keys).columns)]
+        return [layout.lead_in(layout.blocks.spread(self.table), *self.table.drop(*layout.keys).columns)]
 
     def compute(self, rows, layout):
         names = self.table.drop(*layout.keys).columns
         return rows.withColumns({name: F.first(name, ignorenulls=True).over(layout.frame(end=-1)) for name in names})
 
 
+class FirstInBlock(Feature):
+    """True on the first row of each value of `column` in a block, and so on its first in the whole history."""
+
+    reads_cut_rows = False
+
+    def __init__(self, name: str, column: str):
+        self.name, self.column = name, column
+
+    def inputs(self):
+        return {}
+
+    def lead_ins(self, cut_rows, layout):
+        return []
+
+    def compute(self, rows, layout):
+        return rows.withColumn(self.name, F.count_if(F.col(_STAGE) == _OWN).over(layout.frame(per=[self.column])) == 1)
+
+
 class _OverOccurrences(Feature):
     """A running aggregate of a score that depends on how often the row's value has occurred so far."""
 
@@ -199,26 +219,33 @@ class RunningMode(_OverOccurrences):
         return super().compute(rows, layout).withColumn(self.name, mode)
 
 
-def add_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], *features: Feature) -> DataFrame:
+def add_history(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | SortKey], *features: Feature, n_rows: int | None = None
+) -> DataFrame:
     """Add `features` over the history of each key.
 
     Without keys the whole table is one history, and the result is in `order`, partition after partition.
     `order` must be unique within a key. `rows` is read more than once, so store it first if it is costly.
+    It is also counted, unless `n_rows` says roughly how long it is.
     """
-    layout = _Layout(keys, sort_keys(order))
     working = {name: value for feature in features for name, value in feature.inputs().items()}
     if taken := sorted(set(working) & set(rows.columns)):
         raise ValueError(f"The table already has the columns {taken}")
-    rows, n_blocks = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features))
+    rows, blocks = with_blocks(rows, keys, order, max(feature.min_block_rows for feature in features), n_rows)
+    layout = _Layout(keys, sort_keys(order), blocks)
     rows = rows.withColumns({**working, _STAGE: F.lit(_OWN)})
     cut_rows = rows.where(F.col(IS_CUT))
+    if keys and len(blocks) > 1 and sum(feature.reads_cut_rows for feature in features) > 2:
+        cut_rows = materialize(cut_rows)
     rows = stack(rows, *(lead_in for feature in features for lead_in in feature.lead_ins(cut_rows, layout)))
-    rows = rows.repartition(*keys, BLOCK) if keys else rows.repartitionById(n_blocks, BLOCK)
+    rows = rows.repartition(*keys, BLOCK) if keys else rows.repartitionById(len(blocks), BLOCK)
     for feature in features:
         rows = feature.compute(rows, layout)
     return rows.where(F.col(_STAGE) == _OWN).drop(BLOCK, IS_CUT, _STAGE)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | SortKey], name: str, keys: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str | SortKey], name: str, keys: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
     """Number the rows of each key from 1 without gaps; without keys, sort and number the whole table."""
-    return add_history(rows, keys, order, RowNumber(name))
+    return add_history(rows, keys, order, RowNumber(name), n_rows=n_rows)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.operators.counts import weighted
 from cardsift.operators.lookup import join_lookup, map_columns
 from cardsift.operators.missing import lacking
 from cardsift.operators.neighbours import NeighbourSearch, nearest_neighbours
@@ -19,13 +20,15 @@ def fill_constant(rows: DataFrame, columns: Sequence[str], value: int = OTHER) -
     return rows.withColumns({name: F.coalesce(name, F.lit(value).cast(kinds[name])) for name in columns})
 
 
-def fit_sentinels(rows: DataFrame, columns: Sequence[str], more_than: int, group: str = "acqic") -> DataFrame:
+def fit_sentinels(
+    rows: DataFrame, columns: Sequence[str], more_than: int, group: str = "acqic", weight: str | None = None
+) -> DataFrame:
     """Per column, the groups with strictly more than `more_than` gaps and their `sentinel`: -1, -2, ...
 
-    The group with most gaps comes first; ties go to the lowest.
+    The group with most gaps comes first; ties go to the lowest. The rows may be `weighted`.
     """
-    gaps = to_long(rows, {name: lacking(name, group) for name in columns}, value=group)
-    counts = gaps.where(F.col(group).isNotNull()).groupBy("column_name", group).agg(F.count("*").alias("n_missing"))
+    gaps = to_long(weighted(rows, weight), {name: lacking(name, group) for name in columns}, ["n_rows"], value=group)
+    counts = gaps.where(F.col(group).isNotNull()).groupBy("column_name", group).agg(F.sum("n_rows").alias("n_missing"))
     place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_missing"), group))
     return counts.where(F.col("n_missing") > more_than).withColumn("sentinel", -place)
 

@@ -112,6 +112,7 @@ def map_columns(
     `columns` maps each `column_name` to the column of `rows` to look up and the column to put the value in,
     which may be the same. A key that the table lacks gives null. The rest is as in `join_lookup`.
     """
+    table = table.where(F.col("column_name").isin(list(columns)))
     fits = dict(table.groupBy("column_name").agg(_fits_broadcast(table.select(key, value))).collect())
     mapped = rows
     for name, (source, target) in columns.items():

@@ -2,10 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
 from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,7 +83,7 @@ def add_derived(rows: DataFrame, derive: Callable[[DataFrame], Mapping[str, Colu
 def apply_per_group(
     rows: DataFrame,
     keys: Sequence[str],
-    function: Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, np.ndarray]],
+    function: Callable[[pd.DataFrame], pd.DataFrame] | Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema: StructType | str,
     condense: Callable[[DataFrame], DataFrame] | None = None,
     order: Sequence[str] = (),
@@ -93,30 +91,8 @@ def apply_per_group(
     """Run `function` on each group as a pandas frame in `order`; it may return any number of rows of `schema`.
 
     A group goes to one task. Where one can be huge, give `condense`: a Spark step, typically an aggregate,
-    that first shrinks the table to what the function needs of it. Many groups travel to Python in one batch,
-    which for groups as small as a card's is over ten times faster than `applyInPandas`.
+    that first shrinks the table to what the function needs of it. Or annotate the function as taking and returning
+    `Iterator[pd.DataFrame]`: it then gets each group as consecutive batches, and never holds one in memory.
     """
-
-    def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
-        pieces = []
-        for batch in batches:
-            starts = np.flatnonzero(batch.pop("_starts_group"))
-            if not len(starts):
-                pieces.append(batch)
-                continue
-            carried = [pd.concat([*pieces, batch.iloc[: starts[0]]], ignore_index=True)] if pieces else []
-            yield carried + [batch.iloc[start:end] for start, end in pairwise(starts)]
-            pieces = [batch.iloc[starts[-1] :]]
-        if pieces:
-            yield [pd.concat(pieces, ignore_index=True)]
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in filter(None, whole_groups(batches)):
-            results = [function(group) for group in groups]
-            if isinstance(results[0], Mapping):
-                yield pd.DataFrame({name: np.concatenate([result[name] for result in results]) for name in results[0]})
-            else:
-                yield pd.concat(results)
-
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys, *order)) == 1
-    return (condense(rows) if condense else rows).withColumn("_starts_group", is_first).mapInPandas(apply, schema)
+    ordered = (condense(rows) if condense else rows).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.groupBy(*keys).applyInPandas(function, schema)

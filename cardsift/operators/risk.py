@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_fraud
 from cardsift.functions.ratios import total_of
+from cardsift.operators.cards import days_since
 from cardsift.operators.counts import count_rows
 from cardsift.operators.lookup import join_lookup
 from cardsift.operators.relational import aggregate_to_rows
+from cardsift.schema import TIME_ORDER
 from cardsift.sources.scratch import materialize
 
 
@@ -37,16 +39,37 @@ def pool_counts(counts: DataFrame, pools: Mapping[int | str, Column], name: str)
     return aggregate_to_rows(counts, records)
 
 
-def check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """`labelled` and `frauds` among the rows that match each named `rule`, in one pass."""
-    counts = fraud_rate_by(rows, *(matches.alias(f"_{rule}") for rule, matches in rules.items()))
-    return pool_counts(counts, {rule: F.col(f"_{rule}") for rule in rules}, "rule")
+def check_rules(counts: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """`labelled` and `frauds` of each named `rule`, from `fraud_rate_by` at least the columns that the rules use."""
+    return pool_counts(counts, rules, "rule")
 
 
-def sweep_rare_codes(rows: DataFrame, column: str, limits: Mapping[int, int]) -> DataFrame:
-    """For each `threshold`, `labelled` and `frauds` over the non-null codes with fewer rows than its limit."""
-    counts = fraud_rate_by(rows.where(F.col(column).isNotNull()), column)
-    return pool_counts(counts, {name: F.col("n_rows") < limit for name, limit in limits.items()}, "threshold")
+def sweep_rare_codes(counts: DataFrame, column: str, limits: Mapping[int, int]) -> DataFrame:
+    """For each `threshold`, `labelled` and `frauds` over the non-null codes with fewer rows than its limit.
+
+    `counts` comes from `fraud_rate_by` at least `column`.
+    """
+    codes = counts.where(F.col(column).isNotNull()).groupBy(column)
+    totals = codes.agg(*(F.sum(name).alias(name) for name in fraud_counts()))
+    return pool_counts(totals, {name: F.col("n_rows") < limit for name, limit in limits.items()}, "threshold")
+
+
+def frauds_by_gap(rows: DataFrame) -> DataFrame:
+    """`labelled` and `frauds` per `diff_locdt`, the days since the card's previous row or -1.
+
+    Only a day's first row has a gap other than 0, so one row per card and day is all that is shuffled.
+    """
+    days = rows.groupBy("cano", "locdt").agg(
+        F.count("label").alias("labelled"),
+        F.count_if(is_fraud()).alias("frauds"),
+        F.min_by("label", F.struct(*TIME_ORDER)).alias("label"),
+    )
+    days = days.withColumn("previous", F.lag("locdt").over(Window.partitionBy("cano").orderBy("locdt")))
+    of_first = {"labelled": F.col("label").isNotNull().cast("long"), "frauds": is_fraud().eqNullSafe(True).cast("long")}
+    first = F.struct(days_since("previous").alias("diff_locdt"), *(own.alias(name) for name, own in of_first.items()))
+    rest = F.struct(F.lit(0).alias("diff_locdt"), *((F.col(name) - own).alias(name) for name, own in of_first.items()))
+    gaps = days.select(F.inline(F.array(first, rest))).groupBy("diff_locdt")
+    return gaps.agg(*(F.sum(name).alias(name) for name in of_first))
 
 
 def rank_across_classes(labelled: DataFrame, column: str, top: int) -> DataFrame:

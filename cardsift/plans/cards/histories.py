@@ -1,17 +1,24 @@
 """Features from what came before a transaction. Histories run by day, time of day and then input order."""
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import is_fraud
 from cardsift.operators.cards import days_since, modes, with_gaps
-from cardsift.operators.history import RowNumber, Running, RunningDistinct, RunningMode, TrailingMean, add_history
+from cardsift.operators.history import (
+    FirstInBlock,
+    RowNumber,
+    Running,
+    RunningDistinct,
+    RunningMode,
+    TrailingMean,
+    add_history,
+)
 from cardsift.operators.lookup import join_lookup
-from cardsift.operators.relational import apply_per_group, first_per_key, stack
+from cardsift.operators.relational import apply_per_group, stack
 from cardsift.schema import POSITION, ROW_KEY, TIME_ORDER, UNLABELLED_SPLIT
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, materialize_counted
 from cardsift.sources.tables import read_exports
 
 
@@ -21,16 +28,18 @@ def card_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return rows.select(*ROW_KEY, "cano", "locdt", "diff_locdt")
 
 
-def lagged_moving_average(spark: SparkSession, input_dir: str, window: int = 5) -> DataFrame:
+def lagged_moving_average(spark: SparkSession, input_dir: str, window: int = 5, column: str = "conam") -> DataFrame:
     """Average the amounts of the rows just before each row, across the whole table in input order."""
-    rows = read_exports(spark, input_dir).select(*ROW_KEY, "conam", POSITION)
-    return add_history(rows, [], [POSITION], TrailingMean("moving_average", "conam", window)).drop(POSITION)
+    rows = read_exports(spark, input_dir)
+    averaged = add_history(rows, [], [POSITION], TrailingMean("moving_average", column, window))
+    return averaged.select(*ROW_KEY, column, "moving_average")
 
 
-def card_moving_average(spark: SparkSession, input_dir: str, window: int = 3) -> DataFrame:
+def card_moving_average(spark: SparkSession, input_dir: str, window: int = 3, column: str = "conam") -> DataFrame:
     """Average each card's most recent earlier amounts, as a spending baseline for every transaction."""
-    rows = read_exports(spark, input_dir).select(*ROW_KEY, "cano", "conam", *TIME_ORDER)
-    return add_history(rows, ["cano"], TIME_ORDER, TrailingMean("moving_average", "conam", window)).drop(*TIME_ORDER)
+    rows = read_exports(spark, input_dir)
+    averaged = add_history(rows, ["cano"], TIME_ORDER, TrailingMean("moving_average", column, window))
+    return averaged.select(*ROW_KEY, "cano", column, "moving_average")
 
 
 def holder_running_cards(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,22 +72,26 @@ def running_top_merchant(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _card_history(transactions: DataFrame) -> DataFrame:
+def _card_history(transactions: DataFrame, is_scored: Column) -> DataFrame:
+    """The rows to score with their card's `history`, and, without one, those that may be a holder's first on a card."""
     earlier = {
         "rows": (F.sum, F.lit(1).cast("long")),
         "last_day": (F.max, F.col("locdt")),
         "frauds": (F.sum, F.col("label").cast("long")),
         "first_fraud_day": (F.min, F.when(is_fraud(), F.col("locdt"))),
     }
-    return add_history(
-        transactions,
+    txkey = F.when(is_scored, F.col("txkey")).alias("txkey")
+    rows = add_history(
+        transactions.select(*ROW_KEY, txkey, "chid", "cano", "mchno", "conam", "label", *TIME_ORDER),
         ["cano"],
         TIME_ORDER,
         RunningMode("usual", "mchno", include_current=False),
         Running(earlier, include_current=False),
         TrailingMean("mean_last_3", "conam", 3),
-    ).select(
-        *ROW_KEY,
+        FirstInBlock("may_be_first_use", "chid"),
+    )
+    history = F.struct(
+        "row_ord",
         "txkey",
         F.coalesce("rows", F.lit(0)).alias("prior_rows"),
         days_since("last_day").alias("diff_locdt"),
@@ -87,22 +100,18 @@ def _card_history(transactions: DataFrame) -> DataFrame:
         "mean_last_3",
         F.col("usual.value").alias("usual_mchno"),
     )
+    needed = rows.where(is_scored | (F.col("may_be_first_use") & F.col("chid").isNotNull()))
+    return needed.select("chid", "cano", *TIME_ORDER, F.when(is_scored, history).alias("history"))
 
 
 def scoring_history_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each unlabelled transaction its card's and holder's history, using nothing that came after it."""
-    transactions = read_exports(spark, input_dir)
     is_scored = F.col("split") == UNLABELLED_SPLIT
-    by_card = _card_history(transactions.withColumn("txkey", F.when(is_scored, F.col("txkey"))))
-
     # Of the labelled rows, only a holder's first use of each card can change the count of cards.
-    held = transactions.where(F.col("chid").isNotNull()).select(*ROW_KEY, "chid", "cano", *TIME_ORDER)
-    first_uses = materialize(first_per_key(held.where(~is_scored), ["chid", "cano"], TIME_ORDER))
-    by_holder = add_history(
-        stack(first_uses, held.where(is_scored)), ["chid"], TIME_ORDER, RunningDistinct("holder_cards", "cano")
-    )
-    holder_cards = by_holder.where(is_scored).select("row_ord", "holder_cards")
-    return by_card.where(is_scored).drop("split").join(holder_cards, "row_ord", "left")
+    by_card, n_rows = materialize_counted(_card_history(read_exports(spark, input_dir), is_scored))
+    by_holder = add_history(by_card, ["chid"], TIME_ORDER, RunningDistinct("cards", "cano"), n_rows=n_rows)
+    holder_cards = F.when(F.col("chid").isNotNull(), F.col("cards")).alias("holder_cards")
+    return by_holder.where(F.col("history").isNotNull()).select("history.*", holder_cards)
 
 
 def _card_days(transactions: DataFrame) -> DataFrame:
@@ -119,15 +128,17 @@ def apply_per_card(spark: SparkSession, input_dir: str) -> DataFrame:
     Spark condenses each history to one row per day first, so the function's input stays small on any card.
     """
 
-    def account(days: pd.DataFrame) -> dict[str, np.ndarray]:
+    def account(days: pd.DataFrame) -> pd.DataFrame:
         day = days["locdt"].to_numpy()
-        return {
-            "cano": days["cano"].to_numpy(),
-            "locdt": day,
-            "day_offset": day - day[0],
-            "n_rows": days["n_rows"].to_numpy(),
-            "merchants_so_far": days["new_merchants"].to_numpy().cumsum(),
-        }
+        return pd.DataFrame(
+            {
+                "cano": days["cano"].to_numpy(),
+                "locdt": day,
+                "day_offset": day - day[0],
+                "n_rows": days["n_rows"].to_numpy(),
+                "merchants_so_far": days["new_merchants"].to_numpy().cumsum(),
+            }
+        )
 
     schema = "cano string, locdt int, day_offset int, n_rows bigint, merchants_so_far bigint"
     return apply_per_group(read_exports(spark, input_dir), ["cano"], account, schema, _card_days, order=["locdt"])

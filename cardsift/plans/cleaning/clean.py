@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsift.functions.ratios import scaled_limit
+from cardsift.functions.ratios import scaled_limit, total_of
 from cardsift.ml.forest_imputer import (
     TARGET_COVERAGE,
     ForestImputer,
@@ -14,11 +15,13 @@ from cardsift.ml.forest_imputer import (
     chained_predictors,
     fill_with_imputers,
     fit_imputer,
+    learnable_codes,
 )
+from cardsift.operators.counts import count_rows
 from cardsift.operators.encoding import fit_frequencies
 from cardsift.operators.imputation import fill_constant, fill_sentinels, fit_sentinels
 from cardsift.operators.missing import null_counts
-from cardsift.operators.relational import split_by_null
+from cardsift.operators.relational import any_null, split_by_null
 from cardsift.schema import EXPORTS, POSITION, ROW_KEY
 from cardsift.session import map_concurrently
 from cardsift.sources.dictionary import categorical_columns, field_dictionary_path, read_field_dictionary
@@ -33,11 +36,29 @@ FILLED_BY_ACQUIRER = ("hcefg", "csmcu")
 HABITUAL_GAPS = 1_000
 
 
-def stored_sentinels(transactions: DataFrame, folder: JobFolder) -> DataFrame:
-    return folder.table(
-        "sentinels",
-        lambda: fit_sentinels(transactions, FILLED_BY_ACQUIRER, scaled_limit(HABITUAL_GAPS, transactions.count())),
-    )
+@dataclass(frozen=True)
+class Census:
+    """All that sentinels and pooled locations depend on, from one pass over `n_rows` transactions.
+
+    `counts` has their `n_rows` by country, city, label and which other codes are missing (0 stands for any known
+    one), and for gaps that are filled by acquirer also by `acqic`.
+    """
+
+    counts: DataFrame
+    n_rows: int
+
+    @classmethod
+    def stored(cls, transactions: DataFrame, folder: JobFolder) -> "Census":
+        presence = (F.when(F.col(name).isNotNull(), 0).alias(name) for name in ("etymd", *FILLED_BY_ACQUIRER))
+        acquirer = F.when(any_null(FILLED_BY_ACQUIRER), F.col("acqic")).alias("acqic")
+        groups = ["stocn", "scity", "label", acquirer, *presence]
+        counts = folder.table("census", lambda: count_rows(transactions, *groups))
+        return cls(counts, counts.agg(total_of("n_rows")).first()[0])
+
+
+def stored_sentinels(census: Census, folder: JobFolder) -> DataFrame:
+    limit = scaled_limit(HABITUAL_GAPS, census.n_rows)
+    return folder.table("sentinels", lambda: fit_sentinels(census.counts, FILLED_BY_ACQUIRER, limit, weight="n_rows"))
 
 
 def fill_by_rule(transactions: DataFrame, sentinels: DataFrame) -> DataFrame:
@@ -53,41 +74,47 @@ class Cleaner:
     imputers: Sequence[ForestImputer] = ()
     encoding: PredictorEncoding | None = None
 
-    def fill_learned(self, transactions: DataFrame) -> DataFrame:
-        """Fill entry mode, city and country.
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_by_null(rows, *(imputer.target for imputer in self.imputers))
+
+    def predict(self, transactions: DataFrame) -> DataFrame:
+        """The few rows that have a gap for the forests to fill, filled and stored."""
+        _, gaps = self._split(transactions)
+        if not self.imputers:
+            return gaps
+        return materialize(fill_with_imputers(fill_by_rule(gaps, self.sentinels), self.imputers, self.encoding))
 
-        Only the few rows with such a gap meet the forests. They are stored, so the result is cheap to read again.
-        """
-        if self.imputers:
-            complete, gaps = split_by_null(transactions, *(imputer.target for imputer in self.imputers))
-            predicted = fill_with_imputers(fill_by_rule(gaps, self.sentinels), self.imputers, self.encoding)
-            transactions = complete.unionByName(materialize(predicted))
-        return fill_constant(transactions, list(TARGET_COVERAGE))
+    def fill_learned(self, rows: DataFrame, predicted: DataFrame) -> DataFrame:
+        """Fill entry mode, city and country, by putting the `predicted` rows in the place of those with gaps."""
+        complete, _ = self._split(rows)
+        return fill_constant(complete.unionByName(predicted.select(*rows.columns)), list(TARGET_COVERAGE))
 
     def clean(self, transactions: DataFrame) -> DataFrame:
         """Fill all seven codes."""
-        return fill_by_rule(self.fill_learned(transactions), self.sentinels)
+        return fill_by_rule(self.fill_learned(transactions, self.predict(transactions)), self.sentinels)
 
 
 def stored_cleaner(
     transactions: DataFrame, dictionary: DataFrame, folder: JobFolder, forest: ForestSettings
 ) -> Cleaner:
     """The cleaner saved in `folder`, after fitting and saving whichever of its parts are not there yet."""
-    sentinels = stored_sentinels(transactions, folder)
+    census = Census.stored(transactions, folder)
+    sentinels = stored_sentinels(census, folder)
     filled = fill_by_rule(transactions, sentinels)
     categorical = categorical_columns(dictionary, transactions.drop(POSITION))
-    encoding = PredictorEncoding(folder.table("frequencies", lambda: fit_frequencies(filled, categorical)), categorical)
+    frequencies = folder.table("frequencies", lambda: fit_frequencies(filled, sorted({*categorical, *TARGET_COVERAGE})))
+    encoding = PredictorEncoding(frequencies, categorical)
     predictors = chained_predictors(filled, list(TARGET_COVERAGE))
 
     def incomplete_targets() -> list[str]:
-        return [row.column_name for row in null_counts(transactions, list(TARGET_COVERAGE)).collect() if row.n_missing]
+        return [row.column_name for row in null_counts(census.counts, list(TARGET_COVERAGE)).collect() if row.n_missing]
 
     def stored_imputer(target: str) -> ForestImputer:
         home = folder.subfolder(f"imputers/{target}")
         imputer = ForestImputer.load(home)
         if imputer is None:
-            coverage = TARGET_COVERAGE[target]
-            imputer = fit_imputer(filled, ROW_KEY, target, coverage, predictors[target], encoding, forest)
+            learnable = learnable_codes(frequencies, target, TARGET_COVERAGE[target])
+            imputer = fit_imputer(filled, ROW_KEY, target, learnable, predictors[target], encoding, forest)
             imputer.save(home)
         return imputer
 

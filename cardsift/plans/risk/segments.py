@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import hour
 from cardsift.functions.payments import channel, is_domestic, is_foreign, is_fraud, is_normal
 from cardsift.functions.ratios import rounded_ratio, scaled_limit, total_of
-from cardsift.operators.cards import first_holders, with_gaps
+from cardsift.operators.cards import first_holders
 from cardsift.operators.counts import share_within, total_within
 from cardsift.operators.encoding import domestic_city_frauds
 from cardsift.operators.relational import first_per_key, stack, to_long, top_rows
@@ -15,12 +15,14 @@ from cardsift.operators.risk import (
     fraud_counts,
     fraud_rate,
     fraud_rate_by,
+    frauds_by_gap,
     pool_counts,
     rank_across_classes,
     sweep_rare_codes,
 )
 from cardsift.schema import EXPORTS, TIME_ORDER, UNLABELLED_SPLIT
 from cardsift.sources.outputs import JobFolder
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_exports, read_labelled, table_paths
 
 CHANNELS = (0, 1, 2)
@@ -31,24 +33,23 @@ MULTI_CURRENCY_COUNTRY = 126
 
 
 def _findings(transactions: DataFrame) -> DataFrame:
-    n_rows, n_frauds = transactions.agg(F.count("*"), F.count_if(is_fraud())).first()
+    segments = materialize(fraud_rate_by(transactions, channel().alias("channel"), "stocn", "insfg", "bnsfg"))
+    n_rows, n_frauds = segments.agg(total_of("n_rows"), total_of("frauds")).first()
 
     def section(counts: DataFrame, name: Column, item: Column) -> DataFrame:
         return counts.select(name.alias("section"), item.alias("item"), "labelled", "frauds")
 
-    gaps = fraud_rate_by(with_gaps(transactions.select("cano", "label", *TIME_ORDER)), "diff_locdt")
-    by_channel = fraud_rate_by(transactions, channel().alias("channel"))
-    channels = pool_counts(by_channel, {code: F.col("channel") == code for code in CHANNELS}, "code")
+    channels = pool_counts(segments, {code: F.col("channel") == code for code in CHANNELS}, "code")
     limits = {threshold: scaled_limit(threshold, n_rows) for threshold in RARE_COUNTRY_THRESHOLDS}
     rules = {
         "foreign_instalment": is_foreign() & (F.col("insfg") == 1),
         "foreign_reward": is_foreign() & (F.col("bnsfg") == 1),
     }
     report = stack(
-        section(gaps.where(F.col("frauds") > 0), F.lit("gap"), F.col("diff_locdt")),
+        section(frauds_by_gap(transactions).where(F.col("frauds") > 0), F.lit("gap"), F.col("diff_locdt")),
         section(channels, F.lit("channel"), F.col("code")),
-        section(sweep_rare_codes(transactions, "stocn", limits), F.lit("rare_countries"), F.col("threshold")),
-        section(check_rules(transactions, rules), F.col("rule"), F.lit(1)),
+        section(sweep_rare_codes(segments, "stocn", limits), F.lit("rare_countries"), F.col("threshold")),
+        section(check_rules(segments, rules), F.col("rule"), F.lit(1)),
     )
     return report.withColumns({"fraud_rate": fraud_rate(), "fraud_share": F.try_divide("frauds", F.lit(n_frauds))})
 

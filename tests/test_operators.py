@@ -1,5 +1,7 @@
 """Boundaries, ties and nulls of the single operators, on rows whose answers were worked out by hand."""
 
+from collections.abc import Iterator
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from cardsift.operators.cards import modes, with_canonical_holder
 from cardsift.operators.counts import covering_codes, frequent_values
 from cardsift.operators.imputation import fill_constant, fill_sentinels, fit_sentinels
 from cardsift.operators.relational import add_derived, apply_per_group, drop_string_columns, split_by_null, update_where
-from cardsift.operators.risk import sweep_rare_codes
+from cardsift.operators.risk import fraud_rate_by, sweep_rare_codes
 from cardsift.operators.statistics import correlations, histogram, quantiles
 from cardsift.schema import POSITION
 from cardsift.session import small_table
@@ -60,7 +62,8 @@ def test_coverage_keeps_equality_and_drops_the_crossing_code(table, proportion,
 def test_frequent_means_strictly_more_and_rare_strictly_fewer(table):
     rows = table("stocn int, label int", *[(1, 0)] * 3, (2, 1), (2, None), (None, 1))
     assert frequent_values(rows, "stocn", 2).collect() == [(1, 3)]
-    assert sweep_rare_codes(rows, "stocn", {20: 2, 30: 3, 40: 4}).collect() == [(20, 0, 0), (30, 1, 1), (40, 4, 1)]
+    counts = fraud_rate_by(rows, "stocn")
+    assert sweep_rare_codes(counts, "stocn", {20: 2, 30: 3, 40: 4}).collect() == [(20, 0, 0), (30, 1, 1), (40, 4, 1)]
 
 
 @pytest.mark.parametrize(
@@ -167,3 +170,26 @@ def test_a_group_function_sees_whole_ordered_groups_across_batches(spark, table)
         result = apply_per_group(rows, ["key"], ends, "key string, x int, size int", order=["x"]).collect()
     expected = [(key, x, size) for key, size in sizes.items() if size != 2 for x in (0, size - 1)]
     assert sorted(map(tuple, result), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 10_000])
+def test_a_group_function_may_rely_on_the_index_or_take_batches(spark, table, batch_rows):
+    rows = table("key int, x int", *((number % 7 % 4, -number) for number in range(40)))
+
+    def numbered(group: pd.DataFrame) -> pd.DataFrame:
+        return group[["key", "x"]].assign(n=pd.Series(range(len(group))), first=group["x"][0])
+
+    def numbered_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n_before, first = 0, None
+        for batch in batches:
+            assert len(batch) <= batch_rows
+            first = batch["x"][0] if first is None else first
+            yield batch[["key", "x"]].assign(n=range(n_before, n_before + len(batch)), first=first)
+            n_before += len(batch)
+
+    groups = rows.toPandas().sort_values("x").groupby("key")
+    expected = sorted(tuple(row) for _, group in groups for row in numbered(group.reset_index()).to_numpy())
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
+        for function in (numbered, numbered_in_batches):
+            result = apply_per_group(rows, ["key"], function, "key int, x int, n int, first int", order=["x"])
+            assert sorted(result.collect()) == expected
