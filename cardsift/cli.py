@@ -18,11 +18,13 @@ def _defaults(job: Job) -> dict[str, Any]:
 
 
 def _add_options(parser: argparse.ArgumentParser, defaults: Mapping[str, Any]) -> None:
-    """One option per number, word or list of words; a group of settings gets one per field, like --forest-trees."""
+    """One option per path, number, word or list; a group of settings gets one per field, like --forest-trees."""
     for name, default in defaults.items():
         flag = f"--{name.replace('_', '-')}"
         if is_dataclass(default):
             _add_options(parser, {f"{name}_{field}": value for field, value in asdict(default).items()})
+        elif default is None and name != "output_dir":
+            parser.add_argument(flag, metavar="PATH")
         elif isinstance(default, int | float | str):
             parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
         elif isinstance(default, tuple) and all(isinstance(item, str) for item in default):

@@ -11,7 +11,7 @@ from cardsift.operators.history import number_rows
 from cardsift.operators.relational import split_by_null
 from cardsift.schema import EXPORTS, FIELDS, TABLES
 from cardsift.sources import files
-from cardsift.sources.csv_files import REJECTIONS, count_outcomes, number_lines, parse_lines, read_lines
+from cardsift.sources.csv_files import REJECTIONS, count_outcomes, export_files, number_lines, parse_lines, read_lines
 from cardsift.sources.dictionary import has_field_dictionary, read_field_dictionary
 from cardsift.sources.outputs import JobFolder
 from cardsift.sources.scratch import materialize
@@ -26,7 +26,7 @@ def _has_line_table(spark: SparkSession, input_dir: str) -> bool:
 
 def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[JobFolder, DataFrame]:
     from_table = _has_line_table(spark, input_dir)
-    source = table_path(input_dir, _LINES) if from_table else input_dir
+    source = table_path(input_dir, _LINES) if from_table else export_files(spark, input_dir)
     folder = JobFolder.open(spark, output_dir, "ingest_csv_files", [source])
 
     def parse_and_quarantine() -> DataFrame:

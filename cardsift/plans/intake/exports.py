@@ -39,7 +39,8 @@ def sort_transactions(
 ) -> DataFrame:
     """Put all transactions in order, by default of time, and give each its position.
 
-    Nulls come last and ties keep input order. Writes all fields to `sorted`, whose files are in order by name.
+    A key like 'conam:desc' sorts downwards. Nulls come last and ties keep input order. Writes all fields to
+    `sorted`, whose files are in order by name.
     """
     transactions = read_exports(spark, input_dir)
     inputs = table_paths(input_dir, EXPORTS)

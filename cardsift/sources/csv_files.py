@@ -4,6 +4,7 @@ Files are read as lines and split here rather than by Spark's CSV reader, which
 stood in its file or why it was refused, and which reads the code `5.0` as a missing integer.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql.types import IntegerType
 from cardsift.operators.history import number_rows
 from cardsift.operators.relational import any_null, update_where
 from cardsift.schema import AMOUNT_FIELDS, FIELDS, INPUT_FIELDS, LABELLED_SPLIT, TRANSACTION, UNLABELLED_SPLIT
+from cardsift.sources import files
 from cardsift.sources.dictionary import SHEET_FILE
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize_counted
 
 LABELLED_FILE_PREFIX = "training"
 NEEDED_FIELDS = ("txkey", "locdt", "loctm", "cano")
@@ -24,24 +26,44 @@ UNKNOWN_LABEL = -1
 OUTCOMES = ("skipped", "wrong_width", "missing_needed", "bad_number", "good")
 REJECTIONS = ("wrong_width", "missing_needed", "bad_number")
 
+_ANY_CSV = "*.[cC][sS][vV]"
+_COMPRESSIONS = (".gz", ".bz2", ".deflate")
+_READABLE_FILES = f"{_ANY_CSV}{{,{','.join(_COMPRESSIONS)}}}"
+_READABLE_PATH = re.compile(rf".*/[^._/][^/]*\.(?i:csv)(?:{'|'.join(map(re.escape, _COMPRESSIONS))})?")
 _INTEGER_FIELDS = tuple(field.name for field in TRANSACTION if field.dataType == IntegerType())
 _WHOLE_NUMBER = r"-?[0-9]+(?:\.0+)?"
 _DECIMAL_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
+class UnreadableFilesError(ValueError):
+    """A folder holds CSV files that would be left out."""
+
+
+def export_files(spark: SparkSession, folder: str) -> str:
+    """A glob for the CSV files of a folder, plain or compressed, whatever the case of their extension.
+
+    Any other file that looks like one is refused by name: in another archive format, hidden, or in a subfolder.
+    """
+    alike = f"{_ANY_CSV}{{,.*}}"
+    left_out = [path for path in files.matching_paths(spark, f"{folder}/{alike}") if not _READABLE_PATH.fullmatch(path)]
+    if left_out := left_out + files.matching_paths(spark, f"{folder}/*/{alike}"):
+        raise UnreadableFilesError(f"Unpack, rename or move these files, which cannot be read: {', '.join(left_out)}")
+    return f"{folder}/{_READABLE_FILES}"
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name`, `line_no` from 1 and `line_text` of every line of the transaction files in a folder.
 
     A large file is read in several pieces, so a line's place is its piece's offset, then its turn in the piece.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
+    lines = spark.read.text(export_files(spark, folder)).select(
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("turn"),
         F.col("value").alias("line_text"),
     )
-    lines = materialize(lines.where(F.col("file_name") != SHEET_FILE))
-    return number_rows(lines, ["piece", "turn"], "line_no", keys=["file_name"]).drop("piece", "turn")
+    lines, n_lines = materialize_counted(lines.where(F.col("file_name") != SHEET_FILE))
+    return number_rows(lines, ["piece", "turn"], "line_no", ["file_name"], n_lines).drop("piece", "turn")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

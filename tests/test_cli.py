@@ -38,3 +38,20 @@ def test_a_group_of_settings_has_one_option_per_field(tmp_path):
     input_dir = write_inputs(tmp_path / "in", txn_labelled=[transaction(row_ord=1)])
     cli.main(["clean_transactions", input_dir, "--output-dir", str(tmp_path / "out"), "--forest-max-depth", "12"])
     assert json.loads((tmp_path / "out/run.json").read_text())["forest"] == asdict(ForestSettings(max_depth=12))
+
+
+def test_sort_keys_take_a_direction(tmp_path):
+    rows = [transaction(row_ord=number, conam=amount) for number, amount in enumerate([2.0, None, 3.0, 1.0])]
+    input_dir = write_inputs(tmp_path / "in", txn_labelled=rows)
+    cli.main(["sort_transactions", input_dir, "--output-dir", str(tmp_path / "out"), "--order", "locdt", "conam:desc"])
+    assert list(pd.read_parquet(tmp_path / "out/sorted").sort_values("sort_position").row_ord) == [2, 0, 3, 1]
+
+
+def test_any_written_table_is_decoded_from_its_paths(tmp_path):
+    pd.DataFrame({"chid": [0, 1], "cano": 0, "mchno": 1, "acqic": 7}).to_parquet(tmp_path / "coded")
+    entries = [("chid", 0, "holder"), ("chid", 1, None), ("cano", 0, "card"), ("mchno", 1, "shop")]
+    pd.DataFrame(entries, columns=["column_name", "code", "id_value"]).to_parquet(tmp_path / "codes")
+    paths = ["--features-path", str(tmp_path / "coded"), "--dictionary-path", str(tmp_path / "codes")]
+    cli.main(["decode_feature_table", str(tmp_path), "--output-dir", str(tmp_path / "out"), *paths])
+    decoded = pd.read_parquet(tmp_path / "out/decoded").to_numpy().tolist()
+    assert decoded == [["holder", "card", "shop", None], [None, "card", "shop", None]]

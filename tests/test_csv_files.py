@@ -1,3 +1,6 @@
+import bz2
+import gzip
+import os
 from itertools import groupby
 
 import pandas as pd
@@ -7,7 +10,7 @@ from cardsift.catalog import equivalent_sql
 from cardsift.plans.cleaning.imputers import categorical_predictors
 from cardsift.plans.intake.csv_exports import audit_csv_files, convert_csv_exports, ingest_csv_files
 from cardsift.schema import FIELDS
-from cardsift.sources.csv_files import REJECTIONS
+from cardsift.sources.csv_files import REJECTIONS, UnreadableFilesError
 from tests.builders import awkward_csv_lines, csv_line
 from tests.comparison import assert_matches_sql, read_input, run_sql
 from tests.scenarios import setting, stopped_while_writing
@@ -56,3 +59,34 @@ def test_a_file_read_in_many_pieces_becomes_an_export_in_line_order(spark, tmp_p
     labelled = read_input(output, "txn_labelled").sort_values("row_ord")
     assert (list(labelled.txkey), set(labelled.etymd)) == (keys, {5})
     assert {row.column_name for row in categorical_predictors(spark, output).collect()} == {"mcc"}
+
+
+def test_upper_case_and_compressed_files_are_read(spark, tmp_path):
+    packers = {"training_1.CSV": bytes, "training_2.csv.gz": gzip.compress, "training_[3].Csv.bz2": bz2.compress}
+    for name, pack in packers.items():
+        (tmp_path / name).write_bytes(pack(f"{csv_line()}\n{csv_line()}".encode()))
+    audit = audit_csv_files(spark, str(tmp_path)).collect()
+    assert {row.file_name: row.n_good for row in audit} == dict.fromkeys(packers, 2)
+
+
+@pytest.mark.parametrize("name", ["training.csv.zip", "training.CSV.GZ", "_training.csv", "may/training.csv"])
+def test_a_file_that_would_be_left_out_is_refused_by_name(spark, tmp_path, name):
+    (tmp_path / "may").mkdir()
+    for written in (name, "training_1.csv"):
+        (tmp_path / written).write_text(csv_line())
+    with pytest.raises(UnreadableFilesError, match=f"/{name}$"):
+        ingest_csv_files(spark, str(tmp_path))
+
+
+def test_an_output_folder_inside_the_input_resumes_but_not_after_an_edit_of_the_same_length(spark, tmp_path):
+    source, output = tmp_path / "training.csv", str(tmp_path / "out")
+    source.write_text(csv_line(conam=100.0))
+    with stopped_while_writing("/transactions"):
+        ingest_csv_files(spark, str(tmp_path), output)
+    assert [row.conam for row in ingest_csv_files(spark, str(tmp_path), output).collect()] == [100]
+
+    folder_time = tmp_path.stat().st_mtime_ns
+    source.write_text(csv_line(conam=900.0))
+    os.utime(tmp_path, ns=(folder_time, folder_time))
+    with pytest.raises(FileExistsError):
+        ingest_csv_files(spark, str(tmp_path), output)
