@@ -1,6 +1,6 @@
 """Cards and their holders: who holds what, where a card is used most, and how long it lay unused."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cardsift.operators.history import Feature, Running, add_history
 from cardsift.operators.lookup import join_lookup
 from cardsift.operators.relational import stack
 from cardsift.schema import POSITION, TIME_ORDER
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, materialize_counted
 
 # The gap of a card's first transaction.
 NO_EARLIER_USE = -1
@@ -75,17 +75,23 @@ def days_since(earlier_day: str) -> Column:
     return F.coalesce(F.col("locdt") - F.col(earlier_day), F.lit(NO_EARLIER_USE))
 
 
-def with_gaps(rows: DataFrame, order: Sequence[str | SortKey] = TIME_ORDER, also: Sequence[Feature] = ()) -> DataFrame:
+def with_gaps(
+    rows: DataFrame,
+    order: Sequence[str | SortKey] = TIME_ORDER,
+    also: Sequence[Feature] = (),
+    n_rows: int | None = None,
+) -> DataFrame:
     """Add `diff_locdt`: days since the card's previous row, or -1. `order` must start with `locdt`.
 
-    The features in `also` are added by the same shuffle.
+    The features in `also` are added by the same shuffle. `n_rows` is as in `add_history`.
     """
     previous_day = Running({"diff_locdt": (F.max, F.col("locdt"))}, include_current=False)
-    return add_history(rows, ["cano"], order, previous_day, *also).withColumn("diff_locdt", days_since("diff_locdt"))
+    dated = add_history(rows, ["cano"], order, previous_day, *also, n_rows=n_rows)
+    return dated.withColumn("diff_locdt", days_since("diff_locdt"))
 
 
 def revise_gaps(
-    stored: DataFrame,
+    find_stored: Callable[[DataFrame], DataFrame],
     changes: DataFrame,
     key: Sequence[str],
     order: Sequence[str | SortKey],
@@ -93,6 +99,7 @@ def revise_gaps(
 ) -> DataFrame:
     """The rows to merge into a table with gaps: the `changes` with theirs, and stored rows whose gap they alter.
 
+    `find_stored` gives the stored rows for a table of `cano`s; they are read once.
     If some changes take the place of stored rows with their key, `replaced` gives those rows' `GAP_COLUMNS`.
     Only a day's first row has a gap other than 0. So of a touched card it is enough to look at the first rows
     from its earliest touched day on, the days that lose their first row, and the last day before all that.
@@ -104,14 +111,17 @@ def revise_gaps(
         F.min("locdt").alias("_from_day"), F.collect_set(F.when(starts_day, F.col("locdt"))).alias("_lost_first")
     )
 
-    on_touched_cards = join_lookup(stored, materialize(touched), ["cano"], "inner")
+    touched = materialize(touched)
+    stored = find_stored(touched.select("cano"))
+    matters = starts_day | F.array_contains("_lost_first", F.col("locdt"))
+    on_touched_cards = materialize(join_lookup(stored, touched, ["cano"], "inner").where(matters))
     is_settled = F.col("locdt") < F.col("_from_day")
     last_settled_day = on_touched_cards.where(is_settled).groupBy("cano").agg(F.max("locdt").alias("locdt"))
-    unsettled = on_touched_cards.where(~is_settled & (starts_day | F.array_contains("_lost_first", F.col("locdt"))))
+    unsettled = on_touched_cards.where(~is_settled)
     if replaced is not None:
-        unsettled = join_lookup(unsettled, changes.select(*key), key, "left_anti", keys_from=stored)
+        unsettled = join_lookup(unsettled, changes.select(*key), key, "left_anti")
 
     candidates = stack(changes, unsettled.select(*stored.columns).withColumnRenamed("diff_locdt", "_stored_gap"))
-    revised = with_gaps(materialize(stack(candidates.withColumn("_is_row", F.lit(True)), last_settled_day)), order)
+    candidates, n_rows = materialize_counted(stack(candidates.withColumn("_is_row", F.lit(True)), last_settled_day))
     differs = ~F.col("diff_locdt").eqNullSafe(F.col("_stored_gap"))
-    return revised.where(F.col("_is_row") & differs).select(*stored.columns)
+    return with_gaps(candidates, order, n_rows=n_rows).where(F.col("_is_row") & differs).select(*stored.columns)

@@ -21,13 +21,13 @@ from cardsift.operators.encoding import (
 from cardsift.operators.lookup import absent_from, join_lookup
 from cardsift.operators.relational import newest_per_key, stack
 from cardsift.plans.cleaning.clean import open_learning_job, stored_cleaner
-from cardsift.plans.features.table import stored_features, with_row_features
+from cardsift.plans.features.table import read_id_dictionary, stored_features, with_row_features
 from cardsift.schema import EXPORTS, FIELDS, ID_FIELDS, POSITION, ROW_KEY
 from cardsift.session import run_concurrently
 from cardsift.sources.dictionary import read_field_dictionary
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.outputs import JobFolder
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, scratch_scope
 from cardsift.sources.tables import read_exports, read_feed, table_paths
 
 FEED = "feed"
@@ -41,14 +41,15 @@ def upsert_feed(spark: SparkSession, input_dir: str, output_dir: str | None = No
     transactions, feed = read_exports(spark, input_dir), read_feed(spark, input_dir)
     folder = JobFolder.open(spark, output_dir, "upsert_feed", table_paths(input_dir, EXPORTS))
 
-    def from_exports() -> DataFrame:
-        newest = newest_per_key(transactions, ["txkey"], [POSITION])
+    def from_exports(exports: DataFrame) -> DataFrame:
+        newest = newest_per_key(exports, ["txkey"], [POSITION])
         return as_undelivered(newest.select(*FIELDS, F.col("split").alias("origin"), F.lit("kept").alias("outcome")))
 
-    current = KeyedTable(folder.subfolder("from_feed"), ["txkey"], folder.table("from_exports", from_exports))
+    current = KeyedTable.from_exports(folder, ["txkey"], transactions, from_exports)
     outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
-    newer = superseding(current.read().select("txkey", *VERSION, "outcome"), feed, "outcome")
-    current.merge(newer.withColumns({"origin": F.lit(FEED), "outcome": outcome}))
+    with scratch_scope(spark):
+        newer = superseding(current.matching, feed, "outcome")
+        current.merge(newer.withColumns({"origin": F.lit(FEED), "outcome": outcome}))
     return current.read().select(*FIELDS, "origin", "delivery_id", "outcome")
 
 
@@ -61,22 +62,24 @@ def refresh_card_gaps(spark: SparkSession, input_dir: str, output_dir: str | Non
     folder = JobFolder.open(spark, output_dir, "refresh_card_gaps", table_paths(input_dir, EXPORTS))
     order = ["locdt", "loctm", "txkey"]
 
-    def from_exports() -> DataFrame:
-        newest = materialize(newest_per_key(transactions, ["txkey"], [POSITION]).select("cano", *order))
+    def from_exports(exports: DataFrame) -> DataFrame:
+        newest = materialize(newest_per_key(exports, ["txkey"], [POSITION]).select("cano", *order))
         return as_undelivered(with_gaps(newest, order).withColumn("old_gap", F.col("diff_locdt")))
 
-    gaps = KeyedTable(folder.subfolder("from_feed"), ["txkey"], folder.table("from_exports", from_exports))
-    stored = gaps.read()
-    newer = materialize(superseding(stored, feed.select("cano", *order, *VERSION), "old_gap", *GAP_COLUMNS))
-    changes = newer.select("cano", *order, *VERSION, "stored.old_gap")
-    gaps.merge(revise_gaps(stored, changes, ["txkey"], order, superseded_by(newer)))
+    gaps = KeyedTable.from_exports(folder, ["txkey"], transactions, from_exports, sorted_by=["cano"])
+    with scratch_scope(spark):
+        newer = materialize(superseding(gaps.matching, feed.select("cano", *order, *VERSION), "old_gap", *GAP_COLUMNS))
+        changes = newer.select("cano", *order, *VERSION, "stored.old_gap")
+        gaps.merge(revise_gaps(gaps.matching, changes, ["txkey"], order, superseded_by(newer)))
     compared = gaps.read().select("txkey", "cano", "locdt", "old_gap", F.col("diff_locdt").alias("new_gap"))
     return compared.where(~F.col("new_gap").eqNullSafe(F.col("old_gap")))
 
 
 def _extended_dictionary(from_exports: DataFrame, feed: DataFrame, additions: JobFolder) -> DataFrame:
     dictionary = KeyedTable(additions, ["column_name", "code"], from_exports.withColumn("is_new", F.lit(False)))
-    dictionary.merge(new_id_codes(dictionary.read(), feed, ID_FIELDS, "delivery_id").withColumn("is_new", F.lit(True)))
+    with scratch_scope(additions.spark):
+        new_codes = new_id_codes(dictionary.read(), feed, ID_FIELDS, "delivery_id")
+        dictionary.merge(new_codes.withColumn("is_new", F.lit(True)))
     return dictionary.read()
 
 
@@ -91,7 +94,8 @@ def extend_id_dictionary(spark: SparkSession, input_dir: str, output_dir: str |
 def _extended_id_codes(fitted: JobFolder, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ID dictionary and card codes, where known cards keep their holder and new ones get their first."""
     additions = fitted.subfolder("from_feed")
-    id_dictionary = _extended_dictionary(fitted.read("id_dictionary"), feed, additions.subfolder("id_dictionary"))
+    from_exports = read_id_dictionary(fitted.spark, fitted.path_of("id_dictionary"))
+    id_dictionary = _extended_dictionary(from_exports, feed, additions.subfolder("id_dictionary"))
     cards = KeyedTable(additions.subfolder("card_codes"), ["cano"], fitted.read("card_codes"))
     holders = first_holders(feed.withColumnRenamed("delivery_id", POSITION), skip_null=False).select("cano", "holder")
     new_cards = materialize(absent_from(cards.read(), materialize(holders), ["cano"]))
@@ -99,13 +103,13 @@ def _extended_id_codes(fitted: JobFolder, feed: DataFrame) -> tuple[DataFrame, D
     return id_dictionary, cards.read()
 
 
-def _with_row_keys(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivery under the key of every `stored` row with its `txkey`, or under a new key if there is none."""
+def _with_row_keys(delivered: DataFrame, features: KeyedTable) -> DataFrame:
+    """Each delivery under the key of every stored row with its `txkey`, or under a new key if there is none."""
     delivered, is_new = materialize(delivered), F.col("stored").isNull()
-    targets = stored.select(*ROW_KEY, "txkey", F.struct(*GAP_COLUMNS).alias("stored"))
-    updates = join_lookup(targets, delivered.where(~is_new).drop("stored"), ["txkey"], "inner")
-    additions = delivered.where(is_new).withColumns({"split": F.lit(FEED), "row_ord": F.col("delivery_id")})
-    return materialize(stack(updates, additions.drop("stored")))
+    known = delivered.where(~is_new).drop("stored")
+    targets = features.matching(known.select("txkey")).select(*features.key, F.struct(*GAP_COLUMNS).alias("stored"))
+    additions = delivered.where(is_new).withColumns({"split": F.lit(FEED), "row_ord": F.lit(0).cast("long")})
+    return materialize(stack(join_lookup(targets, known, ["txkey"], "inner"), additions.drop("stored")))
 
 
 def apply_fitted_features(
@@ -114,25 +118,28 @@ def apply_fitted_features(
     """Turn delivered transactions into feature rows with what the feature job fitted, and merge them in.
 
     `output_dir` is that of `build_feature_table`, which runs first if it has not. Nothing is fitted again and
-    no stored code changes. A delivery updates every row with its `txkey`, or is added with the split 'feed'
-    and its `delivery_id` as `row_ord`; the gaps of its card's other rows are corrected. Returns the whole table.
+    no stored code changes. A delivery updates every row with its `txkey`, or is added with the split 'feed' and
+    no `row_ord`; the gaps of its card's other rows are corrected. Added rows are told apart, and ordered within
+    one second, by `txkey`, so keys and gaps do not depend on how the feed is batched. Returns the whole table,
+    which is kept under `current`.
     """
     transactions, dictionary = read_exports(spark, input_dir), read_field_dictionary(spark, input_dir)
     feed = read_feed(spark, input_dir)
     folder = open_learning_job(spark, input_dir, output_dir, "build_feature_table", forest)
     cleaner = stored_cleaner(transactions, dictionary, folder, forest)
-    from_exports = stored_features(transactions, lambda: cleaner, folder)
-    features = KeyedTable(folder.subfolder("from_feed/features"), ROW_KEY, as_undelivered(from_exports))
-    stored = features.read()
-
-    delivered = materialize(superseding(stored.select(*ROW_KEY, "txkey", *VERSION), feed))
-    cleaned, (id_dictionary, card_codes) = run_concurrently(
-        spark, lambda: cleaner.clean(delivered), lambda: _extended_id_codes(folder, feed)
-    )
-    with_card = join_lookup(cleaned, card_codes, ["cano"], keys_from=delivered)
-    coded = encode_with_merged_holders(with_card, id_dictionary, keys_from=delivered)
-    changes = _with_row_keys(pool_locations(with_row_features(coded), folder.read("kept_locations")), stored)
-    # Ties in time go by input order, 'train', 'public', 'feed', which is those names in descending order.
-    order = ["locdt", "loctm", descending("split"), "row_ord"]
-    features.merge(revise_gaps(stored, changes.drop("stored"), ROW_KEY, order, superseded_by(changes)))
-    return features.read().drop("received_at")
+    from_exports = stored_features(transactions, lambda _: cleaner, folder)
+    key = [*ROW_KEY, "txkey"]
+    features = KeyedTable.from_exports(folder.subfolder("current"), key, from_exports, as_undelivered, ["cano"])
+
+    with scratch_scope(spark):
+        delivered = materialize(superseding(features.matching, feed))
+        cleaned, (id_dictionary, card_codes) = run_concurrently(
+            spark, lambda: cleaner.clean(delivered), lambda: _extended_id_codes(folder, feed)
+        )
+        with_card = join_lookup(cleaned, card_codes, ["cano"], keys_from=delivered)
+        coded = encode_with_merged_holders(with_card, id_dictionary, keys_from=delivered)
+        changes = _with_row_keys(pool_locations(with_row_features(coded), folder.read("kept_locations")), features)
+        # Ties in time go by input order, 'train', 'public', 'feed', which is those names in descending order.
+        order = ["locdt", "loctm", descending("split"), "row_ord", "txkey"]
+        features.merge(revise_gaps(features.matching, changes.drop("stored"), key, order, superseded_by(changes)))
+    return features.read().withColumn("row_ord", F.when(F.col("split") != FEED, F.col("row_ord"))).drop("received_at")

@@ -1,15 +1,19 @@
 """A Parquet table that is kept current by adding folders of changed rows instead of being rewritten."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.operators.lookup import join_lookup
 from cardsift.operators.relational import newest_per_key, stack
 from cardsift.sources import files
+from cardsift.sources.bucketed import read_bucketed, write_bucketed
 from cardsift.sources.outputs import JobFolder
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, scratch_scope
+
+MAX_LISTED_VALUES = 1_000
 
 
 class KeyedTable:
@@ -18,18 +22,47 @@ class KeyedTable:
     Writing costs as much as the change, not the table, and a version is either complete or invisible.
     Every `fold_after` versions the changes are folded into one folder, or into a new snapshot of the whole
     table once they rival it in size. Folders that a fold replaces are no longer read and can be archived.
+
+    Snapshots are bucketed by the key, so changes are laid over them without shuffling them, and each bucket is in
+    the order `sorted_by`. Looking for a few keys, or for a few values of that order, skips most of a snapshot.
     """
 
-    def __init__(self, folder: JobFolder, key: Sequence[str], initial: DataFrame, fold_after: int = 16):
+    def __init__(
+        self,
+        folder: JobFolder,
+        key: Sequence[str],
+        initial: DataFrame,
+        fold_after: int = 16,
+        sorted_by: Sequence[str] = (),
+    ):
         self.folder = folder
         self.key = list(key)
         self.initial = initial
         self.fold_after = fold_after
+        self.sorted_by = list(sorted_by or key)
 
     @classmethod
-    def empty(cls, folder: JobFolder, key: Sequence[str], schema: StructType | str) -> "KeyedTable":
+    def empty(
+        cls, folder: JobFolder, key: Sequence[str], schema: StructType | str, sorted_by: Sequence[str] = ()
+    ) -> "KeyedTable":
         """A table that starts without rows."""
-        return cls(folder, key, folder.spark.createDataFrame([], schema).limit(0))
+        return cls(folder, key, folder.spark.createDataFrame([], schema).limit(0), sorted_by=sorted_by)
+
+    @classmethod
+    def from_exports(
+        cls,
+        folder: JobFolder,
+        key: Sequence[str],
+        exports: DataFrame,
+        build: Callable[[DataFrame], DataFrame],
+        sorted_by: Sequence[str] = (),
+    ) -> "KeyedTable":
+        """A table whose first snapshot, `from_exports`, is `build(exports)`, and whose changes go to `from_feed`."""
+        path = folder.path_of("from_exports")
+        if not folder.has("from_exports"):
+            with scratch_scope(folder.spark):
+                write_bucketed(build(exports), path, key, sorted_by or key, exports.count())
+        return cls(folder.subfolder("from_feed"), key, read_bucketed(folder.spark, path), sorted_by=sorted_by)
 
     def _live_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the folders of changes that apply on top, oldest first."""
@@ -45,6 +78,8 @@ class KeyedTable:
         return snapshot, changes
 
     def _load(self, name: str) -> DataFrame:
+        if name.endswith("snapshot"):
+            return read_bucketed(self.folder.spark, self.folder.path_of(name))
         return self.folder.spark.read.schema(self.initial.schema).parquet(self.folder.path_of(name))
 
     def _newest(self, versions: Sequence[DataFrame]) -> DataFrame:
@@ -70,6 +105,19 @@ class KeyedTable:
         base = self._load(*snapshot) if snapshot else self.initial
         return self._overlay(base, [self._load(name) for name in changes])
 
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Of `read(before)`, the rows that have one of the distinct values in the single column of `wanted`.
+
+        A short list goes into the scan as a filter. A long one is joined, which for the key needs no shuffle.
+        """
+        rows, (column,) = self.read(before), wanted.columns
+        values = [value for (value,) in wanted.take(MAX_LISTED_VALUES + 1)]
+        if len(values) <= MAX_LISTED_VALUES:
+            return rows.where(F.col(column).isin(values))
+        if self.key == [column]:
+            return rows.join(wanted, column, "left_semi").select(*rows.columns)
+        return join_lookup(rows, wanted, [column], "left_semi")
+
     def commit(self, changes: DataFrame, version: int) -> None:
         """Store `changes`, one row per non-null key, as `version`. Committing a version again does nothing."""
         if version <= self.latest_version():
@@ -79,10 +127,13 @@ class KeyedTable:
         if len(earlier) >= self.fold_after:
             base = self._load(*snapshot) if snapshot else self.initial
             versions = [self._load(name) for name in earlier]
-            if 2 * sum(stored.count() for stored in versions) >= base.count():
-                rows, kind = self._overlay(base, [*versions, materialize(rows)]), "snapshot"
-            else:
-                rows, kind = self._newest([*versions, rows]), "folded"
+            n_changed, n_base = stack(*versions).count(), base.count()
+            if 2 * n_changed >= n_base:
+                whole = self._overlay(base, [*versions, materialize(rows)])
+                path = self.folder.path_of(f"{version:010d}-snapshot")
+                write_bucketed(whole, path, self.key, self.sorted_by, n_changed + n_base)
+                return
+            rows, kind = self._newest([*versions, rows]), "folded"
         files.publish(self.folder.spark, self.folder.path_of(f"{version:010d}-{kind}"), rows.write.parquet)
 
     def merge(self, changes: DataFrame) -> None:

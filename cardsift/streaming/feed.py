@@ -1,11 +1,12 @@
 """Tables that follow the feed of new and corrected transactions."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import channel
 from cardsift.operators.deliveries import VERSION, superseded_by, superseding
-from cardsift.operators.lookup import join_lookup
 from cardsift.operators.relational import stack
 from cardsift.operators.risk import fraud_rate
 from cardsift.schema import FIELDS
@@ -96,7 +97,7 @@ def stream_daily_channel_risk(
         return versions.select(*group, *((mark.cast("long") * sign).alias(name) for name, mark in zip(counts, marks)))
 
     def update(batch: DataFrame, number: int) -> None:
-        newer = materialize(superseding(counted.read(before=number), batch, *group, "label"))
+        newer = materialize(superseding(partial(counted.matching, before=number), batch, *group, "label"))
         entries = stack(rates.read(before=number), contributions(newer, 1), contributions(superseded_by(newer), -1))
         totals = entries.groupBy(*group).agg(*(F.sum(name).alias(name) for name in counts))
         counted.commit(newer, number)
@@ -139,7 +140,7 @@ def stream_holder_cards(
     def update(batch: DataFrame, number: int) -> None:
         changed = materialize(batch)
         cards.commit(changed, number)
-        their_cards = join_lookup(cards.read(), changed.select("chid").distinct(), ["chid"], "left_semi")
+        their_cards = cards.matching(changed.select("chid").distinct())
         holders.commit(their_cards.groupBy("chid").agg(*_holder_summary()), number)
 
     for_each_batch(uses, folder, update)

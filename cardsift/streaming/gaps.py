@@ -1,5 +1,7 @@
 """Days since a card's previous transaction, on a stream that is not in time order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,15 @@ def stream_card_gaps(
     folder = JobFolder.open(spark, output_dir, "stream_card_gaps")
     order = ["locdt", "loctm", "row_ord"]
     rows = stream_table(spark, input_dir, "txn_labelled", files_per_batch).select("cano", *order)
-    gaps = KeyedTable.empty(folder.subfolder("gaps"), ["row_ord"], rows.withColumn("diff_locdt", F.lit(0)).schema)
+    schema = rows.withColumn("diff_locdt", F.lit(0)).schema
+    gaps = KeyedTable.empty(folder.subfolder("gaps"), ["row_ord"], schema, sorted_by=["cano"])
 
     def update(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch)
         if number == 0:
             gaps.commit(with_gaps(arrived, order), number)
         else:
-            gaps.commit(revise_gaps(gaps.read(before=number), arrived, ["row_ord"], order), number)
+            gaps.commit(revise_gaps(partial(gaps.matching, before=number), arrived, ["row_ord"], order), number)
 
     for_each_batch(rows, folder, update)
     return gaps.read().select("row_ord", "cano", "locdt", "diff_locdt")

@@ -73,3 +73,12 @@ def to_pandas(result: DataFrame) -> pd.DataFrame:
 
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_parts(result: DataFrame) -> list[str]:
+    """For each shuffle of the plan, the part of the plan that feeds it."""
+    lines = executed_plan(result).splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines] + [0]
+    shuffles = [at for at, line in enumerate(lines) if line[depths[at] :].startswith("Exchange")]
+    ends = [next(end for end in range(at + 1, len(depths)) if depths[end] <= depths[at]) for at in shuffles]
+    return ["\n".join(lines[at:end]) for at, end in zip(shuffles, ends)]

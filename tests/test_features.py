@@ -1,3 +1,5 @@
+from datetime import datetime, timezone
+
 import pandas as pd
 import pytest
 
@@ -7,7 +9,8 @@ from cardsift.operators.encoding import decode_ids
 from cardsift.plans.features.table import build_feature_table, build_feature_table_constant_fill
 from cardsift.plans.feed.merges import apply_fitted_features, extend_id_dictionary
 from cardsift.schema import CODE_FIELDS, EXPORTS, SPLITS
-from tests.builders import add_file, awkward_tables, write_inputs
+from cardsift.session import map_concurrently
+from tests.builders import add_file, awkward_tables, transaction, write_inputs
 from tests.comparison import assert_matches_sql, by_row_key, read_both_exports, read_input, run_sql, to_pandas
 from tests.scenarios import written_files
 
@@ -56,7 +59,7 @@ def test_the_written_dictionary_restores_the_ids(spark, features, home):
 def test_rows_that_were_not_delivered_change_at_most_their_gap(features, merged, awkward_dir):
     before = by_row_key(features).drop(columns="diff_locdt")
     untouched = before[~before.txkey.isin(read_input(awkward_dir, "txn_feed").txkey)]
-    after = by_row_key(merged[merged.delivery_id.isna()])
+    after = by_row_key(merged[merged.delivery_id.isna()].astype({"row_ord": "int64"}))
     pd.testing.assert_frame_equal(after[untouched.columns], untouched)
     assert by_row_key(merged[merged.split != "feed"]).index.equals(before.index)
 
@@ -81,7 +84,25 @@ def test_delivered_rows_hold_their_newest_version_filled_and_coded(features, mer
 
 def test_the_merged_table_is_consistent_as_a_whole(merged):
     turn = merged.split.map({"train": 0, "public": 1, "feed": 2})
-    ordered = merged.assign(turn=turn).sort_values(["locdt", "loctm", "turn", "row_ord"])
+    ordered = merged.assign(turn=turn).sort_values(["locdt", "loctm", "turn", "row_ord", "txkey"])
     assert list(ordered.diff_locdt) == list(ordered.groupby("cano").locdt.diff().fillna(-1))
     assert merged.chid.notna().all() and (merged.groupby("cano").chid.nunique() == 1).all()
     assert (merged.groupby(["stocn", "scity"])[["new_stocn", "new_scity"]].nunique() == 1).all().all()
+
+
+def test_keys_and_gaps_do_not_depend_on_how_the_feed_is_batched(spark, tmp_path):
+    received_at = datetime(2025, 5, 3, tzinfo=timezone.utc)
+    feed = [transaction(delivery_id=n, received_at=received_at, txkey=key, locdt=8) for n, key in enumerate("aba", 1)]
+
+    def merged_in(parts):
+        home = tmp_path / str(len(parts))
+        input_dir = write_inputs(home / "in", txn_labelled=[transaction(row_ord=1)])
+        for part in parts:
+            add_file(home / "in", "txn_feed", part)
+            result = apply_fitted_features(spark, input_dir, str(home / "out"))
+        return sorted(result.where("split = 'feed'").collect(), key=lambda row: row.txkey)
+
+    at_once, in_parts = map_concurrently(spark, merged_in, [[feed], [feed[:2], feed[2:]]])
+    assert at_once == in_parts
+    added = [(row.txkey, row.row_ord, row.delivery_id, row.diff_locdt) for row in at_once]
+    assert added == [("a", None, 3, 8), ("b", None, 2, 0)]

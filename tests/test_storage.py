@@ -1,3 +1,5 @@
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,14 +8,15 @@ from pyspark.sql import functions as F
 
 from cardsift.plans.cards.histories import card_gaps
 from cardsift.plans.risk.segments import rarest_currencies
-from cardsift.session import small_table
+from cardsift.session import run_concurrently, small_table
+from cardsift.sources import bucketed
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.outputs import JobFolder
-from cardsift.sources.scratch import materialize, scratch_path
+from cardsift.sources.scratch import materialize, scratch_path, scratch_scope
 from cardsift.sources.tables import SchemaError, read_labelled
 from tests.builders import transaction, write_inputs
-from tests.comparison import executed_plan
-from tests.scenarios import stopped_while_writing
+from tests.comparison import executed_plan, shuffled_parts
+from tests.scenarios import setting, stopped_while_writing
 
 
 def test_an_export_with_the_wrong_layout_is_refused(spark, awkward_dir, tmp_path):
@@ -81,3 +84,29 @@ def test_a_keyed_table_stays_right_through_folds_and_snapshots(spark, tmp_path):
     for version, state in enumerate(states):
         assert sorted(table.read(before=version).collect()) == sorted(state.items())
     assert dict(table.read().collect()) == states[-1]
+
+
+def test_changes_meet_a_snapshot_without_shuffling_it_and_a_few_keys_read_a_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 1_000)
+    rows = spark.range(12_000).withColumn("value", F.lit(0))
+    table = KeyedTable.from_exports(JobFolder(spark, tmp_path / "it's here"), ["id"], rows, lambda exports: exports)
+    table.merge(spark.range(11_000, 13_000).withColumn("value", F.lit(1)))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        few, many = table.matching(spark.range(10_999, 11_001)), table.matching(spark.range(9_000, 14_000))
+        assert re.search(r"SelectedBucketsCount: [12] out of 12", executed_plan(few))
+        assert not any("struct<id:bigint,value:int>, SelectedBuckets" in plan for plan in shuffled_parts(many))
+        assert "SelectedBucketsCount: 12 out of 12" in executed_plan(many) and shuffled_parts(many)
+        assert sorted(few.collect()) == [(10_999, 0), (11_000, 1)]
+        assert sorted(many.collect()) == [(key, int(key >= 11_000)) for key in range(9_000, 13_000)]
+
+
+def test_a_scope_removes_the_scratch_tables_made_inside_it_and_no_others(spark):
+    def file_of_a_new_table() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    outer = file_of_a_new_table()
+    with scratch_scope(spark):
+        inner = [file_of_a_new_table(), *run_concurrently(spark, file_of_a_new_table)]
+        assert all(path.exists() for path in inner)
+    assert outer.exists() and not any(path.exists() for path in inner)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
@@ -53,3 +55,14 @@ def test_each_arriving_row_is_scored_once_by_the_saved_model(spark, tmp_path):
     assert written_files(output / "model") == model_files
     at_once = Booster().score(GBTClassificationModel.load(str(output / "model")), read_unlabelled(spark, input_dir))
     assert_same_table(streamed.toArrow(), at_once.select(*streamed.columns).toArrow())
+
+
+def test_scratch_tables_do_not_pile_up_over_many_batches(spark, tmp_path):
+    rows, input_dir = awkward_tables(seed=3, n_rows=200)["txn_feed"], str(tmp_path / "in")
+    for part in range(20):
+        add_file(tmp_path / "in", "txn_feed", rows[part::20])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/table-*"))
+    rates = stream_daily_channel_risk(spark, input_dir, str(tmp_path / "out"), files_per_batch=1)
+    assert set(shared.glob("*/table-*")) == before and list(tmp_path.glob("out/counted/*-snapshot"))
+    assert_matches_sql(rates, equivalent_sql(stream_daily_channel_risk), input_dir)
