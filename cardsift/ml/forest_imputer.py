@@ -3,7 +3,7 @@
 The label is never a predictor: a fill that depended on it would carry the answer into the fraud model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.ratios import as_written
 from cardsift.ml.training import NothingToLearnError, feature_array, training_set
-from cardsift.operators.counts import covering_codes
+from cardsift.operators.counts import count_codes, covering_among
 from cardsift.operators.encoding import apply_scales, encode_frequencies, fit_scales
 from cardsift.operators.imputation import fill_constant
 from cardsift.operators.lookup import map_columns
 from cardsift.operators.relational import drop_string_columns
-from cardsift.operators.sampling import sample_share
+from cardsift.operators.sampling import is_drawn
 from cardsift.schema import POSITION
 from cardsift.sources.outputs import JobFolder
 
@@ -30,11 +30,18 @@ MISSING_PREDICTOR = -2
 
 @dataclass(frozen=True)
 class ForestSettings:
-    trees: int = 20
-    max_depth: int = 8
+    """Every node holds a count for each class, so depth and leaf size are what bounds a forest's memory."""
+
+    trees: int = 100
+    max_depth: int = 10
+    min_leaf: int = 3
+    predictor_share: float = 0.5
     sample_share: float = 0.3
     seed: int = 1111
 
+    def sample_size(self, n_rows: int) -> int:
+        return round(as_written(self.sample_share) * n_rows)
+
 
 @dataclass(frozen=True)
 class PredictorEncoding:
@@ -83,12 +90,12 @@ def chained_predictors(rows: DataFrame, targets: Sequence[str]) -> dict[str, lis
     return {target: predictor_columns(rows, targets[: place + 1]) for place, target in enumerate(targets)}
 
 
-def learnable_codes(rows: DataFrame, target: str, coverage: float) -> dict[int, int]:
-    """The codes that an imputer may learn, most frequent first, with their row counts."""
-    covering = covering_codes(rows, {target: coverage}).select("place", "code", "n_rows").collect()
+def learnable_codes(code_counts: DataFrame, target: str, coverage: float) -> dict[int, int]:
+    """From `count_codes`, the codes that an imputer may learn, most frequent first, with their row counts."""
+    covering = covering_among(code_counts, {target: coverage}).select("place", "code", "n_rows").collect()
     if not covering:
         raise NothingToLearnError(f"Cannot impute {target}: no value is known, or none fits in {coverage:.0%} coverage")
-    return {code: n_rows for _, code, n_rows in sorted(covering)}
+    return {int(code): n_rows for _, code, n_rows in sorted(covering)}
 
 
 def scaled_frames(rows: DataFrame, target: str, coverage: float, encoding: PredictorEncoding) -> DataFrame:
@@ -97,7 +104,7 @@ def scaled_frames(rows: DataFrame, target: str, coverage: float, encoding: Predi
     Predictors are frequency-encoded, filled with -2 and standardized by the statistics of the 'fit' rows.
     """
     predictors = predictor_columns(rows, [target])
-    codes = list(learnable_codes(rows, target, coverage))
+    codes = list(learnable_codes(count_codes(rows, [target]), target, coverage))
     frame = F.when(F.col(target).isNull(), "fill").when(F.col(target).isin(codes), "fit")
     framed = rows.withColumn("frame", frame).where(F.col("frame").isNotNull())
     categorical = [name for name in encoding.categorical if name in predictors]
@@ -105,21 +112,29 @@ def scaled_frames(rows: DataFrame, target: str, coverage: float, encoding: Predi
     return apply_scales(filled, fit_scales(filled.where(F.col("frame") == "fit"), predictors))
 
 
+def in_training_sample(
+    rows: DataFrame, ids: Sequence[str], target: str, codes: Collection[int], settings: ForestSettings
+) -> Column:
+    """True on a seeded draw of the `sample_share` of the rows whose `target` is one of the `codes`."""
+    is_eligible = F.col(target).isin(*codes).eqNullSafe(True)
+    return is_eligible & is_drawn(rows.where(is_eligible), ids, settings.sample_size, settings.seed)
+
+
 def fit_imputer(
     rows: DataFrame,
     ids: Sequence[str],
     target: str,
-    coverage: float,
+    learnable: Mapping[int, int],
     predictors: Sequence[str],
     encoding: PredictorEncoding,
     settings: ForestSettings = ForestSettings(),
+    in_sample: Column | None = None,
 ) -> ForestImputer:
-    """Train on a seeded sample of the rows whose `target` is one of the `learnable_codes`."""
-    counts = learnable_codes(rows, target, coverage)
-    codes, n_sampled = list(counts), round(as_written(settings.sample_share) * sum(counts.values()))
+    """Learn the `learnable_codes` from the rows `in_training_sample`, which is drawn here unless it is given."""
+    codes, n_sampled = list(learnable), settings.sample_size(sum(learnable.values()))
     if not n_sampled:
         raise NothingToLearnError(f"Cannot impute {target}: too few known values to draw a training sample")
-    sample = sample_share(rows.where(F.col(target).isin(codes)), ids, settings.sample_share, settings.seed)
+    sample = rows.where(in_training_sample(rows, ids, target, codes, settings) if in_sample is None else in_sample)
 
     # MLlib takes the number of classes from this metadata, and without it allows only a hundred.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(codes), 2)}}
@@ -128,9 +143,14 @@ def fit_imputer(
         encoding.vector(predictors).alias("features"),
         (F.array_position(F.lit(codes), F.col(target)) - 1.0).alias("label", metadata=classes),
     )
-    learner = RandomForestClassifier(numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed)
-    with training_set(examples, ids, n_sampled) as training:
-        return ForestImputer(target, list(predictors), codes, learner.fit(training))
+    learner = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy=str(float(settings.predictor_share)),
+        seed=settings.seed,
+    )
+    return ForestImputer(target, list(predictors), codes, learner.fit(training_set(examples, ids, n_sampled)))
 
 
 def fill_with_imputers(rows: DataFrame, imputers: Sequence[ForestImputer], encoding: PredictorEncoding) -> DataFrame:

@@ -11,17 +11,20 @@ from cardsift.ml.forest_imputer import (
     PredictorEncoding,
     fill_with_imputers,
     fit_imputer,
+    in_training_sample,
+    learnable_codes,
     predictor_columns,
     scaled_frames,
 )
-from cardsift.operators.counts import covering_codes
+from cardsift.operators.counts import count_codes, covering_codes
 from cardsift.operators.encoding import apply_scales, fit_frequencies, fit_scales
 from cardsift.operators.imputation import donate_nearest, fill_constant, fill_from_nearest, fill_sentinels
+from cardsift.operators.locations import fill_locations
 from cardsift.operators.neighbours import NeighbourSearch
 from cardsift.operators.relational import stack
 from cardsift.operators.sampling import is_held_out
-from cardsift.plans.cleaning.clean import FILLED_BY_ACQUIRER, stored_sentinels
-from cardsift.schema import LABELLED_SPLIT, MEASURE_FIELDS, ROW_KEY
+from cardsift.plans.cleaning.clean import FILLED_BY_ACQUIRER, Census, stored_sentinels
+from cardsift.schema import CODE_FIELDS, LABELLED_SPLIT, MEASURE_FIELDS, POSITION, ROW_KEY
 from cardsift.session import map_concurrently
 from cardsift.sources.dictionary import categorical_columns, categorical_entries, read_field_dictionary
 from cardsift.sources.outputs import JobFolder
@@ -41,10 +44,10 @@ def fill_by_acquirer(spark: SparkSession, input_dir: str, output_dir: str | None
 
     The sentinels are learned from the labelled export, written as `sentinels` and applied to both.
     """
-    transactions = read_exports(spark, input_dir).select(*ROW_KEY, "acqic", *FILLED_BY_ACQUIRER)
+    transactions = read_exports(spark, input_dir)
     folder = JobFolder.open(spark, output_dir, "fill_by_acquirer", [table_path(input_dir, "txn_labelled")])
-    sentinels = stored_sentinels(transactions.where(F.col("split") == LABELLED_SPLIT), folder)
-    return fill_sentinels(transactions, sentinels, FILLED_BY_ACQUIRER)
+    sentinels = stored_sentinels(Census.stored(transactions.where(F.col("split") == LABELLED_SPLIT), folder), folder)
+    return fill_sentinels(transactions.select(*ROW_KEY, "acqic", *FILLED_BY_ACQUIRER), sentinels, FILLED_BY_ACQUIRER)
 
 
 def categorical_predictors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,8 +78,9 @@ def forest_imputer_check(spark: SparkSession, input_dir: str, forest: ForestSett
     def check(target: str) -> DataFrame:
         known = labelled.where(F.col(target).isNotNull())
         is_hidden = is_held_out(known, ["row_ord"], HIDDEN_SHARE, forest.seed, f"hide {target}")
-        coverage, predictors = TARGET_COVERAGE[target], predictor_columns(labelled, [target])
-        imputer = fit_imputer(known.where(~is_hidden), ["row_ord"], target, coverage, predictors, encoding, forest)
+        remaining, predictors = known.where(~is_hidden), predictor_columns(labelled, [target])
+        learnable = learnable_codes(count_codes(remaining, [target]), target, TARGET_COVERAGE[target])
+        imputer = fit_imputer(remaining, ["row_ord"], target, learnable, predictors, encoding, forest)
         hidden = known.where(is_hidden).withColumns({"true_code": F.col(target), target: F.lit(None).cast("int")})
         return fill_with_imputers(hidden, [imputer], encoding).select(
             F.lit(target).alias("target"), "row_ord", "true_code", F.col(target).alias("filled_code")
@@ -85,6 +89,41 @@ def forest_imputer_check(spark: SparkSession, input_dir: str, forest: ForestSett
     return stack(*map_concurrently(spark, check, TARGET_COVERAGE))
 
 
+def impute_chosen_field(
+    spark: SparkSession,
+    input_dir: str,
+    target: str = "mcc",
+    coverage: float = 0.9,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Run the forest imputer on any one code field, and set its answer for every row beside the recorded code.
+
+    The forest learns the most frequent codes, up to `coverage` of the known rows, from the rows marked `in_sample`.
+    """
+    if target not in CODE_FIELDS:
+        raise ValueError(f"The target must be one of {', '.join(CODE_FIELDS)}")
+    transactions = read_exports(spark, input_dir)
+    learnable = learnable_codes(count_codes(transactions, [target]), target, coverage)
+    encoding = _fit_encoding(transactions.drop(target, POSITION), read_field_dictionary(spark, input_dir))
+    in_sample = in_training_sample(transactions, ROW_KEY, target, learnable, forest)
+    predictors = predictor_columns(transactions, [target])
+    imputer = fit_imputer(transactions, ROW_KEY, target, learnable, predictors, encoding, forest, in_sample)
+    blanks = {"recorded_code": F.col(target), "in_sample": in_sample, target: F.lit(None).cast("int")}
+    return fill_with_imputers(transactions.withColumns(blanks), [imputer], encoding).select(
+        *ROW_KEY,
+        "recorded_code",
+        "in_sample",
+        F.col(target).alias("predicted_code"),
+        F.coalesce("recorded_code", target).alias("filled_code"),
+    )
+
+
+def repair_locations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recover a missing city from the merchant's other transactions, then a missing country from the city."""
+    repaired = fill_locations(read_exports(spark, input_dir).select(*ROW_KEY, "txkey", "mchno", "stocn", "scity"))
+    return repaired.drop("mchno")
+
+
 def impute_hot_deck(
     spark: SparkSession,
     input_dir: str,

@@ -8,7 +8,7 @@ from cardsift.catalog import equivalent_sql
 from cardsift.ml.forest_imputer import TARGET_COVERAGE, ForestSettings
 from cardsift.ml.training import NothingToLearnError
 from cardsift.plans.cleaning.clean import clean_transactions
-from cardsift.plans.cleaning.imputers import coverage_set, forest_imputer_check
+from cardsift.plans.cleaning.imputers import coverage_set, forest_imputer_check, impute_chosen_field
 from cardsift.plans.features.table import build_feature_table_constant_fill
 from cardsift.schema import CODE_FIELDS
 from tests.builders import awkward_tables, transaction, write_inputs
@@ -81,3 +81,15 @@ def test_the_forest_restores_hidden_values_better_than_the_most_frequent_one(spa
         covered = remaining.sort_values(ascending=False, kind="stable").cumsum() / remaining.sum()
         assert set(hidden.filled_code) <= set(covered.index[covered <= TARGET_COVERAGE[target]])
         assert (hidden.filled_code == hidden.true_code).mean() > (hidden.true_code == table[target].mode()[0]).mean()
+
+
+def test_a_chosen_field_is_learned_from_a_sample_of_its_frequent_codes(spark, medium_dir):
+    result, recorded = by_row_key(impute_chosen_field(spark, medium_dir)), read_both_exports(medium_dir).mcc
+    counts = recorded.value_counts().sort_index().sort_values(ascending=False, kind="stable")
+    eligible = counts.index[counts.cumsum() <= 0.9 * counts.sum()]
+    assert result.recorded_code.equals(recorded) and result.predicted_code.isin(eligible).all()
+    assert (result.filled_code == recorded.fillna(result.predicted_code)).all()
+    assert recorded[result.in_sample].isin(eligible).all()
+    assert result.in_sample.sum() == round(0.3 * counts[eligible].sum())
+    unseen = result[recorded.isin(eligible) & ~result.in_sample]
+    assert (unseen.predicted_code == unseen.recorded_code).mean() > (unseen.recorded_code == eligible[0]).mean()
