@@ -14,8 +14,9 @@ from cardsift.functions.payments import channel, log_amount
 from cardsift.ml.boosting import Booster
 from cardsift.ml.training import balanced_training_set, feature_array
 from cardsift.schema import AMOUNT_FIELDS, CODE_FIELDS, FLAG_FIELDS, NUMERIC_FIELDS, OTHER
-from cardsift.session import map_concurrently
+from cardsift.session import run_concurrently
 
+_FOREST_TREES = 100
 _FOREST_DEPTH = 7
 _LINEAR_PENALTY = 0.1
 _LINEAR_ITERATIONS = 50
@@ -54,16 +55,16 @@ def _linear_learner() -> Pipeline:
 
 
 def fit_ensemble(labelled: DataFrame, trees: int, seed: int) -> list[Transformer]:
-    """Class-weighted logistic regression on one-hot codes, a random forest and boosted trees."""
-    learners = [
-        _linear_learner(),
-        RandomForestClassifier(numTrees=trees, maxDepth=_FOREST_DEPTH, weightCol="weight", seed=seed),
-        Booster(trees, seed).learner(),
-    ]
+    """Class-weighted logistic regression on one-hot codes, a random forest, and up to `trees` boosted trees."""
     inputs = _inputs()
-    examples = labelled.withColumns(inputs).select("row_ord", "label", *inputs)
-    with balanced_training_set(examples, ["row_ord"]) as training:
-        return map_concurrently(labelled.sparkSession, lambda learner: learner.fit(training), learners)
+    training = balanced_training_set(labelled.withColumns(inputs).select("row_ord", "label", *inputs), ["row_ord"])
+    forest = RandomForestClassifier(numTrees=_FOREST_TREES, maxDepth=_FOREST_DEPTH, weightCol="weight", seed=seed)
+    return run_concurrently(
+        labelled.sparkSession,
+        lambda: _linear_learner().fit(training),
+        lambda: forest.fit(training),
+        lambda: Booster(trees, seed).fit(labelled),
+    )
 
 
 def with_votes(rows: DataFrame, models: Sequence[Transformer], names: Sequence[str]) -> DataFrame:

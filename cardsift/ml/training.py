@@ -1,8 +1,7 @@
 """Turning rows into training sets on which a seeded MLlib fit is repeatable."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from cardsift.functions.payments import is_fraud, is_normal
 from cardsift.schema import OTHER
 from cardsift.sources.scratch import enable_checkpoints
 
-# Below this, a task costs more to launch than to run. It applies only while there are idle cores.
+# Below this, a task costs more to launch than to run. Once there are many tasks, they grow instead.
 ROWS_PER_TASK = 25_000
+_MANY_TASKS = 256
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -42,30 +42,22 @@ def balancing_weight(normals: int, frauds: int) -> Column:
     return F.when(is_fraud(), normals / max(frauds, 1)).otherwise(1.0)
 
 
-@contextmanager
-def training_set(
-    rows: DataFrame, ids: Sequence[str], n_rows: int, rows_per_task: int = ROWS_PER_TASK
-) -> Iterator[DataFrame]:
-    """`rows` without `ids`, cached in a layout that does not depend on how they were stored.
+def task_count(n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """The number of partitions of a training set. It depends on the rows alone, never on the cluster."""
+    return max(min(math.ceil(n_rows / rows_per_task), _MANY_TASKS), math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
+
+
+def training_set(rows: DataFrame, ids: Sequence[str], n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """`rows` without `ids`, checkpointed in a layout that depends neither on their storage nor on the cluster.
 
     MLlib seeds its sampling by partition and position, so this is what makes a seed mean one model, also
-    when a lost partition is computed again.
+    when an executor is lost. The many short jobs of a fit also start faster without a query plan behind them.
     """
     enable_checkpoints(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_rows / rows_per_task), cores), math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
-    laid_out = rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids).drop(*ids).persist()
-    try:
-        laid_out.count()
-        yield laid_out
-    finally:
-        laid_out.unpersist()
-
-
-def balanced_training_set(
-    rows: DataFrame, ids: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> AbstractContextManager[DataFrame]:
+    return rows.repartition(task_count(n_rows, rows_per_task), *ids).sortWithinPartitions(*ids).drop(*ids).checkpoint()
+
+
+def balanced_training_set(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """A `training_set` of labelled rows, with a `weight` that balances the two classes."""
     normals, frauds = require_both_classes(rows)
-    weighted = rows.withColumn("weight", balancing_weight(normals, frauds))
-    return training_set(weighted, ids, normals + frauds, rows_per_task)
+    return training_set(rows.withColumn("weight", balancing_weight(normals, frauds)), ids, normals + frauds)

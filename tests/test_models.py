@@ -3,43 +3,32 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
-from cardsift.ml.boosting import Setting
-from cardsift.ml.metrics import f1_of, score_models, with_majority
+from cardsift.ml.boosting import Booster, Setting
+from cardsift.ml.forest_imputer import ForestSettings
+from cardsift.ml.metrics import cut_off_curve, f1_of, score_models, with_majority
 from cardsift.ml.training import NothingToLearnError
-from cardsift.ml.tuning import DEFAULT_GRID, SearchResult
-from cardsift.plans.modelling.classifiers import VOTES, grid_search, train_boosted_trees, train_tune_and_score
-from cardsift.plans.modelling.trials import try_boosted_trees, try_ensemble
-from cardsift.session import small_table
+from cardsift.ml.tuning import DEFAULT_GRID, SearchResult, cross_validate
+from cardsift.plans.cleaning.imputers import impute_chosen_field
+from cardsift.plans.modelling.classifiers import (
+    ensemble_score,
+    grid_search,
+    train_boosted_trees,
+    train_on_feature_table,
+    train_tune_and_score,
+)
+from cardsift.plans.modelling.evaluation import backtest_by_week, choose_alert_threshold
+from cardsift.session import map_concurrently, run_concurrently, small_table
+from cardsift.sources.outputs import JobFolder
+from cardsift.sources.tables import read_labelled
 from tests.builders import awkward_tables, transaction, write_inputs
-from tests.comparison import by_row_key, read_both_exports, read_input, to_pandas
-from tests.scenarios import stopped_while_writing, written_files
+from tests.comparison import by_row_key, read_both_exports, to_pandas
+from tests.quality import f1
+from tests.scenarios import setting, stopped_while_writing, written_files
 
-
-def f1(labels, predictions):
-    return 2 * (labels * predictions).sum() / (labels + predictions).sum()
-
-
-def area_under_roc(labels, scores):
-    frauds, normals = labels.sum(), (labels == 0).sum()
-    return (scores.rank()[labels == 1].sum() - frauds * (frauds + 1) / 2) / (frauds * normals)
-
-
-def held_out_rows(result, input_dir):
-    """The held-out rows of a result, which must have every transaction once."""
-    table = read_both_exports(input_dir)
-    pd.testing.assert_frame_equal(result[["txkey", "label"]], table[["txkey", "label"]])
-    held_out = result[result.held_out]
-    assert held_out.label.count() == len(held_out) == math.ceil(table.label.count() / 5)
-    return held_out
-
-
-def test_boosted_trees_find_held_out_frauds(spark, medium_dir):
-    result = by_row_key(try_boosted_trees(spark, medium_dir))
-    held_out = held_out_rows(result, medium_dir)
-    assert result.score.between(0, 1).all() and (result.prediction == (result.score > 0.5)).all()
-    assert f1(held_out.label, held_out.prediction) >= 2 * f1(held_out.label, 1)
-    assert area_under_roc(held_out.label, held_out.score) >= 0.7
+SMALL_FOREST = ForestSettings(trees=3, max_depth=3)
 
 
 def test_neither_held_out_labels_nor_storage_order_affect_scores(spark, awkward_dir, tmp_path):
@@ -51,33 +40,90 @@ def test_neither_held_out_labels_nor_storage_order_affect_scores(spark, awkward_
     assert by_row_key(train_boosted_trees(spark, write_inputs(tmp_path, **tables), trees=3)).score.equals(result.score)
 
 
-@pytest.mark.parametrize("job", [train_boosted_trees, grid_search, train_tune_and_score, try_ensemble])
+@pytest.mark.parametrize(
+    "job",
+    [
+        train_boosted_trees,
+        grid_search,
+        train_tune_and_score,
+        ensemble_score,
+        train_on_feature_table,
+        choose_alert_threshold,
+    ],
+)
 def test_an_absent_class_is_a_clear_error(spark, tmp_path, job):
     with pytest.raises(NothingToLearnError, match="0 frauds"):
         job(spark, write_inputs(tmp_path, txn_labelled=[transaction(row_ord=number) for number in range(10)]))
 
 
-def test_the_ensemble_and_each_of_its_votes_find_held_out_frauds(spark, medium_dir):
-    result = by_row_key(try_ensemble(spark, medium_dir))
-    held_out = held_out_rows(result, medium_dir)
-    assert result[list(VOTES)].isin([0, 1]).all().all()
-    assert (result.prediction == (result[list(VOTES)].sum(axis=1) >= 2)).all()
-    for name in (*VOTES, "prediction"):
-        assert f1(held_out.label, held_out[name]) >= 2 * f1(held_out.label, 1)
-
-
-def test_grid_search_scores_every_setting_on_the_same_folds(spark, medium_dir, tmp_path):
-    labels = read_input(medium_dir, "txn_labelled").label
-    scores = to_pandas(grid_search(spark, medium_dir, str(tmp_path), trees=2))
-    settings = scores.groupby(["max_depth", "learning_rate", "min_leaf"])
-    assert {Setting(*key): sorted(own.fold) for key, own in settings} == dict.fromkeys(DEFAULT_GRID, [0, 1, 2, 3])
-    assert ((scores.tp + scores.fn - labels.sum() / 4).abs() < 1).all()
-    assert ((scores.fp + scores.tn - (labels == 0).sum() / 4).abs() < 1).all()
-    assert list(scores.f1) == pytest.approx(list(2 * scores.tp / (2 * scores.tp + scores.fp + scores.fn)))
-    assert list(scores.mean_f1) == pytest.approx(list(settings.f1.transform("mean")))
-    assert list(scores.mean_f1[scores.is_best]) == [scores.mean_f1.max()] * 4
-    assert scores.mean_f1.max() >= 2 * f1(labels, 1)
-    assert (tmp_path / "best_model").exists()
+def test_the_size_of_the_cluster_changes_neither_scores_nor_fills(spark, large_dir, monkeypatch):
+    forest = ForestSettings(trees=3, max_depth=3, sample_share=0.8)
+
+    def results_with(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with setting(spark, "spark.sql.shuffle.partitions", str(cores)):
+            with setting(spark, "spark.sql.leafNodeDefaultParallelism", str(cores)):
+                return run_concurrently(
+                    spark,
+                    lambda: by_row_key(train_boosted_trees(spark, large_dir, trees=3)),
+                    lambda: by_row_key(impute_chosen_field(spark, large_dir, "etymd", 1.0, forest)),
+                )
+
+    for few, many in zip(results_with(2), results_with(16)):
+        pd.testing.assert_frame_equal(few, many, rtol=1e-9)
+
+
+def test_held_out_labels_change_no_prediction_from_the_feature_table(spark, awkward_dir, tmp_path):
+    options, tables = {"trees": 3, "forest": SMALL_FOREST}, awkward_tables()
+    result = by_row_key(train_on_feature_table(spark, awkward_dir, **options))
+    for row in tables["txn_labelled"]:
+        row["label"] ^= bool(result.held_out["train", row["row_ord"]])
+    flipped = by_row_key(train_on_feature_table(spark, write_inputs(tmp_path, **tables), **options))
+    assert flipped.score.equals(result.score)
+
+
+def test_a_weeks_scores_ignore_its_own_labels_and_later_weeks(spark, awkward_dir, tmp_path):
+    rows = [row | {"label": row["label"] ^ (row["locdt"] >= 14)} for row in awkward_tables()["txn_labelled"]]
+    changed_dir = write_inputs(tmp_path, txn_labelled=[row for row in rows if row["locdt"] < 21])
+
+    def backtest(input_dir):
+        return to_pandas(backtest_by_week(spark, input_dir, trees=2)).set_index("row_ord")
+
+    whole, changed = map_concurrently(spark, backtest, [awkward_dir, changed_dir])
+    assert changed.score.equals(whole.score[changed.index]) and (changed.score.isna() == (changed.week == 0)).all()
+
+
+def test_early_stopping_watches_real_rows_that_no_synthetic_one_stems_from(spark):
+    # Each fraud lies on an axis of its own, so a synthetic row shows which two it lies between.
+    axes = [f"x{number}" for number in range(10)]
+    rows = spark.range(200).select(
+        F.col("id").alias("row_ord"),
+        (F.col("id") < 10).cast("int").alias("label"),
+        *((F.col("id") == number).cast("int").alias(name) for number, name in enumerate(axes)),
+    )
+    training = Booster(predictors=axes, oversampled=True).training_set(rows)
+    frauds = training.probe.where("label = 1").collect()
+    watched = sum(row.features.toArray() for row in frauds if row.is_watched)
+    grown_on = sum(row.features.toArray() for row in frauds if not row.is_watched)
+    assert sorted(watched) == [0] * 8 + [1] * 2 and not grown_on[watched > 0].any()
+    assert training.whole.where("label = 1").count() == 95
+
+
+def test_features_that_depend_on_labels_are_learned_without_the_scored_fold(spark, awkward_dir, tmp_path):
+    labelled, seen = read_labelled(spark, awkward_dir), []
+
+    def learn(training):
+        seen.append(sorted({row.fold for row in training.collect()}))
+        return lambda rows: rows
+
+    cross_validate(labelled, Booster(trees=1), JobFolder(spark, tmp_path), [Setting(1)], learn)
+    assert sorted(seen) == [[0, 1, 2], [0, 1, 3], [0, 2, 3], [1, 2, 3]]
+
+
+def test_a_cut_off_flags_all_rows_that_tie_with_it(spark):
+    scored = small_table(spark, [(0.9, 1), (0.5, 0), (0.5, 1), (0.1, 0)], "score double, label int")
+    curve = cut_off_curve(scored).select("score", "tp", "fp", "fn", "f1")
+    assert sorted(curve.collect()) == [(0.1, 2, 2, 0, 2 / 3), (0.5, 2, 1, 0, 0.8), (0.9, 1, 0, 1, 2 / 3)]
 
 
 def test_tied_settings_go_to_the_simplest():
