@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +19,21 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "input_dir"] and signature.return_annotation is DataFrame
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that turns a session and an input folder into a table."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function in `plans` and `streaming` that turns a session and an input folder into a table."""
+    """The jobs in `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 

@@ -42,7 +42,7 @@ def _arguments_for(job: Job, options: Mapping[str, Any]) -> dict[str, Any]:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardsift", description="Profile, repair and score card transactions.")
+    parser = argparse.ArgumentParser(prog="cardsift", description="Run one job on the tables of a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
@@ -53,12 +53,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result.
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default of those on transactions, and show the first rows of its result.
 
     A job that has outputs of its own writes them to the output folder; of any other, the result goes there.
     """
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     job, spark = jobs[options["job"]], build_session()
     arguments = _arguments_for(job, options)
