@@ -47,15 +47,17 @@ def _is_held_out_of_toxicity() -> Column:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens, and list each piece with its place and a checksum of its ids."""
+    """Pack documents into sequences of 4096 tokens, and list each piece with its place, its ids and their checksum."""
     sequences = packing.pack_sequences(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    pieces = packing.unpack_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return packing.unpack_pieces(sequences).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class", "token_ids"
+    )
 
 
 def pack_documents(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The `packed_pieces` of all documents."""
-    return packed_pieces(read_documents(spark, input_dir), tokenizer_dir)
+    """Pack all documents into sequences of 4096 tokens, and list where each piece lies with a checksum of its ids."""
+    return packed_pieces(read_documents(spark, input_dir), tokenizer_dir).drop("token_ids")
 
 
 def encode_documents(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

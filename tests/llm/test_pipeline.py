@@ -42,7 +42,7 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, medium_dir, tm
     redacted = tables[3].set_index("doc_id")
     assert redacted.text[-2] == planted[-2].replace(CREDENTIAL, "[REDACTED]")
     assert (redacted.n_chars == redacted.text.str.len()).all()
-    assert set(pieces.doc_id) == set(redacted.index)
+    assert set(pieces.doc_id) == set(redacted.index) and (pieces.token_ids.map(len) == 4 * pieces.length).all()
     assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.max()).all()
 
 
