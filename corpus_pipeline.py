@@ -3,6 +3,10 @@
 Every stage takes a session, the documents that the stage before it kept, and the input folder, whose `documents`
 and `labels` the two classifiers learn from. Its result is written as Parquet and read again by the next stage, so a
 lost executor costs one task of one stage, and a stopped run resumes after the last stage that it finished.
+
+Null and empty texts go in the first stage; given to a later one, they are harmless, equal to each other, free of
+secrets, and packed as one end token. A repeated row stays until the third stage keeps one copy. Other nulls and
+extra columns, whatever their names, pass through all but the last stage. An empty table stays empty.
 """
 
 import argparse
@@ -42,12 +46,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential, and set `n_chars` to the length of the text that is left."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every credential, and bring `n_chars` up to date where that changes the text."""
+    masked = secret_scan.redact_secrets(_beside_text(docs))
+    n_chars = F.when(F.col("text") != F.col("document.text"), F.length("text")).otherwise(F.col("document.n_chars"))
+    document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return masked.select(document.alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens; one row says where one piece of a document lies."""
+    """Pack the documents into sequences of 4096 tokens; a row holds the ids of one piece and says where it lies."""
     return queries.packed_pieces(docs)
 
 
