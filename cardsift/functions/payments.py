@@ -24,6 +24,10 @@ def is_normal() -> Column:
     return F.col("label") == 0
 
 
+def is_labelled() -> Column:
+    return F.col("label").isNotNull()
+
+
 def class_name() -> Column:
     """'fraud' or 'normal'; null on unlabelled rows."""
     return F.when(is_fraud(), "fraud").when(is_normal(), "normal")

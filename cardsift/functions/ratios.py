@@ -14,6 +14,11 @@ def scaled_limit(limit: int, n_rows: int) -> int:
     return min(limit, limit * n_rows // FULL_SIZE_ROWS)
 
 
+def scaled_limit_column(limit: Column | int, n_rows: Column) -> Column:
+    """`scaled_limit` as an expression."""
+    return F.least(F.lit(limit), F.call_function("div", n_rows * limit, F.lit(FULL_SIZE_ROWS)))
+
+
 def as_written(number: float) -> Fraction:
     """The number as its decimal digits say: 0.9 is nine tenths, not the nearest double."""
     return Fraction(str(number))

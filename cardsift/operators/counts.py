@@ -35,6 +35,24 @@ def count_rows(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
 
 
+def regroup(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    """The result of `count_rows` by fewer or coarser keys."""
+    return counts.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
+
+
+def count_rows_by_each(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], DataFrame]:
+    """`count_rows` by each of several different sets of columns, in one pass. The counts are stored."""
+    columns = sorted(set().union(*key_sets))
+    grouped = rows.groupingSets(key_sets, *columns)
+    counts = materialize(grouped.agg(F.count("*").alias("n_rows"), F.grouping_id().alias("_set")))
+
+    def counts_by(keys: tuple[str, ...]) -> DataFrame:
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+        return counts.where(F.col("_set") == left_out).select(*keys, "n_rows")
+
+    return {keys: counts_by(keys) for keys in key_sets}
+
+
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per value of each column, null included, and each known value's share of the known ones."""
     n_known = rows.agg(*(F.count(name).alias(name) for name in columns)).first().asDict()
@@ -57,7 +75,7 @@ def weighted(rows: DataFrame, weight: str | None) -> DataFrame:
 def count_codes(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """`column_name`, `code` and `n_rows` for every non-null code of the columns. The rows may be `weighted`."""
     codes = to_long(weighted(rows, weight), columns, ["n_rows"], value="code").where(F.col("code").isNotNull())
-    return codes.groupBy("column_name", "code").agg(F.sum("n_rows").alias("n_rows"))
+    return regroup(codes, "column_name", "code")
 
 
 def code_distribution(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
@@ -74,9 +92,10 @@ def code_distribution(rows: DataFrame, columns: Sequence[str], by: str) -> DataF
     )
 
 
-def frequent_values(rows: DataFrame, column: str, more_than: Column | int, within: Sequence[str] = ()) -> DataFrame:
-    """The non-null values on strictly more than `more_than` rows, with their `n_rows`."""
-    return count_rows(rows.where(F.col(column).isNotNull()), *within, column).where(F.col("n_rows") > more_than)
+def frequent_values(counts: DataFrame, column: str, more_than: Column | int) -> DataFrame:
+    """From `count_rows` by a column, the non-null values on strictly more than `more_than` rows."""
+    marked = counts.withColumn("_is_frequent", F.col("n_rows") > more_than)
+    return marked.where(F.col(column).isNotNull() & F.col("_is_frequent")).drop("_is_frequent")
 
 
 def covering_codes(rows: DataFrame, proportions: Mapping[str, float]) -> DataFrame:

@@ -104,19 +104,22 @@ def null_ratio_by_entity(rows: DataFrame, column: str, entity: str) -> DataFrame
     return affected.withColumn("missing_ratio", F.col("n_missing") / F.col("n_rows"))
 
 
-def codes_when_missing(rows: DataFrame, column: str, code: str) -> DataFrame:
-    """How `code` is distributed where `column` is missing, per class and against all rows."""
+def codes_when_missing(counts: DataFrame, column: str, code: str) -> DataFrame:
+    """How `code` is distributed where `column` is missing, per class and against all rows.
+
+    `counts` comes from `count_rows` by the two and the label.
+    """
     is_missing = F.col(column).isNull()
-    counts = (
-        rows.where(F.col(code).isNotNull())
+    totals = (
+        counts.where(F.col(code).isNotNull())
         .groupBy(code)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_missing).alias("n_missing"),
-            F.count_if(is_missing & is_normal()).alias("n_missing_normal"),
-            F.count_if(is_missing & is_fraud()).alias("n_missing_fraud"),
+            total_of("n_rows").alias("n_rows"),
+            total_of("n_rows", is_missing).alias("n_missing"),
+            total_of("n_rows", is_missing & is_normal()).alias("n_missing_normal"),
+            total_of("n_rows", is_missing & is_fraud()).alias("n_missing_fraud"),
         )
     )
-    return counts.withColumns(
+    return totals.withColumns(
         {"share_overall": share_within("n_rows"), "share_when_missing": share_within("n_missing")}
     )

@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.payments import is_fraud
+from cardsift.functions.payments import is_fraud, is_labelled
 from cardsift.functions.ratios import total_of
 from cardsift.operators.cards import days_since
-from cardsift.operators.counts import count_rows
 from cardsift.operators.lookup import join_lookup
 from cardsift.operators.relational import aggregate_to_rows
 from cardsift.schema import TIME_ORDER
@@ -30,6 +29,13 @@ def fraud_rate_by(rows: DataFrame, *segments: Column | str) -> DataFrame:
     return counts.withColumn("fraud_rate", fraud_rate())
 
 
+def fraud_rate_from(counts: DataFrame, *segments: str) -> DataFrame:
+    """`fraud_rate_by` for rows that were counted by at least the segments and the label."""
+    subsets = {"n_rows": None, "labelled": is_labelled(), "frauds": is_fraud()}
+    totals = counts.groupBy(*segments).agg(*(total_of("n_rows", where).alias(name) for name, where in subsets.items()))
+    return totals.withColumn("fraud_rate", fraud_rate())
+
+
 def pool_counts(counts: DataFrame, pools: Mapping[int | str, Column], name: str) -> DataFrame:
     """Add up the `labelled` and `frauds` of the segments in each pool. Pools may overlap or be empty."""
     records = (
@@ -72,9 +78,9 @@ def frauds_by_gap(rows: DataFrame) -> DataFrame:
     return gaps.agg(*(F.sum(name).alias(name) for name in of_first))
 
 
-def rank_across_classes(labelled: DataFrame, column: str, top: int) -> DataFrame:
-    """Each class's `top` most frequent codes, with their rank from 0 and row count in both classes."""
-    counts = count_rows(labelled.where(F.col(column).isNotNull() & F.col("label").isNotNull()), "label", column)
+def rank_across_classes(counts: DataFrame, column: str, top: int) -> DataFrame:
+    """From `count_rows` by label and code, each class's `top` codes with their rank from 0 and rows in both classes."""
+    counts = counts.where(F.col(column).isNotNull() & is_labelled())
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n_rows"), column)) - 1
     own = counts.select("label", column, rank.cast("long").alias("own_rank"), F.col("n_rows").alias("own_rows"))
 

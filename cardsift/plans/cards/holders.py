@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cardsift.functions.ratios import total_of
 from cardsift.operators.cards import profile_cards, with_canonical_holder
 from cardsift.operators.holder_groups import group_holders
-from cardsift.schema import LABELLED_SPLIT, POSITION, ROW_KEY, UNLABELLED_SPLIT
+from cardsift.operators.risk import fraud_rate_by
+from cardsift.schema import POSITION, ROW_KEY
 from cardsift.sources.tables import read_exports
 
 
@@ -26,16 +27,9 @@ def card_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return profile_cards(read_exports(spark, input_dir))
 
 
-def card_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how much of the unlabelled export is on cards that have labelled history."""
-    cards = (
-        read_exports(spark, input_dir)
-        .groupBy("cano")
-        .agg(
-            F.count_if(F.col("split") == UNLABELLED_SPLIT).alias("to_score"),
-            F.bool_or(F.col("split") == LABELLED_SPLIT).alias("is_seen"),
-        )
-    )
+def overlap_of(profiles: DataFrame) -> DataFrame:
+    """`card_overlap`, from each card's `n_rows` and how many of them are `labelled`."""
+    cards = profiles.withColumns({"to_score": F.col("n_rows") - F.col("labelled"), "is_seen": F.col("labelled") > 0})
     n_rows, n_rows_seen = total_of("to_score"), total_of("to_score", F.col("is_seen"))
     return cards.where(F.col("to_score") > 0).agg(
         n_rows.alias("n_rows"),
@@ -44,3 +38,8 @@ def card_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count("*").alias("n_cards"),
         F.count_if("is_seen").alias("n_cards_seen"),
     )
+
+
+def card_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how much of the unlabelled export is on cards that have labelled history."""
+    return overlap_of(fraud_rate_by(read_exports(spark, input_dir), "cano"))

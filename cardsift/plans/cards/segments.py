@@ -9,33 +9,40 @@ from cardsift.sources.outputs import JobFolder
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_labelled, table_path
 
+SEGMENTS = 3
+MOST_SEGMENTS = 9
+
 
 def _online_shares(labelled: DataFrame) -> DataFrame:
     return materialize(labelled.groupBy("cano").agg(F.avg("ecfg").alias("online_share")))
 
 
-def segment_cards(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 3) -> DataFrame:
+def with_segments(cards: DataFrame, folder: JobFolder, k: int = SEGMENTS) -> DataFrame:
+    """Add `segment` and `centre` to a stored table of each card's `online_share`, and write the `centres`."""
+    centres = fit_kmeans(cards, "online_share", [k])[k].centres
+    folder.table("centres", lambda: small_table(folder.spark, enumerate(centres), "segment int, centre double"))
+    segmented = cards.withColumn("segment", nearest_centre(F.col("online_share"), centres))
+    return segmented.withColumn("centre", F.get(F.lit(centres).cast("array<double>"), "segment"))
+
+
+def segment_cards(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = SEGMENTS) -> DataFrame:
     """Split the cards into segments by k-means on their online share, numbered from the least online.
 
     Writes `card_segments` and `centres`.
     """
     labelled = read_labelled(spark, input_dir)
     folder = JobFolder.open(spark, output_dir, "segment_cards", [table_path(input_dir, "txn_labelled")], k=k)
-
-    def segment() -> DataFrame:
-        cards = _online_shares(labelled)
-        centres = fit_kmeans(cards, "online_share", [k])[k].centres
-        folder.table("centres", lambda: small_table(spark, enumerate(centres), "segment int, centre double"))
-        segmented = cards.withColumn("segment", nearest_centre(F.col("online_share"), centres))
-        return segmented.withColumn("centre", F.get(F.lit(centres).cast("array<double>"), "segment"))
-
-    return folder.table("card_segments", segment)
+    return folder.table("card_segments", lambda: with_segments(_online_shares(labelled), folder, k))
 
 
-def segment_elbow(spark: SparkSession, input_dir: str, max_k: int = 9) -> DataFrame:
-    """Give the clustering error for each number of card segments, to choose how many to use."""
-    cards = _online_shares(read_labelled(spark, input_dir))
+def elbow_of(cards: DataFrame, max_k: int = MOST_SEGMENTS) -> DataFrame:
+    """`segment_elbow`, from a stored table of each card's `online_share`."""
     n_cards = cards.count()
     fits = fit_kmeans(cards, "online_share", range(1, max_k + 1))
     rows = [(k, n_cards, fit.sse, fit.centres) for k, fit in fits.items()]
-    return small_table(spark, rows, "k int, n_cards bigint, sse double, centres array<double>")
+    return small_table(cards.sparkSession, rows, "k int, n_cards bigint, sse double, centres array<double>")
+
+
+def segment_elbow(spark: SparkSession, input_dir: str, max_k: int = MOST_SEGMENTS) -> DataFrame:
+    """Give the clustering error for each number of card segments, to choose how many to use."""
+    return elbow_of(_online_shares(read_labelled(spark, input_dir)), max_k)

@@ -1,9 +1,12 @@
 """Every exploration of the exports in one job."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsift.operators.lookup import join_lookup
 from cardsift.plans.cards import histories, holders
 from cardsift.plans.cards import segments as card_segments
 from cardsift.plans.intake import exports
@@ -11,10 +14,15 @@ from cardsift.plans.missing import culprits, overview
 from cardsift.plans.profile import categories, quantities
 from cardsift.plans.risk import defrauded_cards
 from cardsift.plans.risk import segments as risk_segments
+from cardsift.plans.summaries import summarise_together
 from cardsift.schema import EXPORTS
-from cardsift.session import map_concurrently, small_table
+from cardsift.session import map_concurrently, run_concurrently, small_table
 from cardsift.sources.outputs import JobFolder
-from cardsift.sources.tables import table_paths
+from cardsift.sources.tables import read_exports, read_labelled, table_paths
+
+Section = Callable[[SparkSession, str], DataFrame]
+# Ways to get the tables of some sections without reading the exports again.
+Shortcuts = dict[Section, Callable[[], DataFrame]]
 
 CHAPTERS = {
     "fields": (
@@ -71,22 +79,60 @@ CHAPTERS = {
     ),
 }
 
+_SUMMARIES = {
+    categories.class_balance: categories.balance,
+    categories.currencies_by_country: categories.country_currencies,
+    categories.daily_share_by_class: categories.daily_shares,
+    categories.frequent_mcc_by_class: categories.common_categories,
+    overview.row_null_histogram: overview.gaps_per_row,
+    overview.distribution_when_missing: overview.forms_without_currency,
+    risk_segments.hourly_fraud_rate: risk_segments.hourly_rates,
+    risk_segments.frequent_mcc_fraud_rate: risk_segments.busy_category_rates,
+    risk_segments.cross_class_rank: risk_segments.category_ranks(),
+    risk_segments.top_cities_class_counts: risk_segments.busiest_cities(),
+}
+
+
+def _from_counts(spark: SparkSession, input_dir: str) -> Shortcuts:
+    return dict(zip(_SUMMARIES, summarise_together(read_exports(spark, input_dir), list(_SUMMARIES.values()))))
+
+
+def _from_card_profiles(spark: SparkSession, input_dir: str, folder: JobFolder) -> Shortcuts:
+    cards, cohort = folder.subfolder("cards"), folder.subfolder("defrauded_cards")
+    profiles = cards.table("card_profile", lambda: holders.card_profile(spark, input_dir))
+    shares = profiles.where(F.col("labelled") > 0).select("cano", "online_share")
+    # The chapter on defrauded cards needs only their rows, so its folder gets those as an export of its own.
+    defrauded = profiles.where(F.col("frauds") > 0).select("cano")
+    labelled = read_labelled(spark, input_dir)
+    cohort.table("txn_labelled.parquet", lambda: join_lookup(labelled, defrauded, ["cano"], "left_semi"))
+    return {
+        holders.card_overlap: partial(holders.overlap_of, profiles),
+        card_segments.segment_elbow: partial(card_segments.elbow_of, shares),
+        card_segments.segment_cards: partial(card_segments.with_segments, shares, cards),
+        **{section: partial(section, spark, cohort.path) for section in CHAPTERS["defrauded_cards"]},
+    }
+
 
 def exploration_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole exploration, writing the numbers behind every chart and printout to a report folder.
 
-    Each section becomes the table `<chapter>/<section>`. Returns the `contents`, which are written too.
+    Each section becomes the table `<chapter>/<section>`. Those that only count codes share one pass over the
+    exports, and those on cards share the card profiles. Returns the `contents`, which are written too.
     """
     folder = JobFolder.open(spark, output_dir, "exploration_report", table_paths(input_dir, EXPORTS))
 
-    def write(entry: tuple[str, Callable[[SparkSession, str], DataFrame]]) -> tuple:
+    def write(shortcuts: Shortcuts, entry: tuple[str, Section]) -> tuple:
         chapter, section = entry
-        table = folder.subfolder(chapter).table(section.__name__, lambda: section(spark, input_dir))
+        build = shortcuts.get(section, partial(section, spark, input_dir))
+        table = folder.subfolder(chapter).table(section.__name__, build)
         return chapter, section.__name__, section.__doc__.splitlines()[0], table.count()
 
     def write_all() -> DataFrame:
+        by_code, by_card = run_concurrently(
+            spark, lambda: _from_counts(spark, input_dir), lambda: _from_card_profiles(spark, input_dir, folder)
+        )
         entries = [(chapter, section) for chapter, sections in CHAPTERS.items() for section in sections]
         schema = "chapter string, section string, purpose string, n_rows bigint"
-        return small_table(spark, map_concurrently(spark, write, entries), schema)
+        return small_table(spark, map_concurrently(spark, partial(write, by_code | by_card), entries), schema)
 
     return folder.table("contents", write_all)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.payments import class_name
-from cardsift.operators.counts import count_rows, share_within
+from cardsift.functions.payments import class_name, is_labelled
+from cardsift.operators.counts import regroup, share_within
 from cardsift.operators.missing import (
     codes_when_missing,
     lacking,
     null_counts,
     nulls_against_chance,
-    nulls_in_row,
     nulls_in_sample,
     worst_culprits,
 )
 from cardsift.plans.modelling.samples import in_exploration_sample
+from cardsift.plans.summaries import summary_by
 from cardsift.schema import CODE_FIELDS, EXPORTS, INPUT_FIELDS, LABELLED_SPLIT, UNLABELLED_SPLIT
 from cardsift.sources.outputs import JobFolder
 from cardsift.sources.tables import read_exports, read_labelled, read_unlabelled, table_paths
@@ -49,17 +49,25 @@ def null_rate_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
     return nulls_against_chance(read_labelled(spark, input_dir), INPUT_FIELDS, "label")
 
 
+@summary_by("split", "n_missing")
+def gaps_per_row(counts: DataFrame) -> DataFrame:
+    scoped = counts.withColumn("scope", F.explode(F.array_compact(F.array("split", class_name()))))
+    return regroup(scoped, "scope", "n_missing").withColumn("share", share_within("n_rows", "scope"))
+
+
 def row_null_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count rows by how many fields they lack, for each export and each class."""
-    counts = count_rows(read_exports(spark, input_dir), "split", "label", nulls_in_row(INPUT_FIELDS).alias("n_missing"))
-    scoped = counts.withColumn("scope", F.explode(F.array_compact(F.array("split", class_name()))))
-    totals = scoped.groupBy("scope", "n_missing").agg(F.sum("n_rows").alias("n_rows"))
-    return totals.withColumn("share", share_within("n_rows", "scope"))
+    return gaps_per_row.of(read_exports(spark, input_dir))
+
+
+@summary_by("csmcu", "hcefg")
+def forms_without_currency(counts: DataFrame) -> DataFrame:
+    return codes_when_missing(counts.where(is_labelled()), "csmcu", "hcefg")
 
 
 def distribution_when_missing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show whether a missing currency goes with certain forms of payment."""
-    return codes_when_missing(read_labelled(spark, input_dir), "csmcu", "hcefg")
+    return forms_without_currency.of(read_labelled(spark, input_dir))
 
 
 def sample_null_check(spark: SparkSession, input_dir: str) -> DataFrame:

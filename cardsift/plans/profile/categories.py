@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.payments import is_fraud, is_normal
-from cardsift.functions.ratios import percent_text, scaled_limit
+from cardsift.functions.payments import is_fraud, is_labelled, is_normal
+from cardsift.functions.ratios import percent_text, scaled_limit_column, total_of
 from cardsift.operators.counts import (
     code_distribution,
     constant_by,
     count_distinct_by_scope,
-    count_rows,
     count_values,
     frequent_values,
+    regroup,
     share_within,
+    total_within,
     values_by_first_appearance,
 )
-from cardsift.schema import CODE_FIELDS, ID_FIELDS, POSITION, SPLITS, UNLABELLED_SPLIT
+from cardsift.plans.summaries import summary_by
+from cardsift.schema import CODE_FIELDS, ID_FIELDS, POSITION, SPLITS
 from cardsift.sources.tables import read_exports, read_labelled
 
 # Rows above which a merchant category is common among normal transactions (0) and among frauds (1).
@@ -27,12 +29,12 @@ def value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return count_values(read_exports(spark, input_dir), ["chid", "cano", *CODE_FIELDS])
 
 
-def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how rare fraud is, and how many frauds that rate predicts for the unlabelled export."""
-    counts = read_exports(spark, input_dir).agg(
-        F.count_if(is_normal()).alias("n_normal"),
-        F.count_if(is_fraud()).alias("n_fraud"),
-        F.count_if(F.col("split") == UNLABELLED_SPLIT).alias("n_unlabelled"),
+@summary_by()
+def balance(classes: DataFrame) -> DataFrame:
+    counts = classes.agg(
+        total_of("n_rows", is_normal()).alias("n_normal"),
+        total_of("n_rows", is_fraud()).alias("n_fraud"),
+        total_of("n_rows", ~is_labelled()).alias("n_unlabelled"),
     )
     normals, frauds = F.col("n_normal"), F.col("n_fraud")
     rate = F.try_divide(frauds, frauds + normals)
@@ -46,27 +48,39 @@ def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how rare fraud is, and how many frauds that rate predicts for the unlabelled export."""
+    return balance.of(read_exports(spark, input_dir))
+
+
 def distribution_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each code's distribution among normal rows and frauds, before and after filling it with -1."""
     return code_distribution(read_labelled(spark, input_dir), CODE_FIELDS, "label")
 
 
+@summary_by("mcc")
+def common_categories(counts: DataFrame) -> DataFrame:
+    limit = scaled_limit_column(constant_by("label", COMMON_CATEGORY_ROWS), total_within("n_rows"))
+    return frequent_values(counts.where(is_labelled()), "mcc", limit)
+
+
 def frequent_mcc_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the merchant categories that are common among normal rows, and those common among frauds."""
-    labelled = read_labelled(spark, input_dir)
-    n_rows = labelled.count()
-    limits = {label: scaled_limit(limit, n_rows) for label, limit in COMMON_CATEGORY_ROWS.items()}
-    return frequent_values(labelled, "mcc", constant_by("label", limits), within=["label"])
+    return common_categories.of(read_labelled(spark, input_dir))
 
 
-def currencies_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the labelled rows of each country and currency, nulls included, to see how far one implies the other."""
-    counts = count_rows(read_labelled(spark, input_dir), "stocn", "csmcu")
-    return counts.withColumns(
+@summary_by("stocn", "csmcu")
+def country_currencies(counts: DataFrame) -> DataFrame:
+    return regroup(counts.where(is_labelled()), "stocn", "csmcu").withColumns(
         {"share_of_country": share_within("n_rows", "stocn"), "share_of_currency": share_within("n_rows", "csmcu")}
     )
 
 
+def currencies_by_country(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the labelled rows of each country and currency, nulls included, to see how far one implies the other."""
+    return country_currencies.of(read_labelled(spark, input_dir))
+
+
 def distinct_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the distinct transactions, holders, cards, merchants and acquirers of each export and of both."""
     scopes = {**{split: F.col("split") == split for split in SPLITS}, "all": F.lit(True)}
@@ -78,9 +92,13 @@ def cards_by_first_use(spark: SparkSession, input_dir: str) -> DataFrame:
     return values_by_first_appearance(read_exports(spark, input_dir), "cano", POSITION)
 
 
-def daily_share_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each day's share of the normal rows and of the frauds, marking every seventh day from the first."""
-    days = count_rows(read_exports(spark, input_dir), "label", "locdt")
+@summary_by("locdt")
+def daily_shares(days: DataFrame) -> DataFrame:
     days_in = F.col("locdt") - F.min("locdt").over(Window.partitionBy())
     marked = days.withColumns({"share": share_within("n_rows", "label"), "week_marker": days_in % 7 == 0})
-    return marked.where(F.col("label").isNotNull())
+    return marked.where(is_labelled())
+
+
+def daily_share_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each day's share of the normal rows and of the frauds, marking every seventh day from the first."""
+    return daily_shares.of(read_exports(spark, input_dir))

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import hour
-from cardsift.functions.payments import channel, is_domestic, is_foreign, is_fraud, is_normal
-from cardsift.functions.ratios import rounded_ratio, scaled_limit, total_of
+from cardsift.functions.payments import channel, is_domestic, is_foreign, is_fraud, is_labelled, is_normal
+from cardsift.functions.ratios import rounded_ratio, scaled_limit, scaled_limit_column, total_of
 from cardsift.operators.cards import first_holders
-from cardsift.operators.counts import share_within, total_within
+from cardsift.operators.counts import frequent_values, share_within, total_within
 from cardsift.operators.encoding import domestic_city_frauds
 from cardsift.operators.relational import first_per_key, stack, to_long, top_rows
 from cardsift.operators.risk import (
@@ -15,12 +14,14 @@ from cardsift.operators.risk import (
     fraud_counts,
     fraud_rate,
     fraud_rate_by,
+    fraud_rate_from,
     frauds_by_gap,
     pool_counts,
     rank_across_classes,
     sweep_rare_codes,
 )
-from cardsift.schema import EXPORTS, TIME_ORDER, UNLABELLED_SPLIT
+from cardsift.plans.summaries import Summary, summary_by
+from cardsift.schema import EXPORTS, TIME_ORDER
 from cardsift.sources.outputs import JobFolder
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_exports, read_labelled, table_paths
@@ -30,6 +31,8 @@ CHANNELS = (0, 1, 2)
 RARE_COUNTRY_THRESHOLDS = range(9_000, 39_000, 1_000)
 HIGH_VOLUME_ROWS = 100_000
 MULTI_CURRENCY_COUNTRY = 126
+TOP_CATEGORIES = 10
+TOP_CITIES = 10
 
 
 def _findings(transactions: DataFrame) -> DataFrame:
@@ -81,18 +84,27 @@ def channel_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@summary_by("h_loctm")
+def hourly_rates(counts: DataFrame) -> DataFrame:
+    hours = fraud_rate_from(counts.where(is_labelled()), "h_loctm")
+    return hours.drop("n_rows").withColumn("fraud_share", share_within("frauds"))
+
+
 def hourly_fraud_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the fraud rate of each hour of the day, and that hour's share of all frauds."""
-    hours = fraud_rate_by(read_labelled(spark, input_dir), hour().alias("h_loctm"))
-    return hours.drop("n_rows").withColumn("fraud_share", share_within("frauds"))
+    return hourly_rates.of(read_labelled(spark, input_dir))
+
+
+@summary_by("mcc")
+def busy_category_rates(counts: DataFrame) -> DataFrame:
+    limit = scaled_limit_column(HIGH_VOLUME_ROWS, total_within("n_rows"))
+    busy = frequent_values(fraud_rate_from(counts, "mcc"), "mcc", limit)
+    return busy.withColumn("fraud_rate", rounded_ratio(F.col("frauds"), F.col("labelled"), 4))
 
 
 def frequent_mcc_fraud_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the fraud rate, to four decimals, of each high-volume merchant category."""
-    transactions = read_exports(spark, input_dir)
-    categories = fraud_rate_by(transactions.where(F.col("mcc").isNotNull()), "mcc")
-    busy = categories.where(F.col("n_rows") > scaled_limit(HIGH_VOLUME_ROWS, transactions.count()))
-    return busy.withColumn("fraud_rate", rounded_ratio(F.col("frauds"), F.col("labelled"), 4))
+    return busy_category_rates.of(read_exports(spark, input_dir))
 
 
 def fraud_rate_by_card_count(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -105,21 +117,33 @@ def fraud_rate_by_card_count(spark: SparkSession, input_dir: str) -> DataFrame:
     return by_cards.withColumns({"fraud_per_row": F.col("frauds") / F.col("n_rows"), "fraud_rate": fraud_rate()})
 
 
-def cross_class_rank(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:
+def category_ranks(top: int = TOP_CATEGORIES) -> Summary:
+    return summary_by("mcc")(lambda counts: rank_across_classes(counts, "mcc", top))
+
+
+def cross_class_rank(spark: SparkSession, input_dir: str, top: int = TOP_CATEGORIES) -> DataFrame:
     """Show where each class's most common merchant categories stand in the other class."""
-    return rank_across_classes(read_labelled(spark, input_dir), "mcc", top)
+    return category_ranks(top).of(read_labelled(spark, input_dir))
+
 
+def busiest_cities(top: int = TOP_CITIES) -> Summary:
+    @summary_by("stocn", "scity")
+    def ranked(counts: DataFrame) -> DataFrame:
+        located = counts.where(F.col("scity").isNotNull())
+        cities = located.groupBy("scity").agg(
+            total_of("n_rows").alias("n_rows"),
+            total_of("n_rows", is_domestic() & is_normal()).alias("domestic_normal"),
+            total_of("n_rows", is_domestic() & is_fraud()).alias("domestic_fraud"),
+            total_of("n_rows", is_domestic() & ~is_labelled()).alias("domestic_unlabelled"),
+        )
+        return top_rows(cities, [F.desc("n_rows"), "scity"], top).select("scity", "place", *cities.columns[1:])
 
-def top_cities_class_counts(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:
+    return ranked
+
+
+def top_cities_class_counts(spark: SparkSession, input_dir: str, top: int = TOP_CITIES) -> DataFrame:
     """Count the normal, fraudulent and unlabelled domestic transactions of the busiest cities."""
-    located = read_exports(spark, input_dir).where(F.col("scity").isNotNull())
-    cities = located.groupBy("scity").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_domestic() & is_normal()).alias("domestic_normal"),
-        F.count_if(is_domestic() & is_fraud()).alias("domestic_fraud"),
-        F.count_if(is_domestic() & (F.col("split") == UNLABELLED_SPLIT)).alias("domestic_unlabelled"),
-    )
-    return top_rows(cities, [F.desc("n_rows"), "scity"], top).select("scity", "place", *cities.columns[1:])
+    return busiest_cities(top).of(read_exports(spark, input_dir))
 
 
 def city_fraud_ranking(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cardsift.functions import clock
 from cardsift.functions.ratios import percent_text, rounded_ratio, scaled_limit
 from cardsift.operators import encoding
 from cardsift.operators.cards import modes, with_canonical_holder
-from cardsift.operators.counts import covering_codes, frequent_values
+from cardsift.operators.counts import count_rows, covering_codes, frequent_values
 from cardsift.operators.imputation import fill_constant, fill_sentinels, fit_sentinels
 from cardsift.operators.relational import add_derived, apply_per_group, drop_string_columns, split_by_null, update_where
 from cardsift.operators.risk import fraud_rate_by, sweep_rare_codes
@@ -61,7 +61,7 @@ def test_coverage_keeps_equality_and_drops_the_crossing_code(table, proportion,
 
 def test_frequent_means_strictly_more_and_rare_strictly_fewer(table):
     rows = table("stocn int, label int", *[(1, 0)] * 3, (2, 1), (2, None), (None, 1))
-    assert frequent_values(rows, "stocn", 2).collect() == [(1, 3)]
+    assert frequent_values(count_rows(rows, "stocn"), "stocn", 2).collect() == [(1, 3)]
     counts = fraud_rate_by(rows, "stocn")
     assert sweep_rare_codes(counts, "stocn", {20: 2, 30: 3, 40: 4}).collect() == [(20, 0, 0), (30, 1, 1), (40, 4, 1)]
 
