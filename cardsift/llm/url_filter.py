@@ -16,7 +16,7 @@ from cardsift.sources.scratch import materialize
 # What a change can do. Of several changes to one entry at one time, the last in this order holds.
 ACTIONS = ("remove", "allow", "block")
 
-_VERDICT = ("entry", "action", "valid_from", "valid_to")
+_RULING = ("entry", "action", "valid_from", "valid_to")
 # An optional scheme, optional credentials, the host (group 1), an optional port, and the path (group 2).
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#\s]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?"
 
@@ -57,7 +57,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     next_change = Running({"valid_to": (F.min, F.col("valid_from"))}, include_current=False)
     intervals = add_history(settled, ["entry"], [descending("valid_from")], next_change)
     named = intervals.withColumn("action", F.element_at(F.lit(list(ACTIONS)), F.col("strength")))
-    return named.where(F.col("action") != "remove").select(*_VERDICT)
+    return named.where(F.col("action") != "remove").select(*_RULING)
 
 
 def _covering_entries(visits: DataFrame) -> DataFrame:
@@ -93,13 +93,13 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     A capture that no entry covers, or that lacks a host or a time, has nulls there and is not blocked. Every row
     stays, repeated or not. Other columns pass through, except that those with the five names are replaced.
     """
-    intervals = materialize(intervals.select(*_VERDICT))
+    intervals = materialize(intervals.select(*_RULING))
     depths = intervals.agg(*(F.max(F.size(parts("entry"))) for parts in (_labels, _segments))).first()
     max_labels, max_segments = (depth or 0 for depth in depths)
 
     # No entry can tell apart what lies deeper than the deepest one, so URLs are cut there, however long they are.
     site = _address(_last(_labels("url"), max_labels), F.slice(_segments("url"), 1, max_segments))
-    visits = captures.drop(*_VERDICT, "blocked").select(
+    visits = captures.drop(*_RULING, "blocked").select(
         F.when(F.size(_last(_labels("url"), max_labels)) > 0, site).alias("site"),
         F.col("fetched_at").cast("timestamp").alias("at"),
         F.struct("*").alias("capture"),
@@ -107,8 +107,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     probes = _covering_entries(visits.dropna(subset=["site", "at"]))
     listed = join_lookup(probes, intervals.select("entry").distinct(), ["entry"], "left_semi")
     in_force = _join_as_of(materialize(listed.distinct()), intervals)
-    verdicts = materialize(in_force.groupBy("site", "at").agg(F.max_by("interval", "specificity").alias("interval")))
+    rulings = materialize(in_force.groupBy("site", "at").agg(F.max_by("interval", "specificity").alias("interval")))
 
-    verdict = [F.col("interval")[name].alias(name) for name in _VERDICT]
+    ruling = [F.col("interval")[name].alias(name) for name in _RULING]
     blocked = F.col("interval.action").eqNullSafe("block").alias("blocked")
-    return join_lookup(visits, verdicts, ["site", "at"]).select("capture.*", *verdict, blocked)
+    return join_lookup(visits, rulings, ["site", "at"]).select("capture.*", *ruling, blocked)
