@@ -6,7 +6,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from cardsift.ml.boosting import Booster, Setting
+from cardsift.ml.boosting import WARM_UP_TREES, Booster, Setting, stopping_point
 from cardsift.ml.forest_imputer import ForestSettings
 from cardsift.ml.metrics import cut_off_curve, f1_of, score_models, with_majority
 from cardsift.ml.training import NothingToLearnError
@@ -102,13 +102,18 @@ def test_early_stopping_watches_real_rows_that_no_synthetic_one_stems_from(spark
         *((F.col("id") == number).cast("int").alias(name) for number, name in enumerate(axes)),
     )
     training = Booster(predictors=axes, oversampled=True).training_set(rows)
-    frauds = training.probe.where("label = 1").collect()
-    watched = sum(row.features.toArray() for row in frauds if row.is_watched)
-    grown_on = sum(row.features.toArray() for row in frauds if not row.is_watched)
+    watched = sum(row.features.toArray() for row in training.watched.where("label = 1").collect())
+    grown_on = sum(row.features.toArray() for row in training.unwatched.where("label = 1").collect())
     assert sorted(watched) == [0] * 8 + [1] * 2 and not grown_on[watched > 0].any()
     assert training.whole.where("label = 1").count() == 95
 
 
+def test_boosting_outlasts_an_unlucky_tree_and_stops_at_the_best_one():
+    falling = [0.5] * WARM_UP_TREES + [1.0, 0.9, 0.95, 0.8, 0.7, 0.699]
+    assert stopping_point(falling + [0.71] * 8) is None
+    assert stopping_point(falling + [0.71] * 9 + [0.1]) == WARM_UP_TREES + 6
+
+
 def test_features_that_depend_on_labels_are_learned_without_the_scored_fold(spark, awkward_dir, tmp_path):
     labelled, seen = read_labelled(spark, awkward_dir), []
 
