@@ -25,7 +25,7 @@ from cardsift.plans.features.table import read_id_dictionary, stored_features, w
 from cardsift.schema import EXPORTS, FIELDS, ID_FIELDS, POSITION, ROW_KEY
 from cardsift.session import run_concurrently
 from cardsift.sources.dictionary import read_field_dictionary
-from cardsift.sources.keyed_table import KeyedTable
+from cardsift.sources.keyed_table import GrowingTable, KeyedTable
 from cardsift.sources.outputs import JobFolder
 from cardsift.sources.scratch import materialize, scratch_scope
 from cardsift.sources.tables import read_exports, read_feed, table_paths
@@ -76,7 +76,7 @@ def refresh_card_gaps(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def _extended_dictionary(from_exports: DataFrame, feed: DataFrame, additions: JobFolder) -> DataFrame:
-    dictionary = KeyedTable(additions, ["column_name", "code"], from_exports.withColumn("is_new", F.lit(False)))
+    dictionary = GrowingTable(additions, ["column_name", "code"], from_exports.withColumn("is_new", F.lit(False)))
     with scratch_scope(additions.spark):
         new_codes = new_id_codes(dictionary.read(), feed, ID_FIELDS, "delivery_id")
         dictionary.merge(new_codes.withColumn("is_new", F.lit(True)))
@@ -96,7 +96,7 @@ def _extended_id_codes(fitted: JobFolder, feed: DataFrame) -> tuple[DataFrame, D
     additions = fitted.subfolder("from_feed")
     from_exports = read_id_dictionary(fitted.spark, fitted.path_of("id_dictionary"))
     id_dictionary = _extended_dictionary(from_exports, feed, additions.subfolder("id_dictionary"))
-    cards = KeyedTable(additions.subfolder("card_codes"), ["cano"], fitted.read("card_codes"))
+    cards = GrowingTable(additions.subfolder("card_codes"), ["cano"], fitted.read("card_codes"))
     holders = first_holders(feed.withColumnRenamed("delivery_id", POSITION), skip_null=False).select("cano", "holder")
     new_cards = materialize(absent_from(cards.read(), materialize(holders), ["cano"]))
     cards.merge(code_cards(new_cards, id_dictionary))

@@ -141,3 +141,13 @@ class KeyedTable:
         changes = materialize(changes.select(*self.initial.columns))
         if not changes.isEmpty():
             self.commit(changes, self.latest_version() + 1)
+
+
+class GrowingTable(KeyedTable):
+    """A keyed table whose changes only ever bring new keys, so that reading it takes no join at all."""
+
+    def _newest(self, versions: Sequence[DataFrame]) -> DataFrame:
+        return stack(*versions)
+
+    def _overlay(self, base: DataFrame, versions: Sequence[DataFrame]) -> DataFrame:
+        return stack(base, *versions)
