@@ -1,8 +1,4 @@
-"""The corpus operators applied to the tables of an input folder, with compact results that are easy to compare.
-
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic) and `embeddings`
-(vec_id, embedding), each as a Parquet file or folder named `<table>.parquet`.
-"""
+"""The corpus operators applied to the tables of an input folder, with compact results that are easy to compare."""
 
 import os
 from pathlib import Path
@@ -11,23 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm import byte_bpe, language, neighbours, packing, secret_scan, sharding, simhash, toxicity
+from cardsift.llm.tables import read_corpus_table, read_documents
 from cardsift.llm.word_tokenizer import ID_TYPE
 from cardsift.sources.scratch import scratch_path
-from cardsift.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
 
 
-def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(input_dir, name))
-
-
-def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_corpus_table(spark, input_dir, "documents")
-
-
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A vocabulary in `tokenizer_dir`, or else in the folder that the environment variable TOKENIZER_DIR names."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -143,5 +143,5 @@ def write_shards(
     The folder appears whole or not at all.
     """
     spark, shuffled = rows.sparkSession, shuffle_into_shards(rows, n_shards, seed, bucket_bytes)
-    files.publish(spark, path, shuffled.write.partitionBy("shard").parquet)
+    files.publish(spark, files.absolute(spark, path), shuffled.write.partitionBy("shard").parquet)
     return spark.read.schema(shuffled.schema).parquet(path)
