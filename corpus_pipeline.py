@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm import language, queries, secret_scan, simhash, toxicity
+from cardsift.llm.tables import read_documents
 from cardsift.session import build_session
 from cardsift.sources.outputs import JobFolder
 from cardsift.sources.tables import table_paths
@@ -70,7 +71,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` of `sf_dir`, write each result under its name, and return the last."""
     folder = JobFolder.open(spark, output_dir, "corpus_pipeline", table_paths(sf_dir, ["documents", "labels"]))
-    docs = queries.read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = folder.table(name, partial(stage, spark, docs, sf_dir))
     return docs
