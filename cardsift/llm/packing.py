@@ -114,7 +114,7 @@ def pack_sequences(
         tokenizer = shared_tokenizer(definition)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                encoded = tokenizer.encode(batch["text"][chunk].to_pylist())
+                encoded = tokenizer.encode(batch["text"][chunk])
                 for doc_id, token_ids in zip(batch["doc_id"][chunk].to_pylist(), encoded):
                     yield from cut_document(doc_id, token_ids + end, capacity, max_slack)
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cardsift.llm.workers import trim_cache
-
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 _SEPARATOR = "`"
 _PROBE = "Two words,\n\t and  2 more."
@@ -30,7 +30,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids_of: dict[bytes, bytes] = {}
+        # As columns, the cache takes a quarter of the memory of a dictionary.
+        self.words, self.ids, self.uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, np.int32)
         self.separator, whole, *words = self._encode([_SEPARATOR, _PROBE, *_PROBE.split()])
         self.is_word_level = whole == b"".join(words) and len(self.separator) == ID_TYPE.itemsize
 
@@ -47,17 +48,38 @@ class WordTokenizer:
         starts, ends = [0, *(cuts + ID_TYPE.itemsize).tolist()], [*cuts.tolist(), len(ids)]
         return [ids[start:end] for start, end in zip(starts, ends)]
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, without added special tokens."""
+    def _forget_rare_words(self) -> None:
+        kept = np.argsort(-self.uses, kind="stable")[: _CACHED_WORDS * 3 // 4]
+        self.words, self.ids, self.uses = self.words.take(kept), self.ids.take(kept), (self.uses[kept] + 1) // 2
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Those that the cache lacks are encoded and added to it."""
+        if len(self.words) >= _CACHED_WORDS:
+            self._forget_rare_words()
+        asked_as = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(asked_as >= 0), np.full(len(words), -1)
+        places[asked_as[hits]] = hits
+        self.uses[hits] += 1
+
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(unseen))
+        spelled = unseen.to_numpy(zero_copy_only=False).tolist()
+        calls = (spelled[start : start + _WORDS_PER_CALL] for start in range(0, len(spelled), _WORDS_PER_CALL))
+        encoded = pa.array([ids for call in calls for ids in self._encode_words(call)], pa.binary())
+        self.words, self.ids = pa.concat_arrays([self.words, unseen]), pa.concat_arrays([self.ids, encoded])
+        self.uses = np.pad(self.uses, (0, len(unseen)))
+        # Each copy of the cache is a little larger than the last, so the allocator cannot reuse the old ones.
+        pa.default_memory_pool().release_unused()
+        return self.ids.take(places)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each non-null text, without added special tokens."""
         if not self.is_word_level:
-            return self._encode(texts)
-        trim_cache(self.ids_of, _CACHED_WORDS)
-        split_texts = [text.encode().split() for text in texts]
-        unseen = list(set().union(*split_texts).difference(self.ids_of))
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            words = unseen[start : start + _WORDS_PER_CALL]
-            self.ids_of.update(zip(words, self._encode_words([word.decode() for word in words])))
-        return [b"".join(map(self.ids_of.__getitem__, words)) for words in split_texts]
+            return self._encode(texts.to_pylist())
+        split_texts = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split_texts.values.dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split_texts.offsets, ids), b"").to_pylist()
 
 
 @lru_cache(maxsize=1)

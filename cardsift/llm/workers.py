@@ -76,13 +76,6 @@ def fields(struct: Column, names: Sequence[str]) -> dict[str, Column]:
     return {name: struct[name] for name in names}
 
 
-def trim_cache(cache: dict, max_entries: int) -> None:
-    """Halve a full cache. The oldest entries stay, as frequent keys tend to have come first."""
-    if len(cache) >= max_entries:
-        for _ in range(len(cache) - max_entries // 2):
-            cache.popitem()
-
-
 class Memo(dict):
     """The results of a function by argument, of bounded size. A hit costs no more than a dictionary lookup."""
 
@@ -91,6 +84,9 @@ class Memo(dict):
         self.function, self.max_entries = function, max_entries
 
     def __missing__(self, key: Hashable) -> Any:
-        trim_cache(self, self.max_entries)
+        if len(self) >= self.max_entries:
+            # The oldest half stays, as frequent keys tend to have come first.
+            for _ in range(len(self) // 2):
+                self.popitem()
         value = self[key] = self.function(key)
         return value

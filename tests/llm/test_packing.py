@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -23,8 +24,10 @@ def library_ids(texts, name=WORD_TOKENIZER):
 def test_the_cache_gives_the_librarys_ids_even_when_it_overflows(monkeypatch, name, is_word_level):
     monkeypatch.setattr(word_tokenizer, "_CACHED_WORDS", 4)
     tokenizer = word_tokenizer.WordTokenizer(tokenizer_file(name).read_text(encoding="utf-8"))
-    encoded = [np.frombuffer(tokenizer.encode([text or ""])[0], "<u4").tolist() for text in ODD_TEXTS]
-    assert (tokenizer.is_word_level, encoded) == (is_word_level, library_ids(ODD_TEXTS, name))
+    texts = pa.array([text or "" for text in ODD_TEXTS] * 2)
+    chunks = (texts[start : start + 2] for start in range(0, len(texts), 2))
+    encoded = [np.frombuffer(ids, "<u4").tolist() for chunk in chunks for ids in tokenizer.encode(chunk)]
+    assert (tokenizer.is_word_level, encoded) == (is_word_level, library_ids(ODD_TEXTS, name) * 2)
 
 
 @given(st.integers(1, 3000), st.integers(1, 700), st.sampled_from([0, 0.05, 0.5]))
