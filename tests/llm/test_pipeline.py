@@ -22,7 +22,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, medium_dir, tm
         -5: None,
         10**6: f"{clean[0]} more",
     }
-    added = pd.DataFrame({"doc_id": list(planted), "text": list(planted.values()), "n_chars": 0})
+    added = pd.DataFrame({"doc_id": list(planted), "text": list(planted.values())})
+    added["n_chars"] = [len(text or "") for text in added.text]
     pd.concat([docs, added]).to_parquet(tmp_path / "documents.parquet", index=False)
     marks.to_parquet(tmp_path / "labels.parquet")
 
