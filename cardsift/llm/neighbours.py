@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.binary_codes import Coder, unit_vectors
 from cardsift.llm.training_sample import draw
-from cardsift.llm.workers import ship_package
+from cardsift.llm.workers import prepare_workers
 from cardsift.operators.lookup import join_lookup
 from cardsift.sources.scratch import materialize
 
@@ -211,7 +211,7 @@ def _usable(vectors: DataFrame, n_dimensions: int | None = None) -> DataFrame:
 
 def _coded(vectors: DataFrame, coder: Coder) -> DataFrame:
     """The distinct usable rows, stored with their `code`."""
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     @F.arrow_udf("long")
     def code(embeddings: pa.Array) -> pa.Array:

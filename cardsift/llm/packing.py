@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardsift.llm.word_tokenizer import ID_TYPE, shared_tokenizer
-from cardsift.llm.workers import chunks, readable, ship_package
+from cardsift.llm.workers import chunks, prepare_workers, readable
 
 # Each worker ends on one part-filled sequence, so workers with very few documents are merged.
 _MIN_DOCS_PER_WORKER = 256
@@ -100,7 +100,7 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     end, pad = (np.array(token, ID_TYPE).tobytes() for token in (end_id, pad_id))
     id_type = docs.select("doc_id").dtypes[0][1]

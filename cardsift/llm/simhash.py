@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.records import as_records, one_copy_of
-from cardsift.llm.workers import per_value, readable, ship_package
+from cardsift.llm.workers import per_value, prepare_workers, readable
 from cardsift.operators.graph import connected_components
 from cardsift.operators.lookup import join_lookup
 from cardsift.sources.scratch import materialize
@@ -156,7 +156,7 @@ def link_fingerprints(
     Two have the same component if a chain of such links joins them. No task compares more than a few times
     `block_points` fingerprints with each other.
     """
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     tiles = tiles_of(fingerprints, max_distance, block_points)
     edges = tiles.mapInArrow(lambda batches: _span_tiles(batches, max_distance), "a long, b long")
     return connected_components(edges).withColumnRenamed("node", "fingerprint")

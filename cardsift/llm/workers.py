@@ -21,11 +21,14 @@ from cardsift.sources.scratch import scratch_path
 
 CHUNK_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * CHUNK_BYTES
+
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, including those that join the application later."""
     context = spark.sparkContext
     with _lock:
@@ -41,6 +44,16 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers and, unless the session has chosen a size, keep their batches small.
+
+    By default a batch holds 10,000 rows, which as texts take tens of megabytes several times over on both sides.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """The text as Python can take it: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -58,7 +71,7 @@ def per_value(start: Callable[[], Callable[[Any], Any]], values: Column, result_
 
     Each task calls `start` once to get the function, which is where tables are built and caches are opened.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     declared = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(declared)
 
