@@ -23,6 +23,7 @@ SAMPLED_PER_BLOCK = 16
 _HASHED_BLOCKS_PER_PARTITION = 16
 _PLACED_BLOCKS_PER_PARTITION = 2
 _SMALL_BLOCK_ROWS = 10_000
+_TINY_BLOCK_ROWS = 100
 _MIN_BLOCKS = 32
 _MAX_BLOCKS = 32_768
 _MAX_SAMPLE_ROWS = 4_000_000
@@ -92,11 +93,13 @@ def block_sample(
 ) -> DataFrame:
     """A sample of bounded size in which `per_block` rows stand for one block of the table.
 
-    There are `per_partition` blocks for each shuffle partition, or fewer if they would be tiny.
-    The table is counted, unless `n_rows` says roughly how long it is.
+    There are `per_partition` blocks for each shuffle partition, fewer if they would be small, and too few to give
+    every partition some only if they would be tiny. The table is counted, unless `n_rows` gives its rough length.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    useful_blocks = min(per_partition * shuffle_partitions(rows.sparkSession), n_rows // _SMALL_BLOCK_ROWS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    enough_to_share = min(_PLACED_BLOCKS_PER_PARTITION * partitions, n_rows // _TINY_BLOCK_ROWS)
+    useful_blocks = max(min(per_partition * partitions, n_rows // _SMALL_BLOCK_ROWS), enough_to_share)
     wanted = min(min(max(useful_blocks, _MIN_BLOCKS), _MAX_BLOCKS) * per_block, _MAX_SAMPLE_ROWS)
     return rows.sample(fraction=min(1.0, wanted / max(n_rows, 1)), seed=0)
 
