@@ -76,10 +76,11 @@ def decode_ids(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str], c
     return map_columns(rows, dictionary, "code", "id_value", {name: (name + code_suffix, name) for name in columns})
 
 
-def code_cards(cards: DataFrame, dictionary: DataFrame) -> DataFrame:
+def code_cards(cards: DataFrame, dictionary: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """In a table of each `cano` and its `holder`, replace the holder by `card_code` and `holder_code`."""
     columns = {"cano": ("cano", "card_code"), "chid": ("holder", "holder_code")}
-    return map_columns(cards, dictionary, "id_value", "code", columns, null_safe=True).drop("holder")
+    coded = map_columns(cards, dictionary, "id_value", "code", columns, null_safe=True, keys_from=keys_from)
+    return coded.drop("holder")
 
 
 def encode_with_merged_holders(rows: DataFrame, dictionary: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from cardsift.session import run_concurrently
 from cardsift.sources.dictionary import read_field_dictionary
 from cardsift.sources.keyed_table import GrowingTable, KeyedTable
 from cardsift.sources.outputs import JobFolder
-from cardsift.sources.scratch import materialize, scratch_scope
+from cardsift.sources.scratch import materialize, materialize_counted, scratch_scope
 from cardsift.sources.tables import read_exports, read_feed, table_paths
 
 FEED = "feed"
@@ -63,8 +63,8 @@ def refresh_card_gaps(spark: SparkSession, input_dir: str, output_dir: str | Non
     order = ["locdt", "loctm", "txkey"]
 
     def from_exports(exports: DataFrame) -> DataFrame:
-        newest = materialize(newest_per_key(exports, ["txkey"], [POSITION]).select("cano", *order))
-        return as_undelivered(with_gaps(newest, order).withColumn("old_gap", F.col("diff_locdt")))
+        newest, n_rows = materialize_counted(newest_per_key(exports, ["txkey"], [POSITION]).select("cano", *order))
+        return as_undelivered(with_gaps(newest, order, n_rows=n_rows).withColumn("old_gap", F.col("diff_locdt")))
 
     gaps = KeyedTable.from_exports(folder, ["txkey"], transactions, from_exports, sorted_by=["cano"])
     with scratch_scope(spark):
