@@ -10,6 +10,8 @@ Token ids are stored as bytes, four per id, unsigned and little-endian: `numpy.f
 import base64
 import math
 import struct
+import sys
+import unicodedata
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -17,6 +19,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import regex
+import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +32,26 @@ _CACHED_PIECES = 500_000
 _CACHED_PAIRS = 500_000
 
 
+class _Splitter:
+    """Finds the matches of a split pattern, with the letters and numbers that tokenizer libraries know.
+
+    The `regex` package is fast, but follows a later Unicode version, and takes for letters thousands of characters
+    that are mere signs to those libraries. The rare text with a recent character is therefore split by `tokenizers`.
+    """
+
+    def __init__(self, pattern: str):
+        self.find_all = regex.compile(pattern).findall
+        self.matches = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
+        every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        known = regex.findall(r"[\p{L}\p{M}\p{N}]", every_character)
+        self.recent = frozenset(character for character in known if unicodedata.category(character) == "Cn")
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or self.recent.isdisjoint(text):
+            return self.find_all(text)
+        return [piece for piece, _ in self.matches.pre_tokenize_str(text)]
+
+
 class ByteCodec:
     """Encodes and decodes by a rank file, whose lines hold a token in base64 and its rank."""
 
@@ -48,7 +71,7 @@ class ByteCodec:
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self.automaton.make_automaton()
 
-        self.split = regex.compile(split_pattern).findall
+        self.split = _Splitter(split_pattern)
         self.compatible = Memo(self._are_compatible, _CACHED_PAIRS)
         self.ids_of = Memo(self._encode_piece, _CACHED_PIECES)
 
@@ -124,7 +147,7 @@ def encode(text: Column | str, ranks_path: str | Path, split_pattern: str = SPLI
     """The token ids of each whole text, as bytes. A null or empty text has none.
 
     There are no special tokens: their spellings are ordinary text. `ranks_path` is read on the submitting machine.
-    What is a letter or a number goes by the Unicode version of the `regex` package.
+    What is a letter or a number goes by the Unicode version of the `tokenizers` package.
 
     Like `decode` and `round_trip`, this is an expression on one column: it needs no shuffle, and no other column,
     repeated row or empty table concerns it.

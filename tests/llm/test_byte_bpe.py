@@ -1,9 +1,11 @@
 import base64
 import hashlib
 import random
+import sys
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,11 +34,18 @@ def rank_file(*tokens: bytes) -> bytes:
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeinrst", max_size=80) | st.text("a.'s 0\n"))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("aeinrst", max_size=80) | st.text("a.'s 0\n"))
 def test_any_text_encodes_as_the_library_does_and_decodes_again(codec, library_ids, text):
     assert codec.round_trip(text) == (library_ids(text), text.encode())
 
 
+def test_letters_and_numbers_of_every_unicode_version_are_split_as_the_library_does(codec, library_ids):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A sign takes the apostrophe with it, while after a letter or a number that starts a contraction.
+    texts = (f"{character}'s" for character in characters)
+    assert [text for text in texts if codec.encode(text) != library_ids(text)] == []
+
+
 def test_runs_of_one_character_merge_from_the_left(codec, library_ids):
     for text in (character * length for character in "a.0 é😀" for length in range(1, 40)):
         assert codec.encode(text) == library_ids(text)
