@@ -30,6 +30,12 @@ WITH_GROWING_LOOKUPS = [
 ]
 
 
+def selected(request) -> list[str]:
+    """The jobs for which a test of this run needs the requesting fixture."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    return [test.callspec.params["name"] for test in tests if test.module is request.module]
+
+
 def compare_all(spark, names, input_dir) -> dict[str, Future]:
     """Run the comparisons side by side, as each alone leaves most cores idle."""
 
@@ -41,24 +47,24 @@ def compare_all(spark, names, input_dir) -> dict[str, Future]:
 
 
 @pytest.fixture(scope="module")
-def on_typical(spark, medium_dir):
-    return compare_all(spark, JOBS, medium_dir)
+def on_typical(request, spark, medium_dir):
+    return compare_all(spark, selected(request), medium_dir)
 
 
 @pytest.fixture(scope="module")
-def on_awkward(spark, awkward_dir):
-    return compare_all(spark, JOBS, awkward_dir)
+def on_awkward(request, spark, awkward_dir):
+    return compare_all(spark, selected(request), awkward_dir)
 
 
 @pytest.fixture(scope="module")
-def on_empty(spark, empty_dir):
-    return compare_all(spark, JOBS, empty_dir)
+def on_empty(request, spark, empty_dir):
+    return compare_all(spark, selected(request), empty_dir)
 
 
 @pytest.fixture(scope="module")
-def without_broadcasts(spark, awkward_dir):
+def without_broadcasts(request, spark, awkward_dir):
     with lookups_too_large_to_broadcast(spark):
-        return compare_all(spark, WITH_GROWING_LOOKUPS, awkward_dir)
+        return compare_all(spark, selected(request), awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
