@@ -6,24 +6,29 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.counts import count_rows
+from cardsift.operators.counts import count_rows, weighted
 from cardsift.operators.history import Running, add_history
 from cardsift.operators.lookup import join_lookup
-from cardsift.operators.relational import aggregate_to_rows, to_long
-from cardsift.sources.scratch import materialize
+from cardsift.operators.relational import to_long
+from cardsift.session import small_table
+from cardsift.sources.scratch import materialize, materialize_counted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def quantiles(rows: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float]) -> DataFrame:
-    """Per key, `n_known` and the named quantiles of the non-null values, interpolated linearly.
+def _sorted_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each key's distinct non-null values: `n_rows`, their running total `_end`, and the key's `n_known` and `mean`."""
+    counts, n_values = materialize_counted(count_rows(rows.where(F.col(column).isNotNull()), *keys, column))
+    value, n_known = F.col(column).cast("double"), F.sum("n_rows")
+    # Rounding must not move the mean of equal values away from them.
+    mean = F.least(F.greatest(F.sum(value * F.col("n_rows")) / n_known, F.min(value)), F.max(value))
+    totals = materialize(counts.groupBy(*keys).agg(n_known.alias("n_known"), mean.alias("mean")))
+    spans = add_history(counts, keys, [column], Running({"_end": (F.sum, F.col("n_rows"))}), n_rows=n_values)
+    return join_lookup(spans, totals, keys, "inner", null_safe=True, keys_from=counts)
 
-    Spark's `percentile` gathers all of a group's values in one task. Here a running count over the sorted
-    distinct values tells which of them stand at the wanted positions.
-    """
-    counts = materialize(count_rows(rows.where(F.col(column).isNotNull()), *keys, column))
-    totals = materialize(counts.groupBy(*keys).agg(F.sum("n_rows").alias("n_known")))
-    spans = add_history(counts, keys, [column], Running({"_end": (F.sum, F.col("n_rows"))}))
+
+def _quantiles(column: str, probabilities: Mapping[str, float]) -> list[Column]:
+    """Aggregates over a key's `_sorted_counts`."""
 
     def value_at(position: Column) -> Column:
         covers = (F.col("_end") - F.col("n_rows") <= position) & (position < F.col("_end"))
@@ -34,20 +39,31 @@ def quantiles(rows: DataFrame, keys: Sequence[str], column: str, probabilities:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    grouped = join_lookup(spans, totals, keys, "inner", null_safe=True).groupBy(*keys, "n_known")
-    return grouped.agg(*(quantile(probability).alias(name) for name, probability in probabilities.items()))
+    return [quantile(probability).alias(name) for name, probability in probabilities.items()]
+
+
+def quantiles(rows: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float]) -> DataFrame:
+    """Per key, `n_known` and the named quantiles of the non-null values, interpolated linearly.
+
+    Spark's `percentile` gathers all of a group's values in one task. Here a running count over the sorted
+    distinct values tells which of them stand at the wanted positions.
+    """
+    return _sorted_counts(rows, keys, column).groupBy(*keys, "n_known").agg(*_quantiles(column, probabilities))
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    numbers = {name: F.col(name).cast("double") for name in columns}
-    moments = {"n_known": F.count, "mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-    records = ({"column_name": name} | {key: of(numbers[name]) for key, of in moments.items()} for name in columns)
-    summary = aggregate_to_rows(rows, records)
-    quartiles = quantiles(to_long(rows, numbers), ["column_name"], "value", QUARTILES).drop("n_known")
-    return summary.join(quartiles, "column_name", "left").select(
-        "column_name", "n_known", "mean", "std", "min_value", *QUARTILES, "max_value"
+    """Count, mean, sample deviation, extremes and exact quartiles of each column, from one pass over the rows."""
+    values = to_long(rows, {name: F.col(name).cast("double") for name in columns})
+    squares = F.sum(F.col("n_rows") * (F.col("value") - F.col("mean")) ** 2)
+    by_column = _sorted_counts(values, ["column_name"], "value").groupBy("column_name", "n_known", "mean")
+    summary = by_column.agg(
+        F.sqrt(F.try_divide(squares, F.col("n_known") - 1)).alias("std"),
+        F.min("value").alias("min_value"),
+        *_quantiles("value", QUARTILES),
+        F.max("value").alias("max_value"),
     )
+    names = small_table(rows.sparkSession, zip(columns), "column_name string")
+    return names.join(summary, "column_name", "left").fillna({"n_known": 0})
 
 
 def value_ranges(rows: DataFrame, series: Sequence[str], column: str, n_bins: Column | int) -> DataFrame:
@@ -79,10 +95,12 @@ def with_bins(rows: DataFrame, ranges: DataFrame, series: Sequence[str], column:
     )
 
 
-def histogram(rows: DataFrame, series: Sequence[str], column: str, n_bins: Column | int = 10) -> DataFrame:
-    """Per series, equal-width bins from its own minimum to its maximum, empty bins included."""
+def histogram(
+    rows: DataFrame, series: Sequence[str], column: str, n_bins: Column | int = 10, weight: str | None = None
+) -> DataFrame:
+    """Per series, equal-width bins from its own minimum to its maximum, empty bins included. Rows may be `weighted`."""
     ranges = value_ranges(rows, series, column, n_bins)
-    counted = with_bins(rows, ranges, series, column).select(*series, "bin", F.lit(1).alias("n_rows"))
+    counted = with_bins(weighted(rows, weight), ranges, series, column).select(*series, "bin", "n_rows")
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1))).select(
         *series,
         "bin",

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import clock
-from cardsift.functions.payments import log_amount
+from cardsift.functions.payments import is_labelled, log_amount
 from cardsift.operators.counts import constant_by
 from cardsift.operators.relational import to_long
 from cardsift.operators.statistics import correlations, describe, histogram
+from cardsift.plans.summaries import summary_by
 from cardsift.schema import DOMESTIC_CURRENCY, MEASURE_FIELDS, OTHER
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_exports, read_labelled
 
 TIME_BINS = {"h_loctm": 24, "m_loctm": 60, "s_loctm": 60, "mins_loctm": 24}
@@ -21,8 +23,8 @@ def describe_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
     return describe(read_exports(spark, input_dir), MEASURE_FIELDS)
 
 
-def time_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Bin hour, minute, second and minute of the day for each class, to show when frauds happen."""
+@summary_by("loctm")
+def binned_times(counts: DataFrame) -> DataFrame:
     # The minute of the day is binned as whole seconds, so that values on an edge fall exactly.
     measures = {
         "h_loctm": clock.hour(),
@@ -30,12 +32,17 @@ def time_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
         "s_loctm": clock.second(),
         "mins_loctm": clock.seconds_of_day(),
     }
-    values = to_long(read_labelled(spark, input_dir), measures, keep=["label"], name="measure")
-    bins = histogram(values, ["measure", "label"], "value", constant_by("measure", TIME_BINS))
+    values = to_long(materialize(counts.where(is_labelled())), measures, keep=["label", "n_rows"], name="measure")
+    bins = histogram(values, ["measure", "label"], "value", constant_by("measure", TIME_BINS), weight="n_rows")
     unit = F.when(F.col("measure") == "mins_loctm", 60).otherwise(1)
     return bins.withColumns({edge: F.col(edge) / unit for edge in ("lower_edge", "upper_edge")})
 
 
+def time_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bin hour, minute, second and minute of the day for each class, to show when frauds happen."""
+    return binned_times.of(read_labelled(spark, input_dir))
+
+
 def amount_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bin the log amounts in the domestic and in an unknown currency, and the amounts above a million."""
     subsets = {

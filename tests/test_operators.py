@@ -14,7 +14,7 @@ from cardsift.operators.counts import count_rows, covering_codes, frequent_value
 from cardsift.operators.imputation import fill_constant, fill_sentinels, fit_sentinels
 from cardsift.operators.relational import add_derived, apply_per_group, drop_string_columns, split_by_null, update_where
 from cardsift.operators.risk import fraud_rate_by, sweep_rare_codes
-from cardsift.operators.statistics import correlations, histogram, quantiles
+from cardsift.operators.statistics import correlations, describe, histogram, quantiles
 from cardsift.schema import POSITION
 from cardsift.session import small_table
 from tests.scenarios import setting
@@ -129,6 +129,17 @@ def test_quantiles_interpolate(table):
     assert set(quartiles.collect()) == {("k", 4, 1.75, 3.25), (None, 1, 7, 7)}
 
 
+def test_a_description_is_exact_for_constant_offset_single_and_absent_values(table):
+    values = [(0.1, 1e15 + step, 5 if step == 1 else None, None) for step in (1, 2, 3)]
+    rows = table("flat double, offset double, single int, absent int", *values)
+    assert sorted(describe(rows, ["flat", "offset", "single", "absent"]).collect()) == [
+        ("absent", 0, *[None] * 7),
+        ("flat", 3, 0.1, 0, *[0.1] * 5),
+        ("offset", 3, 1e15 + 2, 1, *(1e15 + step for step in (1, 1.5, 2, 2.5, 3))),
+        ("single", 1, 5, None, *[5] * 5),
+    ]
+
+
 def test_the_last_bin_is_closed_and_a_constant_gets_one_bin(table):
     rows = table("series string, x int", *(("spread", x) for x in range(5)), ("flat", 3), ("flat", 3), ("none", None))
     assert sorted(histogram(rows, ["series"], "x", 2).collect()) == [
