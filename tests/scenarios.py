@@ -1,5 +1,7 @@
 """Conditions that small test data does not bring about by itself."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -26,6 +28,37 @@ def lookups_too_large_to_broadcast(spark):
     return setting(spark, BROADCAST_LIMIT_SETTING, "0")
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Have Spark forget one task's output of each shuffle that completes inside, as when its executor is lost.
+
+    The task then runs again, and its new output is read together with the old output of the others.
+    """
+    environment, finished, lost = spark._jsc.sc().env(), threading.Event(), set()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose_output(earlier: set[int]) -> None:
+        while not finished.wait(0.005):
+            for shuffle in shuffles() - earlier - lost:
+                status = tracker.shuffleStatuses().get(shuffle)
+                if status.isDefined() and not status.get().findMissingPartitions().size():
+                    status.get().removeMapOutput(0, executor)
+                    tracker.incrementEpoch()
+                    lost.add(shuffle)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose_output, shuffles())
+        try:
+            yield
+        finally:
+            finished.set()
+    losing.result()
+    assert lost
+
+
 def _stop():
     raise InterruptedError("stopped on purpose")
 
