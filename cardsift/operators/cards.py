@@ -113,7 +113,8 @@ def revise_gaps(
 
     touched = materialize(touched)
     stored = find_stored(touched.select("cano"))
-    matters = starts_day | F.array_contains("_lost_first", F.col("locdt"))
+    # Where no day can lose its first row, the condition is on the stored rows alone, and reaches their scan.
+    matters = starts_day if replaced is None else starts_day | F.array_contains("_lost_first", F.col("locdt"))
     on_touched_cards = materialize(join_lookup(stored, touched, ["cano"], "inner").where(matters))
     is_settled = F.col("locdt") < F.col("_from_day")
     last_settled_day = on_touched_cards.where(is_settled).groupBy("cano").agg(F.max("locdt").alias("locdt"))
