@@ -84,12 +84,14 @@ _SUMMARIES = {
     categories.currencies_by_country: categories.country_currencies,
     categories.daily_share_by_class: categories.daily_shares,
     categories.frequent_mcc_by_class: categories.common_categories,
+    quantities.time_histograms: quantities.binned_times,
     overview.row_null_histogram: overview.gaps_per_row,
     overview.distribution_when_missing: overview.forms_without_currency,
     risk_segments.hourly_fraud_rate: risk_segments.hourly_rates,
     risk_segments.frequent_mcc_fraud_rate: risk_segments.busy_category_rates,
     risk_segments.cross_class_rank: risk_segments.category_ranks(),
     risk_segments.top_cities_class_counts: risk_segments.busiest_cities(),
+    risk_segments.rarest_currencies: risk_segments.least_billed_currencies(),
 }
 
 

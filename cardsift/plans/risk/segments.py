@@ -33,6 +33,7 @@ HIGH_VOLUME_ROWS = 100_000
 MULTI_CURRENCY_COUNTRY = 126
 TOP_CATEGORIES = 10
 TOP_CITIES = 10
+RAREST_CURRENCIES = 20
 
 
 def _findings(transactions: DataFrame) -> DataFrame:
@@ -151,10 +152,18 @@ def city_fraud_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     return domestic_city_frauds(read_labelled(spark, input_dir))
 
 
+def least_billed_currencies(country: int = MULTI_CURRENCY_COUNTRY, top: int = RAREST_CURRENCIES) -> Summary:
+    @summary_by("stocn", "csmcu")
+    def ranked(counts: DataFrame) -> DataFrame:
+        billed = counts.where(is_labelled() & (F.col("stocn") == country) & F.col("csmcu").isNotNull())
+        rarest = top_rows(fraud_rate_from(billed, "csmcu"), ["n_rows", "csmcu"], top)
+        return rarest.select("csmcu", "place", "n_rows", "frauds", total_within("frauds").alias("total_frauds"))
+
+    return ranked
+
+
 def rarest_currencies(
-    spark: SparkSession, input_dir: str, country: int = MULTI_CURRENCY_COUNTRY, top: int = 20
+    spark: SparkSession, input_dir: str, country: int = MULTI_CURRENCY_COUNTRY, top: int = RAREST_CURRENCIES
 ) -> DataFrame:
     """Find the rarest currencies billed in one country, and the frauds they account for there."""
-    billed = read_labelled(spark, input_dir).where((F.col("stocn") == country) & F.col("csmcu").isNotNull())
-    rarest = top_rows(fraud_rate_by(billed, "csmcu"), ["n_rows", "csmcu"], top)
-    return rarest.select("csmcu", "place", "n_rows", "frauds", total_within("frauds").alias("total_frauds"))
+    return least_billed_currencies(country, top).of(read_labelled(spark, input_dir))
