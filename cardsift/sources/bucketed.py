@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.sources import files
 
-ROWS_PER_BUCKET = 4_000_000
+# One task sorts and writes a whole bucket, and a join reads it in one. This is about 150 MB of transactions.
+ROWS_PER_BUCKET = 500_000
 
 _MAX_BUCKETS = 100_000
 _LAYOUT_FILE = "_layout.json"

@@ -110,3 +110,9 @@ def test_a_scope_removes_the_scratch_tables_made_inside_it_and_no_others(spark):
         inner = [file_of_a_new_table(), *run_concurrently(spark, file_of_a_new_table)]
         assert all(path.exists() for path in inner)
     assert outer.exists() and not any(path.exists() for path in inner)
+
+
+def test_a_million_rows_are_not_left_to_one_bucket(spark, tmp_path):
+    table = KeyedTable.from_exports(JobFolder(spark, tmp_path), ["id"], spark.range(1_200_000), lambda exports: exports)
+    sizes = [spark.read.parquet(path).count() for path in table.read().inputFiles()]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
