@@ -28,3 +28,24 @@ def test_tasks_grow_with_a_training_set_before_their_number_does(spark):
 def test_fewer_fits_run_together_as_their_rows_grow():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
     assert [training.fits_at_once(cluster, n_rows, 17) for n_rows in (0, 10**6, 10**7, 10**8)] == [16, 16, 2, 1]
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (grid_search, {"trees": 1, "grid": [Setting(1), Setting(2)]}),
+    ],
+)
+def test_fits_take_turns_when_memory_holds_only_one(spark, awkward_dir, monkeypatch, job, options):
+    fit, spans = JavaEstimator._fit, []
+
+    def timed_fit(self, rows):
+        start = time.monotonic()
+        model = fit(self, rows)
+        spans.append((start, time.monotonic()))
+        return model
+
+    monkeypatch.setattr(JavaEstimator, "_fit", timed_fit)
+    monkeypatch.setattr(training, "_CACHE_BYTES_PER_CORE", 1)
+    job(spark, awkward_dir, **options)
+    assert len(spans) > 1 and all(end <= start for (_, end), (start, _) in zip(spans, spans[1:]))
