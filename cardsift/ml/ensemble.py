@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import hour
 from cardsift.functions.payments import channel, log_amount
 from cardsift.ml.boosting import Booster
-from cardsift.ml.training import balanced_training_set, feature_array
+from cardsift.ml.training import balanced_training_set, feature_array, fits_at_once
 from cardsift.schema import AMOUNT_FIELDS, CODE_FIELDS, FLAG_FIELDS, NUMERIC_FIELDS, OTHER
-from cardsift.session import run_concurrently
+from cardsift.session import map_concurrently
 
 _FOREST_TREES = 100
 _FOREST_DEPTH = 7
@@ -59,12 +59,13 @@ def fit_ensemble(labelled: DataFrame, trees: int, seed: int) -> list[Transformer
     inputs = _inputs()
     training = balanced_training_set(labelled.withColumns(inputs).select("row_ord", "label", *inputs), ["row_ord"])
     forest = RandomForestClassifier(numTrees=_FOREST_TREES, maxDepth=_FOREST_DEPTH, weightCol="weight", seed=seed)
-    return run_concurrently(
-        labelled.sparkSession,
+    fits = (
         lambda: _linear_learner().fit(training),
         lambda: forest.fit(training),
         lambda: Booster(trees, seed).fit(labelled),
     )
+    at_once = fits_at_once(labelled.sparkSession, labelled.count(), len(NUMERIC_FIELDS), _FOREST_TREES)
+    return map_concurrently(labelled.sparkSession, lambda fit: fit(), fits, at_once)
 
 
 def with_votes(rows: DataFrame, models: Sequence[Transformer], names: Sequence[str]) -> DataFrame:
