@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.ml.boosting import DEFAULT_SEED, DEFAULT_TREES, Booster, Setting
 from cardsift.ml.metrics import confusion_counts, cut_off_curve, with_rates
+from cardsift.ml.training import fits_at_once
 from cardsift.operators.lookup import join_lookup
 from cardsift.operators.relational import aggregate_to_rows, stack
 from cardsift.operators.risk import fraud_rate_by
@@ -52,7 +53,8 @@ def backtest_by_week(
 
     blanks = F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("prediction")
     unscored = labelled.where(~F.col("week").isin(learnable)).select(*identity, *blanks)
-    rows = stack(unscored, *map_concurrently(spark, stored_scores, learnable))
+    at_once = fits_at_once(spark, max((train_rows for _, train_rows in pasts), default=0), len(booster.predictors))
+    rows = stack(unscored, *map_concurrently(spark, stored_scores, learnable, at_once))
 
     def summarise() -> DataFrame:
         counts = aggregate_to_rows(rows.where(F.col("score").isNotNull()), [confusion_counts()], by=["week"])
