@@ -8,18 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.ratios import as_written
-from cardsift.ml.training import NothingToLearnError, feature_array, training_set
+from cardsift.ml.training import NothingToLearnError, feature_array, fits_at_once, training_set
 from cardsift.operators.counts import count_codes, covering_among
 from cardsift.operators.encoding import apply_scales, encode_frequencies, fit_scales
 from cardsift.operators.imputation import fill_constant
 from cardsift.operators.lookup import map_columns
 from cardsift.operators.relational import drop_string_columns
 from cardsift.operators.sampling import is_drawn
-from cardsift.schema import POSITION
+from cardsift.schema import NUMERIC_FIELDS, POSITION
 from cardsift.sources.outputs import JobFolder
 
 # The fields that forests fill, in order, with the share of known rows that their classes may cover.
@@ -42,6 +42,10 @@ class ForestSettings:
     def sample_size(self, n_rows: int) -> int:
         return round(as_written(self.sample_share) * n_rows)
 
+    def forests_at_once(self, spark: SparkSession, n_rows: int) -> int:
+        """How many such forests may learn side by side, each from its sample of `n_rows` transactions."""
+        return fits_at_once(spark, self.sample_size(n_rows), len(NUMERIC_FIELDS), self.trees)
+
 
 @dataclass(frozen=True)
 class PredictorEncoding:

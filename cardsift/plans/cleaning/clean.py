@@ -118,9 +118,10 @@ def stored_cleaner(
             imputer.save(home)
         return imputer
 
-    # No forest reads a field that an earlier one fills, so they can all be trained at the same time.
+    # No forest reads a field that an earlier one fills, so as many as fit in memory can be trained together.
     targets = folder.record("incomplete_targets", incomplete_targets)
-    return Cleaner(sentinels, map_concurrently(folder.spark, stored_imputer, targets), encoding)
+    at_once = forest.forests_at_once(folder.spark, census.n_rows)
+    return Cleaner(sentinels, map_concurrently(folder.spark, stored_imputer, targets, at_once), encoding)
 
 
 def open_learning_job(
