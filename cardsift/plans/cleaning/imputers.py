@@ -86,7 +86,7 @@ def forest_imputer_check(spark: SparkSession, input_dir: str, forest: ForestSett
             F.lit(target).alias("target"), "row_ord", "true_code", F.col(target).alias("filled_code")
         )
 
-    return stack(*map_concurrently(spark, check, TARGET_COVERAGE))
+    return stack(*map_concurrently(spark, check, TARGET_COVERAGE, forest.forests_at_once(spark, labelled.count())))
 
 
 def impute_chosen_field(

@@ -34,6 +34,7 @@ def test_fewer_fits_run_together_as_their_rows_grow():
     ("job", "options"),
     [
         (clean_transactions, {"forest": SMALL_FOREST}),
+        (forest_imputer_check, {"forest": SMALL_FOREST}),
         (ensemble_score, {"trees": 1}),
         (backtest_by_week, {"trees": 1}),
         (grid_search, {"trees": 1, "grid": [Setting(1), Setting(2)]}),
