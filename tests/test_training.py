@@ -25,6 +25,19 @@ def test_tasks_grow_with_a_training_set_before_their_number_does(spark):
     assert tasks == [1, 4, 12, 12, 60]
 
 
+def test_a_large_training_set_finds_the_same_stop_without_the_shortest_trial(monkeypatch):
+    losses, tried = [1 - min(tree, 55) / 100 for tree in range(1, 501)], []
+
+    def grow(self, rows, setting, n_trees):
+        tried.append(n_trees)
+        return SimpleNamespace(evaluateEachIteration=lambda watched: losses[:n_trees])
+
+    monkeypatch.setattr(Booster, "grow", grow)
+    small, large = (TrainingSet("whole", "unwatched", "watched", n_rows) for n_rows in (1_000, 1_000_000))
+    assert Booster().trees_needed(small, Setting()) == Booster().trees_needed(large, Setting()) == 55
+    assert tried == [40, 80, 80]
+
+
 def test_fewer_fits_run_together_as_their_rows_grow():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
     assert [training.fits_at_once(cluster, n_rows, 17) for n_rows in (0, 10**6, 10**7, 10**8)] == [16, 16, 2, 1]
