@@ -1,8 +1,8 @@
 """Scoring transactions as they arrive."""
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.ml.binned import load_model
 from cardsift.ml.boosting import DEFAULT_SEED, DEFAULT_TREES, Booster
 from cardsift.sources.outputs import JobFolder
 from cardsift.sources.tables import read_labelled, stream_table
@@ -23,7 +23,7 @@ def stream_score(
     """
     folder = JobFolder.open(spark, output_dir, "stream_score", seed=seed, trees=trees)
     booster = Booster(trees, seed)
-    model = GBTClassificationModel.load(folder.model("model", lambda: booster.fit(read_labelled(spark, input_dir))))
+    model = load_model(spark, folder.model("model", lambda: booster.fit(read_labelled(spark, input_dir))))
     arriving = stream_table(spark, input_dir, "txn_unlabelled", files_per_batch)
     scored = booster.score(model, arriving).select("row_ord", "txkey", "score", "prediction")
     catch_up(scored.writeStream.format("parquet").option("path", folder.path_of("predictions")), folder)

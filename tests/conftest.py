@@ -2,7 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
+from cardsift.ml import binned, forest_imputer
 from cardsift.session import build_session
 from tests.builders import awkward_tables, write_inputs
 
@@ -54,3 +56,12 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def every_set_is_large(monkeypatch) -> None:
+    """Has even small training sets binned, into several blocks, and fails any booster or imputer left to MLlib."""
+    monkeypatch.setattr(binned, "_LARGE_SET_ROWS", 0)
+    monkeypatch.setattr(binned, "_ROWS_PER_BLOCK", 256)
+    monkeypatch.setattr(GBTClassifier, "fit", None)
+    monkeypatch.setattr(forest_imputer, "RandomForestClassifier", None)
