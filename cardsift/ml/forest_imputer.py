@@ -1,17 +1,21 @@
 """Filling a missing code with a random forest's prediction from the row's other numeric fields.
 
 The label is never a predictor: a fill that depended on it would carry the answer into the fraud model.
+MLlib grows the forests of small samples, and `binned_forest` those of large ones.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.ratios import as_written
+from cardsift.ml.binned import bin_rows, is_large, load_model
+from cardsift.ml.binned_forest import forest_parts, grow_forest
 from cardsift.ml.training import NothingToLearnError, feature_array, fits_at_once, training_set
 from cardsift.operators.counts import count_codes, covering_among
 from cardsift.operators.encoding import apply_scales, encode_frequencies, fit_scales
@@ -58,10 +62,13 @@ class PredictorEncoding:
         shares = {name: (name, f"_{name}_share") for name in self.categorical}
         return map_columns(rows, self.frequencies, "code", "share", shares)
 
-    def vector(self, predictors: Sequence[str]) -> Column:
+    def array(self, predictors: Sequence[str]) -> Column:
         """The predictors of a row that has been through `with_shares`. Trees need no scaling."""
         columns = [f"_{name}_share" if name in self.categorical else name for name in predictors]
-        return array_to_vector(feature_array(columns, MISSING_PREDICTOR))
+        return feature_array(columns, MISSING_PREDICTOR)
+
+    def vector(self, predictors: Sequence[str]) -> Column:
+        return array_to_vector(self.array(predictors))
 
 
 @dataclass(frozen=True)
@@ -69,7 +76,7 @@ class ForestImputer:
     target: str
     predictors: Sequence[str]
     codes: Sequence[int]
-    forest: RandomForestClassificationModel
+    forest: Model
 
     def save(self, folder: JobFolder) -> None:
         folder.record("inputs", lambda: {"target": self.target, "predictors": self.predictors, "codes": self.codes})
@@ -80,7 +87,7 @@ class ForestImputer:
         """The imputer saved in the folder, if saving it was completed."""
         if not folder.has("forest"):
             return None
-        forest = RandomForestClassificationModel.load(folder.path_of("forest"))
+        forest = load_model(folder.spark, folder.path_of("forest"))
         return cls(**folder.read_record("inputs"), forest=forest)
 
 
@@ -139,14 +146,20 @@ def fit_imputer(
     if not n_sampled:
         raise NothingToLearnError(f"Cannot impute {target}: too few known values to draw a training sample")
     sample = rows.where(in_training_sample(rows, ids, target, codes, settings) if in_sample is None else in_sample)
+    encoded, place = encoding.with_shares(sample), F.array_position(F.lit(codes), F.col(target)) - 1.0
+
+    if is_large(n_sampled):
+        tagged = encoded.withColumns({"features": encoding.array(predictors), "tag": place, "weight": F.lit(1.0)})
+        binned = bin_rows(tagged, ids, n_sampled, forest_parts(n_sampled))
+        shape = settings.trees, settings.max_depth, settings.min_leaf, settings.predictor_share
+        forest = grow_forest(binned, len(codes), *shape, settings.seed)
+        binned.release()
+        return ForestImputer(target, list(predictors), codes, forest)
 
     # MLlib takes the number of classes from this metadata, and without it allows only a hundred.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(codes), 2)}}
-    examples = encoding.with_shares(sample).select(
-        *ids,
-        encoding.vector(predictors).alias("features"),
-        (F.array_position(F.lit(codes), F.col(target)) - 1.0).alias("label", metadata=classes),
-    )
+    label = place.alias("label", metadata=classes)
+    examples = encoded.select(*ids, encoding.vector(predictors).alias("features"), label)
     learner = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
