@@ -64,6 +64,28 @@ def test_a_trial_reports_the_watched_loss_and_decides_the_number_of_trees(rows,
     assert len(booster.fit(rows, Setting(1, 0.5)).trees) == boosting.stopping_point(trial.losses)
 
 
+def test_cached_margins_are_carried_forward_and_give_the_trees_of_fresh_ones(rows, every_set_is_large, monkeypatch):
+    booster, setting = Booster(predictors=PREDICTORS), Setting(1)
+    training, n_trees = booster.training_set(rows), {setting: 7}
+    monkeypatch.setattr(binned_boosting, "_TREES_PER_REFRESH", 1)
+
+    def grow():
+        visits = rows.sparkSession.sparkContext.accumulator(0)
+
+        def counted(sums, bins, trees):
+            visits.add(len(sums) * len(trees))
+            return add_trees(sums, bins, trees)
+
+        monkeypatch.setattr(binned_boosting, "add_trees", counted)
+        model = dict(booster.grow_together(training, n_trees))[setting]
+        return model.trees, visits.value / training.sizes.sum()
+
+    carried, trees_per_row = grow()
+    assert trees_per_row == 6
+    monkeypatch.setattr(binned_boosting, "_REFRESHES_PER_LINEAGE", 2)
+    np.testing.assert_equal(grow()[0], carried)
+
+
 def test_a_frequent_value_does_not_use_up_the_bins():
     for frequent in (0, 50, 99):
         values = np.concatenate([np.arange(100.0), np.full(5_000, frequent)])
