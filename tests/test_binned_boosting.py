@@ -86,6 +86,32 @@ def test_cached_margins_are_carried_forward_and_give_the_trees_of_fresh_ones(row
     np.testing.assert_equal(grow()[0], carried)
 
 
+def test_settings_grow_in_the_passes_of_the_trial_that_stops_them(rows, every_set_is_large, monkeypatch):
+    monkeypatch.setattr(boosting, "WARM_UP_TREES", 2)
+    monkeypatch.setattr(boosting, "PATIENCE", 2)
+    booster, gentle, fast = Booster(predictors=PREDICTORS), Setting(1, 0.25), Setting(1, 0.5)
+    training = booster.training_set(rows)
+    needed = booster.trees_needed(training, gentle)
+    expected = dict(booster.grow_together(training, {gentle: needed, fast: (needed + 1) // 2}))
+    count_level, passes = binned_boosting._count_level, []
+    monkeypatch.setattr(binned_boosting, "_count_level", lambda *level: passes.append(1) or count_level(*level))
+    together = dict(booster.grow_together(training, {gentle: 500, fast: 250}, stopped_by=gentle))
+    assert needed > 3 and len(passes) <= needed + 3
+    for setting, model in expected.items():
+        np.testing.assert_equal(together[setting].trees, model.trees)
+
+
+def test_settings_are_counted_once_until_their_trees_differ(rows, every_set_is_large, monkeypatch):
+    booster, n_trees = Booster(predictors=PREDICTORS), {Setting(2, 0.1, leaf): 2 for leaf in (1, 2, 900)}
+    training, count_level, counted = booster.training_set(rows), binned_boosting._count_level, []
+    monkeypatch.setattr(binned_boosting, "_count_level", lambda *level: counted.append(level[1]) or count_level(*level))
+    together = dict(booster.grow_together(training, n_trees))
+    assert len(counted[0]) == 1 and max(map(len, counted)) == 2
+    for setting in n_trees:
+        alone = dict(booster.grow_together(training, {setting: 2}))
+        np.testing.assert_equal(together[setting].trees, alone[setting].trees)
+
+
 def test_a_frequent_value_does_not_use_up_the_bins():
     for frequent in (0, 50, 99):
         values = np.concatenate([np.arange(100.0), np.full(5_000, frequent)])
