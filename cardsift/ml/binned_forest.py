@@ -40,7 +40,10 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _GrowingTree:
+    """`has_class` tells which classes may occur in each of the nodes that are `waiting` to be split."""
+
     random: np.random.Generator
+    has_class: np.ndarray
     splits: np.ndarray = field(default_factory=root_only)
     shares: list[np.ndarray] = field(default_factory=list)
     waiting: np.ndarray = field(default_factory=lambda: np.zeros(1, int))
@@ -55,29 +58,33 @@ class _GrowingTree:
         self.shares.append(_shares(counts))
         is_open = (self.splits[first_child:, 3] < max_depth) & (np.count_nonzero(counts, axis=1) > 1)
         self.waiting = np.concatenate([self.waiting[len(chosen) :], first_child + np.flatnonzero(is_open)])
+        self.has_class = np.concatenate([self.has_class[len(chosen) :], counts[is_open] > 0])
 
 
-def _find_splits(blocks: RDD, levels: dict[int, tuple], classes: int, min_leaf: int, seed: int) -> dict[int, tuple]:
-    """The `purest_splits` of each tree, whose level is given as its splits, nodes and choices of predictors."""
-    context, n_nodes = blocks.context, {tree: len(nodes) for tree, (_, nodes, _) in levels.items()}
+def _find_splits(blocks: RDD, levels: dict[int, tuple], min_leaf: int, seed: int) -> dict[int, tuple]:
+    """The `purest_splits` of each tree, whose level is its splits, nodes, choices of predictors and `has_class`."""
+    context = blocks.context
+    shared = context.broadcast(levels)
 
-    def counts_of(some_levels: list[tuple[int, tuple]]) -> RDD:
+    def counts_of(trees: list[int]) -> RDD:
         def count(own: Iterator[Block]) -> Iterator[tuple]:
             own = list(own)
-            for tree, level in some_levels:
+            for tree in trees:
                 copies = (bootstrap_copies(generator(seed, tree, *key), len(labels)) for key, _, labels in own)
-                yield tree, class_histograms(zip(own, copies), *level, classes)
+                yield tree, class_histograms(zip(own, copies), *shared.value[tree])
 
         return blocks.mapPartitions(count)
 
     def choose(counted: tuple) -> tuple:
         tree, parts = counted
-        return tree, purest_splits(parts, n_nodes[tree], classes, min_leaf)
+        return tree, purest_splits(parts, shared.value[tree][-1], min_leaf)
 
     n_tasks = _TASKS_PER_CORE * context.defaultParallelism
     n_groups = min(math.ceil(n_tasks / blocks.getNumPartitions()), len(levels))
-    counts = context.union([counts_of(list(levels.items())[group::n_groups]) for group in range(n_groups)])
-    return counts.groupByKey(min(n_tasks, len(levels)), int).map(choose).collectAsMap()
+    counts = context.union([counts_of(list(levels)[group::n_groups]) for group in range(n_groups)])
+    found = counts.groupByKey(min(n_tasks, len(levels)), int).map(choose).collectAsMap()
+    shared.destroy()
+    return found
 
 
 def grow_forest(
@@ -86,14 +93,16 @@ def grow_forest(
     """Learn the rows' tags. Each tree has its own bootstrap sample, and each node its own draw of predictors."""
     if n_trees < 1 or max_depth < 0 or min_leaf < 1 or not 0 < predictor_share <= 1:
         raise ValueError("A forest needs trees >= 1, max_depth >= 0, min_leaf >= 1 and 0 < predictor_share <= 1")
-    trees, n_predictors = [_GrowingTree(generator(seed, number)) for number in range(n_trees)], len(rows.edges)
+    trees = [_GrowingTree(generator(seed, number), np.ones((1, classes), bool)) for number in range(n_trees)]
+    n_predictors = len(rows.edges)
     most_nodes = max(_CELLS_PER_TREE // (math.ceil(predictor_share * n_predictors) * classes * BINS), 1)
 
     def next_level(tree: _GrowingTree) -> tuple:
         nodes = tree.waiting[:most_nodes]
-        return tree.splits, nodes, draw_predictors(tree.random, len(nodes), n_predictors, predictor_share).T.copy()
+        choices = draw_predictors(tree.random, len(nodes), n_predictors, predictor_share).T.copy()
+        return tree.splits, nodes, choices, tree.has_class[:most_nodes]
 
     while levels := {number: next_level(tree) for number, tree in enumerate(trees) if len(tree.waiting)}:
-        for number, found in _find_splits(rows.blocks, levels, classes, min_leaf, seed).items():
+        for number, found in _find_splits(rows.blocks, levels, min_leaf, seed).items():
             trees[number].split(levels[number][2], found, max_depth)
     return BinnedForestModel(rows.edges, [(tree.splits, np.concatenate(tree.shares)) for tree in trees])

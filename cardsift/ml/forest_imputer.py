@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.ratios import as_written
-from cardsift.ml.binned import bin_rows, is_large, load_model
+from cardsift.ml.binned import bin_rows, is_large, load_model, most_unbinned
 from cardsift.ml.binned_forest import forest_parts, grow_forest
 from cardsift.ml.training import NothingToLearnError, feature_array, fits_at_once, training_set
 from cardsift.operators.counts import count_codes, covering_among
@@ -47,8 +47,11 @@ class ForestSettings:
         return round(as_written(self.sample_share) * n_rows)
 
     def forests_at_once(self, spark: SparkSession, n_rows: int) -> int:
-        """How many such forests may learn side by side, each from its sample of `n_rows` transactions."""
-        return fits_at_once(spark, self.sample_size(n_rows), len(NUMERIC_FIELDS), self.trees)
+        """How many such forests may learn side by side, each from its sample of `n_rows` transactions.
+
+        Only MLlib's need take turns. Binned rows take a byte per predictor, and are read once for many trees.
+        """
+        return fits_at_once(spark, most_unbinned(self.sample_size(n_rows)), len(NUMERIC_FIELDS), self.trees)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,12 @@
 """Filling delivered transactions with forests that were grown on binned rows."""
 
+from types import SimpleNamespace
+
+import numpy as np
+
+from cardsift.ml.binned import root_only
 from cardsift.ml.forest_imputer import TARGET_COVERAGE, ForestSettings
+from cardsift.ml.histograms import BINS, class_histograms, purest_splits
 from cardsift.plans.cleaning.clean import stored_cleaner
 from cardsift.sources.dictionary import read_field_dictionary
 from cardsift.sources.outputs import JobFolder
@@ -22,3 +28,17 @@ def test_forests_loaded_again_fill_the_feed_as_when_fitted(spark, tmp_path, ever
     assert fills() == fitted and len(fitted) == len(tables["txn_feed"])
     for target in TARGET_COVERAGE:
         assert {row[target] for row in fitted} <= {row[0] for row in exports.select(target).dropna().collect()}
+
+
+def test_forests_on_binned_rows_learn_side_by_side():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert ForestSettings().forests_at_once(cluster, 10**8) >= len(TARGET_COVERAGE)
+
+
+def test_a_node_has_cells_only_for_the_classes_that_it_holds():
+    block = (0, 0), np.array([[0, 0, 5]], np.uint8), np.array([7, 7, 300], np.uint16)
+    has_class, root, choices = np.isin(np.arange(500), [7, 300])[None], np.array([0]), np.array([[0]])
+    counted = class_histograms([(block, np.array([1, 2, 4]))], root_only(), root, choices, has_class)
+    assert [len(np.unpackbits(bitmap)) for bitmap, _ in counted] == [2 * BINS]
+    chosen, cuts, sides = purest_splits([counted], has_class, 1)
+    assert (chosen[0], cuts[0], sides[0, 0, 7], sides[0, 1, 300], sides.sum()) == (0, 0, 3, 4, 7)
