@@ -26,7 +26,7 @@ class BinnedForestModel(BinnedTrees):
     """Its `prediction` is the class with the highest mean share in a row's leaves."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("prediction", self._from_sums(lambda shares: shares.argmax(1)))
+        return dataset.withColumn("prediction", self._from_sums(dataset, lambda shares: shares.argmax(1)))
 
 
 def forest_parts(n_rows: int) -> int:
