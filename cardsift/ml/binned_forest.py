@@ -7,13 +7,23 @@ chosen, and only those come back to the driver.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from cardsift.ml.binned import BinnedRows, BinnedTrees, draw_predictors, root_only, with_children
-from cardsift.ml.histograms import BINS, Block, bootstrap_copies, class_histograms, generator, purest_splits
+from cardsift.ml.histograms import (
+    BINS,
+    Block,
+    add_deep_trees,
+    bootstrap_copies,
+    class_histograms,
+    generator,
+    purest_splits,
+    top_levels,
+)
 
 # Bounds a task's memory. A level with more nodes than this allows takes several jobs.
 _CELLS_PER_TREE = 32_000_000
@@ -26,7 +36,8 @@ class BinnedForestModel(BinnedTrees):
     """Its `prediction` is the class with the highest mean share in a row's leaves."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("prediction", self._from_sums(dataset, lambda shares: shares.argmax(1)))
+        add = partial(add_deep_trees, tops=[top_levels(splits, len(self.edges)) for splits, _ in self.trees])
+        return dataset.withColumn("prediction", self._from_sums(dataset, lambda shares: shares.argmax(1), add))
 
 
 def forest_parts(n_rows: int) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.ratios import as_written
-from cardsift.ml.binned import bin_rows, is_large, load_model, most_unbinned
+from cardsift.ml.binned import apply_model, bin_rows, is_large, load_model, most_unbinned
 from cardsift.ml.binned_forest import forest_parts, grow_forest
 from cardsift.ml.training import NothingToLearnError, feature_array, fits_at_once, training_set
 from cardsift.operators.counts import count_codes, covering_among
@@ -179,7 +179,7 @@ def fill_with_imputers(rows: DataFrame, imputers: Sequence[ForestImputer], encod
     fills: dict[str, Column] = {}
     for imputer in imputers:
         guess = f"_{imputer.target}_guess"
-        predicted = imputer.forest.transform(guessed.withColumn("features", encoding.vector(imputer.predictors)))
+        predicted = apply_model(imputer.forest, guessed, encoding.array(imputer.predictors))
         guessed = predicted.select(*guessed.columns, F.col("prediction").cast("int").alias(guess))
         fills[imputer.target] = F.coalesce(imputer.target, F.get(F.lit(list(imputer.codes)), guess))
     return guessed.withColumns(fills).select(*rows.columns)

@@ -1,8 +1,12 @@
 """Imputing a chosen field with a forest that is grown on binned rows."""
 
+import numpy as np
+import pytest
 from pyspark import SparkContext
 
+from cardsift.ml.binned import root_only, with_children
 from cardsift.ml.forest_imputer import ForestSettings
+from cardsift.ml.histograms import BINS, add_deep_trees, top_levels
 from cardsift.plans.cleaning.imputers import impute_chosen_field
 from tests.builders import transaction, write_inputs
 from tests.comparison import by_row_key
@@ -18,3 +22,19 @@ def test_codes_are_learned_alike_on_any_cluster_and_in_any_order(spark, tmp_path
 
     few = imputed(1, rows)
     assert few.equals(imputed(6, rows[::-1])) and (few.predicted_code == few.recorded_code).mean() > 0.9
+
+
+@pytest.mark.parametrize(("depth", "n_rows"), [(0, 5), (3, 0), (3, 1), (8, 203), (12, 203)])
+def test_bitmaps_send_each_row_to_the_leaf_that_its_own_walk_reaches(depth, n_rows):
+    random, splits = np.random.default_rng(0), root_only()
+    for level in range(depth):
+        nodes = np.delete(np.flatnonzero(splits[:, 3] == level), slice(2, None, 7))
+        splits = with_children(splits, nodes, random.integers(5, size=len(nodes)), random.integers(31, size=len(nodes)))
+    bins, values = random.integers(BINS, size=(5, n_rows), dtype=np.uint8), random.random((len(splits), 3))
+
+    def walk(row, node=0):
+        predictor, cut, left, _ = splits[node]
+        return node if left == node else walk(row, left + (row[predictor] > cut))
+
+    sums = add_deep_trees(np.zeros((n_rows, 3)), bins, [(splits, values)] * 2, [top_levels(splits, 5)] * 2)
+    assert np.array_equal(sums, 2 * values[[walk(row) for row in bins.T]])
