@@ -1,26 +1,32 @@
 """A random forest on binned rows. One Spark job grows a level of all its trees.
 
 Each task counts its share of the rows for some of the trees. The counts are shuffled by tree, where the splits are
-chosen, and only those come back to the driver.
+chosen, and only those come back to the driver. The counts stay cached there for one more level, so of two siblings
+only the smaller is counted: the other has what is left of their parent.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 
 from cardsift.ml.binned import BinnedRows, BinnedTrees, draw_predictors, root_only, with_children
 from cardsift.ml.histograms import (
     BINS,
     Block,
+    Origins,
     add_deep_trees,
     bootstrap_copies,
+    chosen_histograms,
     class_histograms,
+    complete_histograms,
+    distinct_tests,
     generator,
+    outcome_bitmaps,
     purest_splits,
     top_levels,
 )
@@ -29,7 +35,8 @@ from cardsift.ml.histograms import (
 _CELLS_PER_TREE = 32_000_000
 _MOST_ROWS_PER_PART = 2_000_000
 _FEWEST_PARTS = 4
-_TASKS_PER_CORE = 2
+# Bounds the lineage of the cached counts. After this many jobs, the next counts all of its nodes.
+_CHAINED_JOBS = 12
 
 
 class BinnedForestModel(BinnedTrees):
@@ -51,13 +58,33 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _GrowingTree:
-    """`has_class` tells which classes may occur in each of the nodes that are `waiting` to be split."""
+    """`has_class` tells which classes may occur in each of the nodes that are `waiting` to be split.
+
+    `sizes` and `parents` are those of all nodes.
+    """
 
     random: np.random.Generator
     has_class: np.ndarray
     splits: np.ndarray = field(default_factory=root_only)
     shares: list[np.ndarray] = field(default_factory=list)
     waiting: np.ndarray = field(default_factory=lambda: np.zeros(1, int))
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(1, int))
+    parents: np.ndarray = field(default_factory=lambda: np.full(1, -1))
+
+    def next_nodes(self, n_predictors: int, predictor_share: float) -> np.ndarray:
+        """As many of the waiting nodes as one job has room for."""
+        most = _CELLS_PER_TREE // (math.ceil(predictor_share * n_predictors) * self.has_class.shape[1] * BINS)
+        cells = self.has_class[:most].sum(1).cumsum() * n_predictors * BINS
+        return self.waiting[: max(np.count_nonzero(cells <= _CELLS_PER_TREE), 1)]
+
+    def to_count(self, nodes: np.ndarray, cached: Sequence[int]) -> tuple[np.ndarray, Origins]:
+        """What to count, given the nodes whose counts are `cached`, and how the counts of `nodes` follow from it."""
+        siblings = np.where(nodes > 0, ((nodes - 1) ^ 1) + 1, 0)
+        is_larger = self.sizes[nodes] + (nodes > siblings) > self.sizes[siblings]
+        is_derived = is_larger & np.isin(self.parents[nodes], cached)
+        counted, sources = np.unique(np.where(is_derived, siblings, nodes), return_inverse=True)
+        has_class = np.concatenate(self.shares)[counted] > 0 if self.shares else self.has_class
+        return counted, (has_class, sources, np.where(is_derived, np.searchsorted(cached, self.parents[nodes]), -1))
 
     def split(self, choices: np.ndarray, found: tuple, max_depth: int) -> None:
         """Split the first waiting nodes as `purest_splits` has `found` best."""
@@ -67,35 +94,46 @@ class _GrowingTree:
         counts, first_child = sides[helped].reshape(-1, sides.shape[2]), len(self.splits)
         self.splits = with_children(self.splits, self.waiting[helped], choices[chosen[helped], helped], cuts[helped])
         self.shares.append(_shares(counts))
+        self.sizes = np.concatenate([self.sizes, counts.sum(1, dtype=np.int64)])
+        self.parents = np.concatenate([self.parents, self.waiting[helped].repeat(2)])
         is_open = (self.splits[first_child:, 3] < max_depth) & (np.count_nonzero(counts, axis=1) > 1)
         self.waiting = np.concatenate([self.waiting[len(chosen) :], first_child + np.flatnonzero(is_open)])
         self.has_class = np.concatenate([self.has_class[len(chosen) :], counts[is_open] > 0])
 
 
-def _find_splits(blocks: RDD, levels: dict[int, tuple], min_leaf: int, seed: int) -> dict[int, tuple]:
-    """The `purest_splits` of each tree, whose level is its splits, nodes, choices of predictors and `has_class`."""
-    context = blocks.context
-    shared = context.broadcast(levels)
+def _find_splits(rows: BinnedRows, levels: Broadcast, earlier: RDD, min_leaf: int, seed: int) -> RDD:
+    """By tree, its `purest_splits` and the counts to keep, partitioned like that `earlier` result.
+
+    A tree's level is its splits, the nodes to count and the origins from `to_count`, and then the arguments of
+    `chosen_histograms`.
+    """
+    context, predictors, numbers = rows.blocks.context, range(len(rows.edges)), list(levels.value)
 
     def counts_of(trees: list[int]) -> RDD:
         def count(own: Iterator[Block]) -> Iterator[tuple]:
-            own = list(own)
+            own, tests = list(own), distinct_tests(levels.value[tree][0] for tree in trees)
+            passing = [outcome_bitmaps(bins, tests) for _, bins, _ in own]
             for tree in trees:
+                splits, nodes, (has_class, _, _), *_ = levels.value[tree]
                 copies = (bootstrap_copies(generator(seed, tree, *key), len(labels)) for key, _, labels in own)
-                yield tree, class_histograms(zip(own, copies), *shared.value[tree])
+                yield tree, (None, class_histograms(zip(own, copies), splits, nodes, predictors, has_class, passing))
 
-        return blocks.mapPartitions(count)
+        return rows.blocks.mapPartitions(count)
 
-    def choose(counted: tuple) -> tuple:
-        tree, parts = counted
-        return tree, purest_splits(parts, shared.value[tree][-1], min_leaf)
+    def choose(grouped: tuple) -> tuple:
+        tree, entries = grouped
+        parts = [counts for found, counts in entries if found is None]
+        before = next((counts for found, counts in entries if found is not None), None)
+        _, _, origins, choices, has_class, keep = levels.value[tree]
+        by_predictor = complete_histograms(parts, origins, has_class, before)
+        chosen, kept = chosen_histograms(by_predictor, choices, has_class, keep)
+        return tree, (purest_splits([chosen], has_class, min_leaf), kept)
 
-    n_tasks = _TASKS_PER_CORE * context.defaultParallelism
-    n_groups = min(math.ceil(n_tasks / blocks.getNumPartitions()), len(levels))
-    counts = context.union([counts_of(list(levels)[group::n_groups]) for group in range(n_groups)])
-    found = counts.groupByKey(min(n_tasks, len(levels)), int).map(choose).collectAsMap()
-    shared.destroy()
-    return found
+    # The trees of a task share its bitmaps, so there are only as many tasks as it takes to fill the cores.
+    n_groups = min(math.ceil(context.defaultParallelism / rows.blocks.getNumPartitions()), len(numbers))
+    counted = context.union([counts_of(numbers[group::n_groups]) for group in range(n_groups)])
+    n_parts = earlier.getNumPartitions()
+    return counted.partitionBy(n_parts).union(earlier).groupByKey(n_parts).map(choose, preservesPartitioning=True)
 
 
 def grow_forest(
@@ -105,15 +143,29 @@ def grow_forest(
     if n_trees < 1 or max_depth < 0 or min_leaf < 1 or not 0 < predictor_share <= 1:
         raise ValueError("A forest needs trees >= 1, max_depth >= 0, min_leaf >= 1 and 0 < predictor_share <= 1")
     trees = [_GrowingTree(generator(seed, number), np.ones((1, classes), bool)) for number in range(n_trees)]
-    n_predictors = len(rows.edges)
-    most_nodes = max(_CELLS_PER_TREE // (math.ceil(predictor_share * n_predictors) * classes * BINS), 1)
+    context, n_predictors = rows.blocks.context, len(rows.edges)
 
-    def next_level(tree: _GrowingTree) -> tuple:
-        nodes = tree.waiting[:most_nodes]
+    def level_of(tree: _GrowingTree, nodes: np.ndarray, cached: Sequence[int]) -> tuple:
         choices = draw_predictors(tree.random, len(nodes), n_predictors, predictor_share).T.copy()
-        return tree.splits, nodes, choices, tree.has_class[:most_nodes]
-
-    while levels := {number: next_level(tree) for number, tree in enumerate(trees) if len(tree.waiting)}:
-        for number, found in _find_splits(rows.blocks, levels, min_leaf, seed).items():
-            trees[number].split(levels[number][2], found, max_depth)
+        keep = tree.splits[nodes[0], 3] + 1 < max_depth
+        return tree.splits, *tree.to_count(nodes, cached), choices, tree.has_class[: len(nodes)], keep
+
+    def growing() -> list[int]:
+        return [number for number, tree in enumerate(trees) if len(tree.waiting)]
+
+    while growing():
+        earlier, cached, chain = context.emptyRDD().partitionBy(min(context.defaultParallelism, n_trees)), {}, []
+        while growing() and len(chain) < _CHAINED_JOBS:
+            nodes = {number: trees[number].next_nodes(n_predictors, predictor_share) for number in growing()}
+            levels = {number: level_of(trees[number], own, cached.get(number, ())) for number, own in nodes.items()}
+            chain.append(context.broadcast(levels))
+            latest = _find_splits(rows, chain[-1], earlier, min_leaf, seed).persist(StorageLevel.MEMORY_AND_DISK)
+            for number, found in latest.mapValues(lambda result: result[0]).collect():
+                trees[number].split(levels[number][3], found, max_depth)
+            earlier.unpersist()
+            earlier, cached = latest, nodes
+        earlier.unpersist()
+        # Until here, the counts of a lost executor might have had to be made again from any of these.
+        for shared in chain:
+            shared.destroy()
     return BinnedForestModel(rows.edges, [(tree.splits, np.concatenate(tree.shares)) for tree in trees])

@@ -15,6 +15,7 @@ from cardsift.ml.forest_imputer import (
     chained_predictors,
     fill_with_imputers,
     fit_imputer,
+    in_training_sample,
     learnable_codes,
 )
 from cardsift.operators.counts import count_rows
@@ -114,7 +115,9 @@ def stored_cleaner(
         imputer = ForestImputer.load(home)
         if imputer is None:
             learnable = learnable_codes(frequencies, target, TARGET_COVERAGE[target])
-            imputer = fit_imputer(filled, ROW_KEY, target, learnable, predictors[target], encoding, forest)
+            # No rule fills a target, so the passes that draw the sample can do without the rules' lookups.
+            in_sample = in_training_sample(transactions, ROW_KEY, target, list(learnable), forest)
+            imputer = fit_imputer(filled, ROW_KEY, target, learnable, predictors[target], encoding, forest, in_sample)
             imputer.save(home)
         return imputer
 

@@ -4,6 +4,8 @@ Each job builds its table from the exports on the first run. Run again on the sa
 only what the feed has gained since, and writes nothing if that is nothing.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,15 +128,16 @@ def apply_fitted_features(
     transactions, dictionary = read_exports(spark, input_dir), read_field_dictionary(spark, input_dir)
     feed = read_feed(spark, input_dir)
     folder = open_learning_job(spark, input_dir, output_dir, "build_feature_table", forest)
-    cleaner = stored_cleaner(transactions, dictionary, folder, forest)
-    from_exports = stored_features(transactions, lambda _: cleaner, folder)
-    key = [*ROW_KEY, "txkey"]
+    cleaner = cache(lambda: stored_cleaner(transactions, dictionary, folder, forest))
+    from_exports = stored_features(transactions, lambda _: cleaner(), folder)
+    # Sorting for a join is fastest if the first column tells most rows apart.
+    key = ["txkey", *ROW_KEY]
     features = KeyedTable.from_exports(folder.subfolder("current"), key, from_exports, as_undelivered, ["cano"])
 
     with scratch_scope(spark):
         delivered = materialize(superseding(features.matching, feed))
         cleaned, (id_dictionary, card_codes) = run_concurrently(
-            spark, lambda: cleaner.clean(delivered), lambda: _extended_id_codes(folder, feed)
+            spark, lambda: cleaner().clean(delivered), lambda: _extended_id_codes(folder, feed)
         )
         with_card = join_lookup(cleaned, card_codes, ["cano"], keys_from=delivered)
         coded = encode_with_merged_holders(with_card, id_dictionary, keys_from=delivered)
